@@ -477,3 +477,24 @@ def daily_open_loans(loans: DataFrame, first_day: str = FIRST_DAY, last_day: str
         F.col("new_loans").cast("long"),
         F.col("returns").cast("long"),
     )
+
+
+def request_outcomes_monthly(requests: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Per month of request: how many were lent, queued or cancelled."""
+    from shelfwise.config import CANCELLED, LOANED, QUEUED
+
+    s = requests.select("request_id", month_label("request_ts").alias("month")).join(statuses, "request_id", "left")
+    g = s.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count(F.when(F.col("status") == LOANED, 1)).alias("n_loaned"),
+        F.count(F.when(F.col("status") == QUEUED, 1)).alias("n_queued"),
+        F.count(F.when(F.col("status") == CANCELLED, 1)).alias("n_cancelled"),
+    )
+    return g.select(
+        "month",
+        F.col("n_requests").cast("long"),
+        F.col("n_loaned").cast("long"),
+        F.col("n_queued").cast("long"),
+        F.col("n_cancelled").cast("long"),
+        (F.col("n_cancelled") / F.col("n_requests")).cast("double").alias("cancel_rate"),
+    )
