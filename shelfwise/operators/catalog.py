@@ -150,8 +150,12 @@ def assign_library(df: DataFrame, n_libraries: int, seed: int = 15, key: str = "
 
 
 def stand_in_quantity(key: Column, seed: int = 300397, low: int = 3, high: int = 10) -> Column:
-    """A repeatable copy count in ``low..high`` derived from a key."""
-    return (F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(high - low + 1)) + low).cast("int")
+    """A repeatable copy count in ``low..high`` derived from a key.
+
+    Used when the export carries no stock figures: a multiplicative mix of
+    the key and the seed, reduced into the range.
+    """
+    return (F.pmod(key * F.lit(7919) + F.lit(seed), F.lit(high - low + 1)) + low).cast("int")
 
 
 def encode_categories(raw: DataFrame, categories: DataFrame) -> DataFrame:
@@ -198,11 +202,11 @@ def prepare_catalog(
     kept = drop_missing_authors(raw).where(F.col("category_name").isNotNull())
     kept = first_n(dedupe_titles(kept), max_books)
     books = assign_ids(kept, "book_id", "src_ord")
-    books = assign_library(books, n_libraries, seed)
+    books = assign_library(books, n_libraries, seed, key="book_id")
     if stock is not None:
         books = attach_stock(books, stock)
     else:
-        books = books.withColumn("total_quantity", stand_in_quantity(F.col("src_ord")))
+        books = books.withColumn("total_quantity", stand_in_quantity(F.col("book_id")))
     categories = extract_categories(books)
     books = encode_categories(books, categories).select(
         "book_id", "title", "author", "category_id", "library_id", "total_quantity"

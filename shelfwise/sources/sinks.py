@@ -43,19 +43,16 @@ def reset_tables(spark: SparkSession, root: str) -> None:
         write_table(spark.createDataFrame([], SCHEMAS[name]), root, name, mode="overwrite")
 
 
-def append_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, int]:
-    """Append the six tables parents first; returns rows written per table.
+def append_tables(tables: Mapping[str, DataFrame], root: str) -> None:
+    """Append the six tables parents first.
 
     Each frame is selected in its declared column order and cast to the
     declared types, so a stray column or a widened type never reaches disk.
     """
-    written: dict[str, int] = {}
     for name in LIBRARY_TABLES:
         schema = SCHEMAS[name]
         df = tables[name].select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
         write_table(df, root, name, mode="append")
-        written[name] = -1
-    return written
 
 
 def export_jdbc(
@@ -77,8 +74,6 @@ def export_jdbc(
         df = tables[name]
         if name == "loans" and generated_due:
             df = df.drop("loan_due")
-        df = df.cache()
         counts[name] = df.count()
         df.write.jdbc(url, name, mode="append", properties=props)
-        df.unpersist()
     return counts

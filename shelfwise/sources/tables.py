@@ -23,10 +23,10 @@ def table_path(root: str, name: str) -> str:
 def load_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Scan one table; known tables get their declared schema."""
     declared = schema if schema is not None else SCHEMAS.get(name)
-    reader = spark.read
-    if declared is not None:
-        reader = reader.schema(declared)
-    return reader.parquet(table_path(root, name))
+    if declared is None:
+        return spark.read.parquet(table_path(root, name))
+    # Partition folders (such as a start month) add columns; keep the declared ones.
+    return spark.read.schema(declared).parquet(table_path(root, name)).select(*declared.fieldNames())
 
 
 def load_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
