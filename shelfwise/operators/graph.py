@@ -16,7 +16,10 @@ MAX_ROUNDS = 200
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise a round and cut its lineage (needs a checkpoint folder)."""
+    """Materialise a round and cut its lineage under the checkpoint folder."""
+    from shelfwise.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -70,7 +70,8 @@ def split_valid_loans(spark: SparkSession, root: str, out: str | None = None) ->
     """
     target = _target(spark, out, "split_valid_loans")
     t = load_tables(spark, root, ("loans", "books", "users", "queues"))
-    flagged = quality.split_valid_loans(t["loans"], t["books"], t["users"], t["queues"]).checkpoint(eager=True)
+    flagged = quality.split_valid_loans(t["loans"], t["books"], t["users"], t["queues"])
+    flagged = flagged.checkpoint(eager=True)
     loan_cols = [f.name for f in SCHEMAS["loans"]]
     write_table(flagged.where(F.col("valid")).select(*loan_cols), target, "loans", mode="overwrite")
     flagged.where(~F.col("valid")).select(*loan_cols, "reason").write.mode("overwrite").parquet(

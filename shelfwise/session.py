@@ -3,11 +3,14 @@
 Jobs that write (loads, quarantines, streaming state) or cut lineage put
 their files under the cluster's shared checkpoint folder, read from the
 session (``spark.checkpoint.dir``).  Each run gets its own sub-folder so
-runs never overwrite each other.
+runs never overwrite each other.  Only a local-mode session without the
+setting gets a private folder on the driver's disk; on a cluster the
+setting is required.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,7 +29,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        # In local mode the driver's disk is the whole cluster.
+        configured = tempfile.mkdtemp(prefix="shelfwise-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
