@@ -38,25 +38,31 @@ def running_sum(
     Rows are ordered by ``ts`` then ``tie``; the frame includes the current
     row.  ``value`` and ``out`` may be lists to compute several sums over the
     same ordering at once.  Keys must be non-NULL.
+
+    The full rows are shuffled once, by (key, bucket), for the window; the
+    bucket totals are a partial aggregate and their offsets a window over
+    one row per bucket, both small, and the final join reuses the window's
+    partitioning.
     """
     keys = list(keys)
     values = [value] if isinstance(value, str) else list(value)
     outs = [out] if isinstance(out, str) else list(out)
     b = df.withColumn("_b", _bucket(ts, unit))
-    totals = b.groupBy(*keys, "_b").agg(*[F.sum(v).alias(f"_bt{i}") for i, v in enumerate(values)])
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, "_b", *[F.coalesce(F.sum(f"_bt{i}").over(before), F.lit(0)).alias(f"_off{i}") for i in range(len(values))]
-    )
     within = (
         Window.partitionBy(*keys, "_b")
         .orderBy(F.col(ts), *[F.col(c) for c in tie])
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    joined = b.join(offsets, [*keys, "_b"])
+    partial = b.withColumns({f"_r{i}": F.sum(v).over(within) for i, v in enumerate(values)})
+    totals = b.groupBy(*keys, "_b").agg(*[F.sum(v).alias(f"_bt{i}") for i, v in enumerate(values)])
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *keys, "_b", *[F.coalesce(F.sum(f"_bt{i}").over(before), F.lit(0)).alias(f"_off{i}") for i in range(len(values))]
+    )
+    joined = partial.join(offsets, [*keys, "_b"])
     return joined.withColumns(
-        {o: (F.sum(v).over(within) + F.col(f"_off{i}")).cast("long") for i, (v, o) in enumerate(zip(values, outs))}
-    ).drop("_b", *[f"_off{i}" for i in range(len(values))])
+        {o: (F.col(f"_r{i}") + F.col(f"_off{i}")).cast("long") for i, o in enumerate(outs)}
+    ).drop("_b", *[f"_r{i}" for i in range(len(values))], *[f"_off{i}" for i in range(len(values))])
 
 
 def running_min_after(

@@ -134,30 +134,37 @@ def stock_ledger(loans: DataFrame, books: DataFrame) -> DataFrame:
     )
 
 
+def _micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp (monotone)."""
+    return F.timestamp_diff("MICROSECOND", ts_literal("1970-01-01 00:00:00"), ts)
+
+
 def peak_concurrent_loans(loans: DataFrame, books: DataFrame) -> DataFrame:
-    """Per borrowed book: most copies out at once and the first instant of that peak."""
+    """Per borrowed book: most copies out at once and the first instant of that peak.
+
+    The peak and its first instant come from one per-book maximum of
+    ``(level, -instant)``, a map-side-combinable aggregate.
+    """
     levels = _levels(_changes(distinct_loans(loans), "book_id", "loan_start", "loan_end"), "book_id", "on_loan")
-    peaks = levels.groupBy("book_id").agg(F.max("on_loan").alias("peak_on_loan"))
-    first = (
-        levels.join(peaks, "book_id")
-        .where(F.col("on_loan") == F.col("peak_on_loan"))
-        .groupBy("book_id", "peak_on_loan")
-        .agg(F.min("ts").alias("first_peak_ts"))
+    best = levels.groupBy("book_id").agg(
+        F.max(F.struct(F.col("on_loan"), F.negative(_micros(F.col("ts"))).alias("neg"), F.col("ts"))).alias("p")
     )
-    return first.join(books.select("book_id", "total_quantity"), "book_id", "left").select(
+    return best.join(books.select("book_id", "total_quantity"), "book_id", "left").select(
         "book_id",
-        F.col("peak_on_loan").cast("long"),
-        "first_peak_ts",
+        F.col("p.on_loan").cast("long").alias("peak_on_loan"),
+        F.col("p.ts").alias("first_peak_ts"),
         "total_quantity",
-        (F.col("peak_on_loan") > F.col("total_quantity")).alias("oversold"),
+        (F.col("p.on_loan") > F.col("total_quantity")).alias("oversold"),
     )
 
 
-def _exceeding(levels: DataFrame, key: str, limit: Column, rule: str) -> DataFrame:
-    over = levels.where(F.col("level") > limit)
-    firsts = over.groupBy(key).agg(F.min("ts").alias("first_ts"))
-    peaks = levels.groupBy(key).agg(F.max("level").alias("peak"))
-    return firsts.join(peaks, key).select(
+def _exceeding(levels: DataFrame, key: str, level: str, limit: Column, rule: str) -> DataFrame:
+    """One row per entity whose level ever passed its limit (one aggregate)."""
+    agg = levels.groupBy(key).agg(
+        F.min(F.when(F.col(level) > limit, F.col("ts"))).alias("first_ts"),
+        F.max(level).alias("peak"),
+    )
+    return agg.where(F.col("first_ts").isNotNull()).select(
         F.lit(rule).alias("rule"), F.col(key).alias("entity_id"), "first_ts", F.col("peak").cast("long")
     )
 
@@ -168,24 +175,56 @@ def audit_limits(
     """Books ever lent beyond their copies and borrowers ever over a limit.
 
     Levels are evaluated at every start and end instant with all changes at
-    an instant applied together.  Unknown or NULL books and users are left
-    out.
+    an instant applied together.  A borrower's loan and hold levels come
+    from one running sum over both kinds of change.  Unknown or NULL books
+    and users are left out.
     """
     d = distinct_loans(loans)
-    known_books = books.select("book_id", "total_quantity")
-    known_users = users.select("user_id")
-
-    book_levels = _levels(_changes(d, "book_id", "loan_start", "loan_end"), "book_id").join(known_books, "book_id")
-    oversold = _exceeding(book_levels, "book_id", F.col("total_quantity"), "oversold")
-
-    user_loans = _changes(d, "user_id", "loan_start", "loan_end").join(known_users, "user_id", "left_semi")
-    user_holds = _changes(queues, "user_id", "queue_start", "queue_end").join(known_users, "user_id", "left_semi")
-    loan_limit = _exceeding(_levels(user_loans, "user_id"), "user_id", F.lit(policy.max_loans), "loan_limit")
-    hold_limit = _exceeding(_levels(user_holds, "user_id"), "user_id", F.lit(policy.max_holds), "hold_limit")
-    combined = _exceeding(
-        _levels(user_loans.unionByName(user_holds), "user_id"), "user_id", F.lit(policy.max_loans), "combined_limit"
+    book_levels = _levels(_changes(d, "book_id", "loan_start", "loan_end"), "book_id").join(
+        books.select("book_id", "total_quantity"), "book_id"
+    )
+    oversold = _exceeding(book_levels, "book_id", "level", F.col("total_quantity"), "oversold")
+
+    known = users.select("user_id")
+    user_changes = (
+        _changes(d, "user_id", "loan_start", "loan_end").select("user_id", "ts", F.col("delta").alias("dl"), F.lit(0).alias("dh"))
+        .unionByName(
+            _changes(queues, "user_id", "queue_start", "queue_end").select(
+                "user_id", "ts", F.lit(0).alias("dl"), F.col("delta").alias("dh")
+            )
+        )
+        .join(known, "user_id", "left_semi")
+        .groupBy("user_id", "ts")
+        .agg(F.sum("dl").alias("dl"), F.sum("dh").alias("dh"))
+    )
+    user_levels = running_sum(user_changes, ["user_id"], "ts", ["dl", "dh"], ["n_loans", "n_holds"]).withColumn(
+        "n_both", F.col("n_loans") + F.col("n_holds")
+    )
+    limits = [
+        ("loan_limit", "n_loans", policy.max_loans),
+        ("hold_limit", "n_holds", policy.max_holds),
+        ("combined_limit", "n_both", policy.max_loans),
+    ]
+    agg = user_levels.groupBy("user_id").agg(
+        *[F.min(F.when(F.col(c) > lim, F.col("ts"))).alias(f"first_{r}") for r, c, lim in limits],
+        *[F.max(c).alias(f"peak_{r}") for r, c, _ in limits],
+    )
+    per_rule = agg.select(
+        "user_id",
+        F.explode(
+            F.array(*[
+                F.struct(F.lit(r).alias("rule"), F.col(f"first_{r}").alias("first_ts"), F.col(f"peak_{r}").alias("peak"))
+                for r, _, _ in limits
+            ])
+        ).alias("x"),
+    ).where(F.col("x.first_ts").isNotNull())
+    users_over = per_rule.select(
+        F.col("x.rule").alias("rule"),
+        F.col("user_id").alias("entity_id"),
+        F.col("x.first_ts").alias("first_ts"),
+        F.col("x.peak").cast("long").alias("peak"),
     )
-    return oversold.unionByName(loan_limit).unionByName(hold_limit).unionByName(combined)
+    return oversold.unionByName(users_over)
 
 
 def classify_requests(

@@ -216,12 +216,12 @@ def _upsert(df: DataFrame, batch_id: int, paths: StreamPaths, policy: Policy) ->
         F.col("s.queue_id").alias("queue_id"),
         F.col("s.ts").alias("loan_start"),
         loan_due(F.col("s.ts"), policy).alias("loan_due"),
-        F.col("end_ts").alias("loan_end"),
+        F.col("e.ts").alias("loan_end"),
     )
     holds = started.where(F.col("family") == "hold").select(
         F.col("entity_id").alias("queue_id"),
         F.col("s.ts").alias("queue_start"),
-        F.col("end_ts").alias("queue_end"),
+        F.col("e.ts").alias("queue_end"),
         F.col("s.user_id").alias("user_id"),
         F.col("s.book_id").alias("book_id"),
     )
@@ -232,16 +232,19 @@ def _upsert(df: DataFrame, batch_id: int, paths: StreamPaths, policy: Policy) ->
 def run_upsert_from_log(spark: SparkSession, source: str, paths: StreamPaths, policy: Policy = DEFAULT_POLICY) -> None:
     """Maintain the loans and queues tables from start and end events.
 
-    State per loan or hold holds its start event and its end time; an end
-    that arrives before its start waits in state and is applied when the
-    start arrives.  Only records with a start are written.
+    State per loan or hold keeps the earliest delivered copy of its start
+    event and of its end event, so repeated deliveries need no separate
+    de-duplication.  An end that arrives before its start waits in state
+    and is applied when the start arrives; only records with a start are
+    written.
     """
-    ev = distinct_events(read_log_stream(spark, source))
+    stream = read_log_stream(spark, source)
+    ev = stream.where(is_well_formed(F.col("ts"), F.col("kind")))
     is_start = F.col("kind").isin(LOAN_STARTED, HOLD_PLACED)
     family = F.when(F.col("kind").isin(LOAN_STARTED, LOAN_ENDED), "loan").otherwise("hold")
     agg = ev.groupBy(family.alias("family"), "entity_id").agg(
-        F.max(F.when(is_start, F.struct("ts", "book_id", "user_id", "queue_id"))).alias("s"),
-        F.max(F.when(~is_start, F.col("ts"))).alias("end_ts"),
+        F.min(F.when(is_start, F.struct("ingest_ts", "ts", "book_id", "user_id", "queue_id"))).alias("s"),
+        F.min(F.when(~is_start, F.struct("ingest_ts", "ts"))).alias("e"),
     )
     _run(
         agg.writeStream.outputMode("update").foreachBatch(lambda df, i: _upsert(df, i, paths, policy)),

@@ -39,9 +39,13 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def root() -> str:
-    return data_root("sf0.01")
+SCALES = [s for s in ("sf0.01", "odd") if os.path.isdir(data_root(s))]
+
+
+@pytest.fixture(scope="session", params=SCALES)
+def root(request) -> str:
+    """The regular tables, then a copy with NULLs, repeated rows and repeated keys."""
+    return data_root(request.param)
 
 
 @pytest.fixture(scope="session")
