@@ -23,6 +23,9 @@ TOP_K_LIMIT = 100_000
 # Rows sampled per bucket when choosing range boundaries for numbering.
 _SAMPLE_PER_BUCKET = 32
 
+# Rows numbered by one window task; the bucket count grows with the input.
+ROWS_PER_BUCKET = 1_000_000
+
 
 def missing_author(author: Column) -> Column:
     """True when the export left the author out (NULL, empty or "NA")."""
@@ -51,15 +54,21 @@ def _order_list(order_by: str | Sequence[str]) -> list[str]:
     return [order_by] if isinstance(order_by, str) else list(order_by)
 
 
-def _range_bucket(df: DataFrame, order: list[str], n_buckets: int) -> Column:
+def _range_bucket(df: DataFrame, order: list[str], n_buckets: int | None) -> Column:
     """Bucket index from sampled range boundaries over the order columns.
 
-    Boundaries are picked on the driver from a sample bounded by
-    ``_SAMPLE_PER_BUCKET * n_buckets`` keys, so ties always share a bucket
-    and buckets hold contiguous, roughly equal key ranges.
+    Without an explicit ``n_buckets`` there is one bucket per
+    ``ROWS_PER_BUCKET`` rows (at most the shuffle partition count times
+    four), so small inputs skip sampling.  Boundaries are picked on the
+    driver from a sample bounded by ``_SAMPLE_PER_BUCKET * n_buckets`` keys,
+    so ties always share a bucket and buckets hold contiguous, roughly equal
+    key ranges.
     """
     keys = df.select(*order)
     total = keys.count()
+    if n_buckets is None:
+        cap = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_buckets = min(cap, -(-total // ROWS_PER_BUCKET))
     if total == 0 or n_buckets <= 1:
         return F.lit(0)
     fraction = min(1.0, _SAMPLE_PER_BUCKET * n_buckets / total)
@@ -96,9 +105,6 @@ def assign_ids(
     numbering global.  The result depends only on the order columns.
     """
     order = _order_list(order_by)
-    spark = df.sparkSession
-    if n_buckets is None:
-        n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     b = df.withColumn("_bucket", _range_bucket(df, order, n_buckets))
     counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -90,13 +90,20 @@ def build_library_database(spark: SparkSession, root: str, out: str | None = Non
     """
     target = _target(spark, out, "build_library_database")
     t = load_tables(spark, root, LIBRARY_TABLES)
-    violations: dict[str, int] = {}
-    for r in quality.validate_library(t).groupBy("table_name").agg(F.sum("violation_count").alias("n")).collect():
-        violations[r["table_name"]] = int(r["n"])
-    counts = {name: t[name].count() for name in LIBRARY_TABLES}
+    # Row counts and violation counts per table come back in one small job.
+    tally = [t[name].select(F.lit(name).alias("table_name"), F.lit(1).alias("r"), F.lit(0).alias("v"))
+             for name in LIBRARY_TABLES]
+    tally.append(quality.validate_library(t).select("table_name", F.lit(0).alias("r"), F.col("violation_count").alias("v")))
+    combined = tally[0]
+    for part in tally[1:]:
+        combined = combined.unionByName(part)
+    totals = {r["table_name"]: r for r in combined.groupBy("table_name").agg(
+        F.sum("r").alias("rows"), F.sum("v").alias("violations")).collect()}
+    counts = {name: int(totals[name]["rows"]) if name in totals else 0 for name in LIBRARY_TABLES}
+    violations = {name: int(totals[name]["violations"]) if name in totals else 0 for name in LIBRARY_TABLES}
     ok = sum(violations.values()) == 0
     if ok:
         reset_tables(spark, target)
         append_tables(t, target)
-    rows = [Row(name, counts[name], violations.get(name, 0), ok) for name in LIBRARY_TABLES]
+    rows = [Row(name, counts[name], violations[name], ok) for name in LIBRARY_TABLES]
     return spark.createDataFrame(rows, _LOAD_RESULT)

@@ -135,3 +135,32 @@ def test_valid_history_passes_audits(t):
     assert state.audit_hold_order(t["queues"]).count() == 0
     closeout = sorted(tuple(r) for r in state.reconcile_closeout(t["loans"], t["queues"]).collect())
     assert closeout == [("book_short", 3), ("open_hold", 3), ("open_hold", 4), ("open_loan", 5)]
+
+
+def test_build_library_database_writes_valid_tables_once(spark, t, tmp_path):
+    from shelfwise.plans import loading
+    from shelfwise.sources.sinks import write_table
+    from shelfwise.sources.tables import load_table
+    from tests.compare import rows_of
+
+    src = str(tmp_path / "src")
+    for name in ("libraries", "categories", "books", "users", "queues", "loans"):
+        write_table(t[name], src, name, mode="overwrite")
+    target = str(tmp_path / "db")
+    result = {r.table_name: r for r in loading.build_library_database(spark, src, out=target).collect()}
+    assert all(r.written and r.violation_count == 0 for r in result.values())
+    assert result["loans"].row_count == 6 and result["queues"].row_count == 4
+    for name in ("libraries", "categories", "books", "users", "queues", "loans"):
+        assert rows_of(load_table(spark, target, name)) == rows_of(t[name])
+
+    # A second source with a loan pointing at a missing book must not touch the stored tables.
+    bad = str(tmp_path / "bad")
+    for name in ("libraries", "categories", "books", "users", "queues"):
+        write_table(t[name], bad, name, mode="overwrite")
+    orphan = t["loans"].limit(1).selectExpr(
+        "99 as loan_id", "77 as book_id", "user_id", "queue_id", "loan_start", "loan_due", "loan_end")
+    write_table(t["loans"].unionByName(orphan), bad, "loans", mode="overwrite")
+    refused = {r.table_name: r for r in loading.build_library_database(spark, bad, out=target).collect()}
+    assert not any(r.written for r in refused.values())
+    assert refused["loans"].violation_count == 1
+    assert rows_of(load_table(spark, target, "loans")) == rows_of(t["loans"])
