@@ -226,3 +226,39 @@ c as (select strftime(loan_start, '%Y-%m') as month, book_id, count(*) as n from
 t as (select month, sum(n) as total from c group by month)
 select c.month, c.book_id, c.n::bigint as est_loans from c join t using (month) where c.n >= 0.01 * t.total
 """
+
+OVERDUE_BY_BORROWER_SQL = """
+with d as (
+  select distinct on (loan_id) * from loans
+  where loan_start <= timestamp '2015-11-25 00:00:00'
+    and (loan_end is null or loan_end > timestamp '2015-11-25 00:00:00')
+    and loan_due < timestamp '2015-11-25 00:00:00' and user_id is not null
+),
+g as (
+  select user_id, count(*) as n,
+    sum((epoch_us(timestamp '2015-11-25 00:00:00') - epoch_us(loan_due))::hugeint) as us, min(loan_due) as oldest
+  from d group by user_id
+)
+select g.user_id, u.email, g.n::bigint as n_overdue, g.us::bigint as overdue_us, g.oldest as oldest_due
+from g left join users u using (user_id)
+"""
+
+HOLD_SERVICE_BY_CATEGORY_SQL = """
+with s as (select distinct queue_id from loans where queue_id is not null),
+h as (
+  select q.queue_id, b.category_id, strftime(q.queue_start, '%Y-%m') as month,
+    epoch_us(q.queue_end) - epoch_us(q.queue_start) as w, s.queue_id is not null as served
+  from queues q left join books b using (book_id) left join s using (queue_id)
+),
+g as (
+  select category_id, month, count(distinct queue_id) as placed,
+    count(distinct queue_id) filter (where served) as served,
+    sum(w::hugeint) as ws, count(w)::hugeint as wn
+  from h group by category_id, month
+)
+select g.category_id, c.category_name, g.month, g.placed::bigint as holds_placed, g.served::bigint as holds_served,
+  (g.served / g.placed)::double as served_share,
+  case when wn > 0 then (((2 * ws + wn) - ((((2 * ws + wn) % (2 * wn)) + 2 * wn) % (2 * wn))) // (2 * wn))::bigint end
+    as avg_wait_us
+from g left join categories c using (category_id)
+"""

@@ -127,3 +127,11 @@ def approx_loan_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_books(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_top_books(*_t(spark, root, "loans"))
+
+
+def overdue_by_borrower(spark: SparkSession, root: str, at: str = AS_OF) -> DataFrame:
+    return reports.overdue_by_borrower(*_t(spark, root, "loans", "users"), at=at)
+
+
+def hold_service_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return reports.hold_service_by_category(*_t(spark, root, "queues", "loans", "books", "categories"))
