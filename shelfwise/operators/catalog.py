@@ -54,7 +54,7 @@ def _order_list(order_by: str | Sequence[str]) -> list[str]:
     return [order_by] if isinstance(order_by, str) else list(order_by)
 
 
-def _range_bucket(df: DataFrame, order: list[str], n_buckets: int | None) -> Column:
+def _range_bucket(df: DataFrame, order: list[str], n_buckets: int | None) -> Column | None:
     """Bucket index from sampled range boundaries over the order columns.
 
     Without an explicit ``n_buckets`` there is one bucket per
@@ -62,7 +62,7 @@ def _range_bucket(df: DataFrame, order: list[str], n_buckets: int | None) -> Col
     four), so small inputs skip sampling.  Boundaries are picked on the
     driver from a sample bounded by ``_SAMPLE_PER_BUCKET * n_buckets`` keys,
     so ties always share a bucket and buckets hold contiguous, roughly equal
-    key ranges.
+    key ranges.  Returns None when one bucket suffices.
     """
     keys = df.select(*order)
     total = keys.count()
@@ -70,11 +70,11 @@ def _range_bucket(df: DataFrame, order: list[str], n_buckets: int | None) -> Col
         cap = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_buckets = min(cap, -(-total // ROWS_PER_BUCKET))
     if total == 0 or n_buckets <= 1:
-        return F.lit(0)
+        return None
     fraction = min(1.0, _SAMPLE_PER_BUCKET * n_buckets / total)
     sample = keys.sample(False, fraction, seed=7).orderBy(*order).collect()
     if not sample:
-        return F.lit(0)
+        return None
     step = len(sample) / n_buckets
     bounds = []
     for i in range(1, n_buckets):
@@ -105,7 +105,13 @@ def assign_ids(
     numbering global.  The result depends only on the order columns.
     """
     order = _order_list(order_by)
-    b = df.withColumn("_bucket", _range_bucket(df, order, n_buckets))
+    bucket = _range_bucket(df, order, n_buckets)
+    if bucket is None:
+        # At most ROWS_PER_BUCKET rows (or one bucket asked for): one window task.
+        return df.withColumn(
+            id_col, (F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)).cast("long")
+        )
+    b = df.withColumn("_bucket", bucket)
     counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_bucket",
