@@ -40,3 +40,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
+
+
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def recommended_settings(input_bytes: int, total_cores: int, partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``total_cores``.
+
+    Shuffle partitions are sized so each holds about ``partition_bytes``
+    (and at least two per core); adaptive execution then coalesces small
+    partitions and splits skewed join partitions at run time.  Streaming
+    state lives in RocksDB so the per-event de-duplication state can exceed
+    executor memory.  Apply when building the session, e.g.
+    ``SparkSession.builder.config(map=recommended_settings(...))``.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+    }

@@ -106,3 +106,16 @@ def test_clean_lending_log_quarantines_malformed_rows(spark, tmp_path):
     clean = ls.read_clean_events(spark, paths).collect()
     assert len(clean) == 1 and clean[0]["ingest_ts"] == t0 + dt.timedelta(minutes=1)
     assert ls.read_quarantine(spark, paths).count() == 2
+
+
+def test_stream_with_rocksdb_state(spark, root, duck, tmp_path):
+    from shelfwise.session import ROCKSDB_STATE_STORE
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, ROCKSDB_STATE_STORE)
+    try:
+        df = P.stream_user_standing(spark, root, out=str(tmp_path))
+        assert_same(df, duck, S.STREAM_USER_STANDING_SQL)
+    finally:
+        spark.conf.set(key, before)
