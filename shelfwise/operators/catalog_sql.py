@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for catalogue and raw-history preparation.
+"""Plain SQL (DuckDB dialect) for catalogue and raw-history preparation.
 
 Default parameters: first 300 books, library seed 15, copy-count seed
 300397, origin 2015-01-01 00:00, as-of 2015-11-25 00:00.

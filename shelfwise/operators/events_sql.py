@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for event conversions and stream results.
+"""Plain SQL (DuckDB dialect) for event conversions and stream results.
 
 The streaming jobs' final tables must equal these batch statements over
 the whole log, whatever the arrival order or batch split.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the whole-table schema checks.
+"""Plain SQL (DuckDB dialect) for the whole-table schema checks.
 
 The statements are assembled from the same rule lists as the Spark checks
 (required columns, keys, references, limited text columns), one SELECT

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each report returns.
+"""Plain SQL (DuckDB dialect) stating what each report returns.
 
 Each statement reads the stored tables as views of the same names and is
 used by the test suite to check the Spark plans row for row.  Means of

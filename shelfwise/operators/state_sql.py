@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each state job returns.
+"""Plain SQL (DuckDB dialect) stating what each state job returns.
 
 These statements are brute force on purpose (correlated counts and range
 joins): they state the rules plainly and serve as the test oracle for the

@@ -1,7 +1,7 @@
 """Reading a raw book catalogue exported as CSV.
 
 Only ``author``, ``title`` and ``category_name`` matter downstream.  The
-export is read like a pandas reader would: a doubled quote inside a quoted
+export is read the way common CSV tools read it: a doubled quote inside a quoted
 field is an escaped quote, and the tokens in ``null_tokens`` mean missing.
 Each row gets ``src_ord``, its position in the export, because several steps
 (first copy of a title, first n books, id numbering) depend on file order.

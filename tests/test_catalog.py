@@ -1,4 +1,4 @@
-"""Catalogue preparation against reference SQL, plus ordering properties."""
+"""Catalogue preparation against plain SQL, plus ordering properties."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Event conversions and streaming jobs against reference SQL.
+"""Event conversions and streaming jobs against plain SQL.
 
 The streaming tests replay the log out of order, in several files, across a
 stop and restart, and expect the same final tables as a batch statement

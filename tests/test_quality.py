@@ -1,4 +1,4 @@
-"""Schema checks and loads against their reference SQL at sf0.01."""
+"""Schema checks and loads against their plain SQL at sf0.01."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reports against their reference SQL at sf0.01."""
+"""Reports against their plain SQL at sf0.01."""
 
 from __future__ import annotations
 

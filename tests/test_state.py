@@ -1,4 +1,4 @@
-"""State rebuilds and audits against their reference SQL at sf0.01."""
+"""State rebuilds and audits against their plain SQL at sf0.01."""
 
 from __future__ import annotations
 
