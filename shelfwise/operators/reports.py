@@ -479,12 +479,15 @@ def daily_open_loans(loans: DataFrame, first_day: str = FIRST_DAY, last_day: str
     )
 
 
-def request_outcomes_monthly(requests: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Per month of request: how many were lent, queued or cancelled."""
+def request_outcomes_monthly(statuses: DataFrame) -> DataFrame:
+    """Per month of request: how many were lent, queued or cancelled.
+
+    ``statuses`` holds ``request_id``, ``status`` and ``request_ts`` (see
+    ``state.classify_requests(..., keep_time=True)``).
+    """
     from shelfwise.config import CANCELLED, LOANED, QUEUED
 
-    s = requests.select("request_id", month_label("request_ts").alias("month")).join(statuses, "request_id", "left")
-    g = s.groupBy("month").agg(
+    g = statuses.groupBy(month_label("request_ts").alias("month")).agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count(F.when(F.col("status") == LOANED, 1)).alias("n_loaned"),
         F.count(F.when(F.col("status") == QUEUED, 1)).alias("n_queued"),
@@ -498,69 +501,3 @@ def request_outcomes_monthly(requests: DataFrame, statuses: DataFrame) -> DataFr
         F.col("n_cancelled").cast("long"),
         (F.col("n_cancelled") / F.col("n_requests")).cast("double").alias("cancel_rate"),
     )
-
-
-def overdue_by_borrower(
-    loans: DataFrame, users: DataFrame, at: str | _dt.datetime = AS_OF
-) -> DataFrame:
-    """Per borrower with loans past due at ``at``: how many, how late in total, oldest due.
-
-    A reminder run needs one row per borrower rather than per loan; the
-    per-borrower aggregate combines map-side, so a borrower with very many
-    late loans does not weigh on one task.
-    """
-    t = ts_literal(at)
-    late = distinct_loans(
-        loans.where(
-            open_at(F.col("loan_start"), F.col("loan_end"), t)
-            & (F.col("loan_due") < t)
-            & F.col("user_id").isNotNull()
-        )
-    )
-    per_user = late.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_overdue"),
-        decimal_sum(micros_between(F.col("loan_due"), t)).cast("long").alias("overdue_us"),
-        F.min("loan_due").alias("oldest_due"),
-    )
-    return per_user.join(users.select("user_id", "email"), "user_id", "left").select(
-        "user_id", "email", F.col("n_overdue").cast("long"), "overdue_us", "oldest_due"
-    )
-
-
-def hold_service_by_category(
-    queues: DataFrame, loans: DataFrame, books: DataFrame, categories: DataFrame
-) -> DataFrame:
-    """Per category and month of placement: holds placed, served, share served, mean wait.
-
-    A hold is served when some loan names it.  Holds are reduced to one row
-    each with a served flag (a semi-aggregate of loans by hold id) before
-    meeting the small book and category dimensions.
-    """
-    served = loans.where(F.col("queue_id").isNotNull()).select("queue_id").distinct().withColumn("served", F.lit(1))
-    holds = queues.select(
-        "queue_id", "book_id", month_label("queue_start").alias("month"),
-        micros_between("queue_start", "queue_end").alias("w"),
-    ).join(served, "queue_id", "left")
-    per_book = holds.groupBy("book_id", "month").agg(
-        F.count_distinct("queue_id").alias("placed"),
-        F.count_distinct(F.when(F.col("served").isNotNull(), F.col("queue_id"))).alias("served"),
-        decimal_sum(F.col("w")).alias("wait_sum"),
-        F.count("w").alias("wait_n"),
-    )
-    per_cat = (
-        per_book.join(books.select("book_id", "category_id"), "book_id", "left")
-        .groupBy("category_id", "month")
-        .agg(
-            F.sum("placed").alias("placed"), F.sum("served").alias("served"),
-            F.sum("wait_sum").alias("wait_sum"), F.sum("wait_n").alias("wait_n"),
-        )
-    )
-    return per_cat.join(categories.select("category_id", "category_name"), "category_id", "left").select(
-        "category_id",
-        "category_name",
-        "month",
-        F.col("placed").cast("long").alias("holds_placed"),
-        F.col("served").cast("long").alias("holds_served"),
-        (F.col("served") / F.col("placed")).cast("double").alias("served_share"),
-        rounded_mean(F.col("wait_sum"), F.col("wait_n")).alias("avg_wait_us"),
-    )

@@ -233,13 +233,15 @@ def classify_requests(
     queues: DataFrame,
     books: DataFrame,
     policy: Policy = DEFAULT_POLICY,
+    keep_time: bool = False,
 ) -> DataFrame:
     """Status of each borrow request from the recorded state just before it.
 
     Requests are merged into the per-user and per-book change streams as
     zero-valued markers ordered before any change at the same instant, so
     the running sum on a marker counts exactly the changes strictly before
-    the request.  Requests never affect each other.
+    the request.  Requests never affect each other.  With ``keep_time`` the
+    request time is kept as a third column for reports by period.
     """
     d = distinct_loans(loans)
     markers_user = requests.select(
@@ -275,7 +277,11 @@ def classify_requests(
         .select("request_id", (F.col("total_quantity") - F.col("out")).alias("available"))
     )
 
-    both = requests.select("request_id").join(user_state, "request_id", "left").join(book_state, "request_id", "left")
+    both = (
+        requests.select("request_id", "request_ts")
+        .join(user_state, "request_id", "left")
+        .join(book_state, "request_id", "left")
+    )
     n_loans = F.coalesce("n_loans", F.lit(0))
     n_holds = F.coalesce("n_holds", F.lit(0))
     status = (
@@ -284,7 +290,8 @@ def classify_requests(
         .when(F.col("available") <= 0, F.lit(QUEUED))
         .otherwise(F.lit(LOANED))
     )
-    return both.select("request_id", status.cast("string").alias("status"))
+    extra = ["request_ts"] if keep_time else []
+    return both.select("request_id", status.cast("string").alias("status"), *extra)
 
 
 def audit_handoffs(loans: DataFrame, queues: DataFrame) -> DataFrame:

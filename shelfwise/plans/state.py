@@ -49,7 +49,7 @@ def request_outcomes_monthly(spark: SparkSession, root: str) -> DataFrame:
     from shelfwise.operators.reports import request_outcomes_monthly as outcomes
 
     requests, loans, queues, books = _t(spark, root, "requests", "loans", "queues", "books")
-    return outcomes(requests, state.classify_requests(requests, loans, queues, books))
+    return outcomes(state.classify_requests(requests, loans, queues, books, keep_time=True))
 
 
 def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
