@@ -36,3 +36,14 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: Str
     values = [c for c in cols if c not in keys]
     latest = raw.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*[F.col(k) for k in keys], *[F.col(f"_v.{c}").alias(c) for c in values]).select(*cols)
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType, out: str) -> DataFrame:
+    """Write the current rows of a changelog table as a plain table at ``out``.
+
+    Readers of a long-running job can then scan one snapshot instead of
+    resolving every batch; the changelog itself is left untouched, so the
+    stream keeps appending while the snapshot is taken.
+    """
+    read_latest(spark, path, keys, schema).write.mode("overwrite").parquet(out)
+    return spark.read.schema(schema).parquet(out)

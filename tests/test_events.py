@@ -119,3 +119,17 @@ def test_stream_with_rocksdb_state(spark, root, duck, tmp_path):
         assert_same(df, duck, S.STREAM_USER_STANDING_SQL)
     finally:
         spark.conf.set(key, before)
+
+
+def test_changelog_compaction(spark, tmp_path):
+    from shelfwise.streaming.changelog import compact, read_latest, write_batch
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    schema = StructType([StructField("k", LongType()), StructField("v", LongType())])
+    path = str(tmp_path / "log")
+    write_batch(spark.createDataFrame([(1, 10), (2, 20)], schema), 0, path)
+    write_batch(spark.createDataFrame([(2, 21), (3, 30)], schema), 1, path)
+    write_batch(spark.createDataFrame([(2, 21), (3, 30)], schema), 1, path)  # a replayed batch
+    want = {(1, 10), (2, 21), (3, 30)}
+    assert {tuple(r) for r in read_latest(spark, path, ["k"], schema).collect()} == want
+    assert {tuple(r) for r in compact(spark, path, ["k"], schema, str(tmp_path / "snap")).collect()} == want
