@@ -7,7 +7,6 @@ Ids are 64-bit so that keys never overflow at scale; times are
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -112,12 +111,3 @@ LIMITED_TEXT = (
     ("users", "email"),
     ("users", "user_name"),
 )
-
-# Output schemas shared by several checks.
-VIOLATION_COUNTS = StructType([
-    StructField("table_name", StringType(), True),
-    StructField("rule", StringType(), True),
-    StructField("violation_count", LongType(), True),
-])
-
-BOOL = BooleanType()
