@@ -377,3 +377,40 @@ def hold_outcomes(queues: DataFrame, loans: DataFrame) -> DataFrame:
         .otherwise(F.lit("ended_unserved"))
     )
     return joined.select("queue_id", "book_id", outcome.alias("outcome"), "loan_id")
+
+
+def branch_rebalance_candidates(
+    books: DataFrame, loans: DataFrame, queues: DataFrame, at: str = AS_OF
+) -> DataFrame:
+    """Titles with idle copies in some branches while holds wait in others.
+
+    Per title (exact text) at ``at``: book rows, branches with a free copy
+    and how many copies are free there, branches with waiting holds and how
+    many holds wait.  Only titles with both appear.  Everything is reduced
+    per book first and then per title, so no branch pairs are listed.
+    """
+    avail = book_availability(books, loans, at)
+    waiting = open_holds(queues, at).groupBy("book_id").agg(F.count_distinct("queue_id").alias("waiting"))
+    per_book = (
+        books.select("book_id", "title", "library_id")
+        .join(avail.select("book_id", "available"), "book_id")
+        .join(waiting, "book_id", "left")
+        .withColumn("waiting", F.coalesce("waiting", F.lit(0)))
+    )
+    idle = F.col("available") > 0
+    busy = F.col("waiting") > 0
+    per_title = per_book.groupBy("title").agg(
+        F.count(F.lit(1)).alias("n_books"),
+        F.count_distinct(F.when(idle, F.col("library_id"))).alias("idle_branches"),
+        F.sum(F.when(idle, F.col("available")).otherwise(0)).alias("idle_copies"),
+        F.count_distinct(F.when(busy, F.col("library_id"))).alias("waiting_branches"),
+        F.sum("waiting").alias("waiting_holds"),
+    )
+    return per_title.where((F.col("idle_branches") > 0) & (F.col("waiting_branches") > 0)).select(
+        "title",
+        F.col("n_books").cast("long"),
+        F.col("idle_branches").cast("long"),
+        F.col("idle_copies").cast("long"),
+        F.col("waiting_branches").cast("long"),
+        F.col("waiting_holds").cast("long"),
+    )

@@ -242,3 +242,30 @@ reach(a, b) as (
 c as (select a as book_id, min(b) as component_id from reach group by a)
 select book_id, component_id, (count(*) over (partition by component_id))::bigint as component_size from c
 """
+
+BRANCH_REBALANCE_CANDIDATES_SQL = f"""
+with o as (
+  select book_id, count(distinct loan_id) as n from loans
+  where loan_start <= {_T} and (loan_end is null or loan_end > {_T}) group by book_id
+),
+w as (
+  select book_id, count(distinct queue_id) as n from queues
+  where queue_start <= {_T} and (queue_end is null or queue_end > {_T}) group by book_id
+),
+b as (
+  select b.book_id, b.title, b.library_id, b.total_quantity - coalesce(o.n, 0) as available,
+    coalesce(w.n, 0) as waiting
+  from books b left join o using (book_id) left join w using (book_id)
+),
+t as (
+  select title, count(*) as n_books,
+    count(distinct library_id) filter (where available > 0) as idle_branches,
+    sum(case when available > 0 then available else 0 end) as idle_copies,
+    count(distinct library_id) filter (where waiting > 0) as waiting_branches,
+    sum(waiting) as waiting_holds
+  from b group by title
+)
+select title, n_books::bigint as n_books, idle_branches::bigint as idle_branches, idle_copies::bigint as idle_copies,
+  waiting_branches::bigint as waiting_branches, waiting_holds::bigint as waiting_holds
+from t where idle_branches > 0 and waiting_branches > 0
+"""

@@ -95,3 +95,7 @@ def handoff_chains(spark: SparkSession, root: str) -> DataFrame:
 
 def co_borrow_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.co_borrow_components(*_t(spark, root, "loans"))
+
+
+def branch_rebalance_candidates(spark: SparkSession, root: str, at: str = AS_OF) -> DataFrame:
+    return state.branch_rebalance_candidates(*_t(spark, root, "books", "loans", "queues"), at=at)

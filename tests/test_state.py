@@ -35,6 +35,8 @@ CASES = [
     ("with_durations", "loan_id bigint, book_id bigint, user_id bigint, duration_us bigint"),
     ("handoff_chains", "loan_id bigint, root_loan_id bigint, depth bigint"),
     ("co_borrow_components", "book_id bigint, component_id bigint, component_size bigint"),
+    ("branch_rebalance_candidates", "title string, n_books bigint, idle_branches bigint, idle_copies bigint, "
+                                    "waiting_branches bigint, waiting_holds bigint"),
 ]
 
 
