@@ -70,3 +70,9 @@ def upsert_loans_from_log(spark: SparkSession, root: str, out: str | None = None
     paths = _paths(spark, out, "upsert_loans_from_log")
     ls.run_upsert_from_log(spark, table_path(root, "lending_log"), paths)
     return ls.read_upserted_loans(spark, paths)
+
+
+def stream_overdue_alerts(spark: SparkSession, root: str, out: str | None = None, lateness: str = "1 day") -> DataFrame:
+    paths = _paths(spark, out, "stream_overdue_alerts")
+    ls.run_overdue_alerts(spark, table_path(root, "lending_log"), paths, lateness=lateness)
+    return ls.read_overdue_alerts(spark, paths)

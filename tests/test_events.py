@@ -133,3 +133,53 @@ def test_changelog_compaction(spark, tmp_path):
     want = {(1, 10), (2, 21), (3, 30)}
     assert {tuple(r) for r in read_latest(spark, path, ["k"], schema).collect()} == want
     assert {tuple(r) for r in compact(spark, path, ["k"], schema, str(tmp_path / "snap")).collect()} == want
+
+
+def test_overdue_alerts_fire_once_for_unreturned_loans(spark, tmp_path):
+    # Made-up events for the test: loan 1 is never returned, loan 2 is returned,
+    # loan 3 ends before its start arrives, and loan 4 starts late enough to be
+    # not yet due when the stream stops.
+    import datetime as dt
+
+    from shelfwise.schema import LENDING_LOG
+
+    t0 = dt.datetime(2015, 3, 1)
+    day = dt.timedelta(days=1)
+    first = [
+        (t0, "loan_started", 1, 7, 9, None, t0),
+        (t0, "loan_started", 1, 7, 9, None, t0 + day),
+        (t0, "loan_started", 2, 8, 9, None, t0),
+        (t0 + 3 * day, "loan_ended", 2, 8, 9, None, t0 + 3 * day),
+        (t0 + 4 * day, "loan_ended", 3, 6, 5, None, t0 + 4 * day),
+    ]
+    second = [
+        (t0 + 2 * day, "loan_started", 3, 6, 5, None, t0 + 5 * day),
+        (t0 + 20 * day, "loan_started", 4, 8, 5, None, t0 + 20 * day),
+    ]
+    src = tmp_path / "src"
+    spark.createDataFrame(first, LENDING_LOG).coalesce(1).write.mode("append").parquet(str(src))
+    paths = ls.StreamPaths(out=str(tmp_path / "t"), checkpoints=str(tmp_path / "c"))
+    ls.run_overdue_alerts(spark, str(src), paths)
+    assert ls.read_overdue_alerts(spark, paths).count() == 0
+    spark.createDataFrame(second, LENDING_LOG).coalesce(1).write.mode("append").parquet(str(src))
+    ls.run_overdue_alerts(spark, str(src), paths)
+    ls.run_overdue_alerts(spark, str(src), paths)
+    got = [(r.loan_id, r.user_id, r.loan_due) for r in ls.read_overdue_alerts(spark, paths).collect()]
+    assert got == [(1, 7, t0 + 14 * day)]
+
+
+def test_overdue_alerts_on_the_log(spark, root, duck, tmp_path):
+    alerts = P.stream_overdue_alerts(spark, root, out=str(tmp_path))
+    assert_columns(alerts, "loan_id bigint, user_id bigint, book_id bigint, loan_start timestamp_ntz, "
+                           "loan_due timestamp_ntz")
+    rows = alerts.collect()
+    assert len({r.loan_id for r in rows}) == len(rows)
+    # An alert is only raised once the stream's clock has passed the due instant.
+    last = duck.execute("select max(ts) from lending_log").fetchone()[0]
+    assert all(r.loan_due < last for r in rows)
+    # A loan whose end was delivered on time is never reported.
+    on_time = {r[0] for r in duck.execute(
+        "select e.entity_id from lending_log e join lending_log s on s.entity_id = e.entity_id "
+        "and s.kind = 'loan_started' where e.kind = 'loan_ended' and e.ts is not null "
+        "and e.ingest_ts <= s.ts + interval 14 day").fetchall()}
+    assert not on_time & {r.loan_id for r in rows}
