@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from shelfwise.config import (
     DEFAULT_POLICY,
@@ -271,58 +272,6 @@ OVERDUE_ALERTS = (
     .add("loan_start", "timestamp_ntz")
     .add("loan_due", "timestamp_ntz")
 )
-_ALERT_STATE = (
-    StructType().add("start_us", "long").add("user_id", "long").add("book_id", "long").add("ended", "boolean")
-)
-
-
-def _alert_loans(loan_micros: int):
-    """Per-loan state function: remember the start, fire at the due instant.
-
-    State holds the loan's start (microseconds since 1970), borrower, book
-    and whether an end event was seen.  The event-time timer is set to the
-    due instant; when the watermark passes it, a loan with no end yields one
-    alert and its state is dropped.  An end seen before its start is kept
-    until a full loan period after the watermark, so a late start cannot
-    raise a false alert before then.
-    """
-    import pandas as pd
-
-    epoch = pd.Timestamp("1970-01-01")
-    one_us = pd.Timedelta(microseconds=1)
-
-    def fn(key, frames, state):
-        if state.hasTimedOut:
-            start_us, user, book, ended = state.get
-            state.remove()
-            if not ended and start_us is not None:
-                start = epoch + pd.Timedelta(microseconds=int(start_us))
-                yield pd.DataFrame({
-                    "loan_id": [int(key[0])], "user_id": [user], "book_id": [book],
-                    "loan_start": [start], "loan_due": [start + pd.Timedelta(microseconds=loan_micros)],
-                })
-            return
-        start_us, user, book, ended = state.get if state.exists else (None, None, None, False)
-        for pdf in frames:
-            starts = pdf[pdf["kind"] == LOAN_STARTED]
-            if len(starts):
-                first = starts.iloc[0]
-                start_us = int((first["ts"] - epoch) // one_us)
-                user = None if pd.isna(first["user_id"]) else int(first["user_id"])
-                book = None if pd.isna(first["book_id"]) else int(first["book_id"])
-            if (pdf["kind"] == LOAN_ENDED).any():
-                ended = True
-        state.update((start_us, user, book, ended))
-        watermark_ms = state.getCurrentWatermarkMs()
-        if start_us is not None:
-            fire_ms = (start_us + loan_micros) // 1000
-        else:
-            fire_ms = watermark_ms + loan_micros // 1000
-        state.setTimeoutTimestamp(max(fire_ms, watermark_ms + 1))
-        return
-        yield
-
-    return fn
 
 
 def run_overdue_alerts(
@@ -330,25 +279,48 @@ def run_overdue_alerts(
 ) -> None:
     """Emit each loan once when event time passes its due instant with no return.
 
-    The stream's clock is its watermark: the latest event time seen minus
-    ``lateness``.  Events older than the watermark are dropped by this job
-    (a timer needs a clock), so ``lateness`` should cover the delivery
-    delays of the log.  Alerts go to an append-only table through the
-    exactly-once file sink.
+    Loan starts are joined to loan ends of the same loan that fall within
+    the loan period (a stream-stream left outer join with an event-time
+    range).  Once the watermark, the latest event time seen minus
+    ``lateness``, passes a start's due instant, Spark emits the starts left
+    without a matching end: those are the alerts.  Repeated deliveries of a
+    start are dropped within the watermark first.  Events older than the
+    watermark are ignored by this job (a timer needs a clock), so
+    ``lateness`` should cover the delivery delays of the log.  Alerts go to
+    an append-only table through the exactly-once file sink.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     from shelfwise.functions.time import ts_literal
 
-    ev = read_log_stream(spark, source).where(
-        is_well_formed(F.col("ts"), F.col("kind")) & F.col("kind").isin(LOAN_STARTED, LOAN_ENDED)
-    )
     # Zone-less event time as an absolute instant, so the watermark does not
-    # depend on the session time zone.
-    micros = F.timestamp_diff("MICROSECOND", ts_literal("1970-01-01 00:00:00"), F.col("ts"))
-    ev = ev.withColumn("event_time", F.timestamp_micros(micros)).withWatermark("event_time", lateness)
-    alerts = ev.groupBy("entity_id").applyInPandasWithState(
-        _alert_loans(policy.loan_micros), OVERDUE_ALERTS, _ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    # depend on the session time zone.  One watermark on the whole log gives
+    # both sides of the join the same clock, so quiet stretches without
+    # returns do not hold alerts back.
+    instant = F.timestamp_micros(F.timestamp_diff("MICROSECOND", ts_literal("1970-01-01 00:00:00"), F.col("ts")))
+    ev = (
+        read_log_stream(spark, source)
+        .where(is_well_formed(F.col("ts"), F.col("kind")) & F.col("kind").isin(LOAN_STARTED, LOAN_ENDED))
+        .withColumn("event_time", instant)
+        .withWatermark("event_time", lateness)
+    )
+    starts = (
+        ev.where(F.col("kind") == LOAN_STARTED)
+        .select(F.col("entity_id").alias("loan_id"), "user_id", "book_id", F.col("ts").alias("loan_start"),
+                F.col("event_time").alias("start_time"))
+        .dropDuplicatesWithinWatermark(["loan_id"])
+    )
+    ends = ev.where(F.col("kind") == LOAN_ENDED).select(
+        F.col("entity_id").alias("end_id"), F.col("event_time").alias("end_time")
+    )
+    period = F.expr(f"INTERVAL {policy.loan_days} DAYS")
+    joined = starts.join(
+        ends,
+        (F.col("end_id") == F.col("loan_id"))
+        & (F.col("end_time") >= F.col("start_time"))
+        & (F.col("end_time") <= F.col("start_time") + period),
+        "leftOuter",
+    )
+    alerts = joined.where(F.col("end_id").isNull()).select(
+        "loan_id", "user_id", "book_id", "loan_start", loan_due(F.col("loan_start"), policy).alias("loan_due")
     )
     _run(alerts.writeStream.format("parquet").option("path", paths.table("overdue_alerts")), "overdue_alerts", paths)
 
@@ -356,5 +328,5 @@ def run_overdue_alerts(
 def read_overdue_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     try:
         return spark.read.schema(OVERDUE_ALERTS).parquet(paths.table("overdue_alerts"))
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], OVERDUE_ALERTS)
