@@ -1,7 +1,8 @@
 """Jobs that build and store library tables.
 
 Outputs go to a folder given by the caller, or to a fresh run folder under
-the session's shared checkpoint folder.  Each job validates before it
+the session's shared checkpoint folder.  Tables are only ever created, never
+replaced: a job refuses to write over a table that already exists.  Each job validates before it
 writes, writes parents before children, and returns what it stored, read
 back from storage.
 """
@@ -16,7 +17,7 @@ from shelfwise.config import AS_OF, DEFAULT_POLICY, ORIGIN, Policy
 from shelfwise.operators import catalog, history, quality
 from shelfwise.schema import LIBRARY_TABLES, SCHEMAS
 from shelfwise.session import run_folder
-from shelfwise.sources.sinks import append_tables, reset_tables, write_table
+from shelfwise.sources.sinks import append_tables, create_empty_tables, write_table
 from shelfwise.sources.tables import load_table, load_tables
 
 _LOAD_RESULT = StructType([
@@ -39,8 +40,8 @@ def load_catalog(
     raw = load_table(spark, root, "catalog_feed")
     n_libraries = load_table(spark, root, "libraries").count()
     books, categories = catalog.prepare_catalog(raw, n_libraries, max_books=max_books, seed=seed)
-    write_table(categories, target, "categories", mode="overwrite")
-    write_table(books, target, "books", mode="overwrite")
+    write_table(categories, target, "categories", mode="errorifexists")
+    write_table(books, target, "books", mode="errorifexists")
     return load_table(spark, target, "books")
 
 
@@ -57,8 +58,8 @@ def load_history(
     loans, queues = history.load_history(
         load_table(spark, root, "loan_hours"), load_table(spark, root, "hold_hours"), at, origin, policy
     )
-    write_table(queues, target, "queues", mode="overwrite")
-    write_table(loans, target, "loans", mode="overwrite")
+    write_table(queues, target, "queues", mode="errorifexists")
+    write_table(loans, target, "loans", mode="errorifexists")
     return load_table(spark, target, "loans")
 
 
@@ -73,8 +74,8 @@ def split_valid_loans(spark: SparkSession, root: str, out: str | None = None) ->
     flagged = quality.split_valid_loans(t["loans"], t["books"], t["users"], t["queues"])
     flagged = flagged.checkpoint(eager=True)
     loan_cols = [f.name for f in SCHEMAS["loans"]]
-    write_table(flagged.where(F.col("valid")).select(*loan_cols), target, "loans", mode="overwrite")
-    flagged.where(~F.col("valid")).select(*loan_cols, "reason").write.mode("overwrite").parquet(
+    write_table(flagged.where(F.col("valid")).select(*loan_cols), target, "loans", mode="errorifexists")
+    flagged.where(~F.col("valid")).select(*loan_cols, "reason").write.mode("errorifexists").parquet(
         f"{target}/loans_quarantine.parquet"
     )
     return flagged.select("loan_id", "valid", "reason")
@@ -84,9 +85,10 @@ def build_library_database(spark: SparkSession, root: str, out: str | None = Non
     """Validate the six tables together and store them only when all pass.
 
     Validation runs first and only its counts reach the driver.  With no
-    violation the target tables are recreated empty and appended parents
-    first; with any violation nothing is touched, so a rerun after a failed
-    load finds the same stored tables.
+    violation the six tables are created empty in the target and appended
+    parents first; with any violation nothing is touched, so a rerun after a
+    failed load finds the same stored tables.  The target must not hold the
+    tables yet: stored data is never dropped.
     """
     target = _target(spark, out, "build_library_database")
     t = load_tables(spark, root, LIBRARY_TABLES)
@@ -103,7 +105,7 @@ def build_library_database(spark: SparkSession, root: str, out: str | None = Non
     violations = {name: int(totals[name]["violations"]) if name in totals else 0 for name in LIBRARY_TABLES}
     ok = sum(violations.values()) == 0
     if ok:
-        reset_tables(spark, target)
+        create_empty_tables(spark, target)
         append_tables(t, target)
     rows = [Row(name, counts[name], violations[name], ok) for name in LIBRARY_TABLES]
     return spark.createDataFrame(rows, _LOAD_RESULT)

@@ -2,15 +2,15 @@
 
 from shelfwise.sources.tables import load_table, load_tables, table_from_rows, table_path
 from shelfwise.sources.catalog_csv import read_catalog_csv
-from shelfwise.sources.sinks import append_tables, export_jdbc, reset_tables, write_table
+from shelfwise.sources.sinks import append_tables, create_empty_tables, export_jdbc, write_table
 
 __all__ = [
     "append_tables",
+    "create_empty_tables",
     "export_jdbc",
     "load_table",
     "load_tables",
     "read_catalog_csv",
-    "reset_tables",
     "table_from_rows",
     "table_path",
     "write_table",

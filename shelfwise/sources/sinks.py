@@ -2,7 +2,8 @@
 
 Parquet has no multi-table transaction, so a load validates everything
 first (see ``plans.loading.build_library_database``) and only then writes,
-parents before children.  Fact tables are partitioned by start month so that
+parents before children.  New tables are written with ``errorifexists``:
+nothing here deletes or replaces data that is already stored.  Fact tables are partitioned by start month so that
 time-bounded reports prune files.
 """
 
@@ -37,10 +38,14 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "append") -> No
     writer.parquet(table_path(root, name))
 
 
-def reset_tables(spark: SparkSession, root: str) -> None:
-    """Drop and recreate the six tables, empty, with their declared schemas."""
+def create_empty_tables(spark: SparkSession, root: str) -> None:
+    """Create the six tables, empty, with their declared schemas.
+
+    Fails if a table already exists under ``root``: the library never deletes
+    stored data, so a fresh load goes to a fresh folder.
+    """
     for name in LIBRARY_TABLES:
-        write_table(spark.createDataFrame([], SCHEMAS[name]), root, name, mode="overwrite")
+        write_table(spark.createDataFrame([], SCHEMAS[name]), root, name, mode="errorifexists")
 
 
 def append_tables(tables: Mapping[str, DataFrame], root: str) -> None:

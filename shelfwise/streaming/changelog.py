@@ -21,7 +21,11 @@ from pyspark.sql.utils import AnalysisException
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    """Store one micro-batch's changed rows (idempotent per batch id)."""
+    """Store one micro-batch's changed rows (idempotent per batch id).
+
+    A batch replayed after a failure rewrites only its own batch folder,
+    which this job wrote for the same batch id before.
+    """
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
@@ -43,7 +47,8 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: StructT
 
     Readers of a long-running job can then scan one snapshot instead of
     resolving every batch; the changelog itself is left untouched, so the
-    stream keeps appending while the snapshot is taken.
+    stream keeps appending while the snapshot is taken.  ``out`` must not
+    exist yet.
     """
-    read_latest(spark, path, keys, schema).write.mode("overwrite").parquet(out)
+    read_latest(spark, path, keys, schema).write.mode("errorifexists").parquet(out)
     return spark.read.schema(schema).parquet(out)

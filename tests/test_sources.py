@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from shelfwise.operators.catalog import attach_stock, prepare_catalog
 from shelfwise.sources.catalog_csv import read_catalog_csv
-from shelfwise.sources.sinks import reset_tables, write_table
+from shelfwise.sources.sinks import create_empty_tables, write_table
 from shelfwise.sources.tables import load_table, table_from_rows
 
 # A small export made up for the test: quoted commas, doubled quotes, an NA
@@ -43,7 +43,7 @@ def test_attach_stock_and_round_trip(spark, tmp_path):
     stock = spark.createDataFrame([(1, 4), (2, 0)], "book_id bigint, total_quantity int")
     with_stock = attach_stock(books, stock)
     root = str(tmp_path / "db")
-    reset_tables(spark, root)
+    create_empty_tables(spark, root)
     assert load_table(spark, root, "loans").count() == 0
     write_table(with_stock.select("book_id", "title", "author", "category_id", "library_id", "total_quantity"),
                 root, "books", mode="append")
