@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.config import AS_OF, FIRST_DAY, LAST_DAY
+from shelfwise.config import AS_OF, CANCELLED, FIRST_DAY, LAST_DAY, LOANED, QUEUED
 from shelfwise.functions.numeric import decimal_sum, rounded_mean
 from shelfwise.functions.time import (
     add_micros,
@@ -222,7 +222,7 @@ def hold_wait_by_book(queues: DataFrame) -> DataFrame:
 
 def overdue_loans(loans: DataFrame, users: DataFrame, books: DataFrame, at: str | _dt.datetime = AS_OF) -> DataFrame:
     """Loans out at ``at`` whose due instant has passed, with contact details."""
-    t = ts_literal(at) if not isinstance(at, _dt.datetime) else ts_literal(at)
+    t = ts_literal(at)
     out = distinct_loans(
         loans.where(open_at(F.col("loan_start"), F.col("loan_end"), t) & (F.col("loan_due") < t))
     )
@@ -485,8 +485,6 @@ def request_outcomes_monthly(statuses: DataFrame) -> DataFrame:
     ``statuses`` holds ``request_id``, ``status`` and ``request_ts`` (see
     ``state.classify_requests(..., keep_time=True)``).
     """
-    from shelfwise.config import CANCELLED, LOANED, QUEUED
-
     g = statuses.groupBy(month_label("request_ts").alias("month")).agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count(F.when(F.col("status") == LOANED, 1)).alias("n_loaned"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.config import AS_OF
-from shelfwise.operators import graph, history, state
+from shelfwise.operators import graph, history, reports, state
 from shelfwise.sources.tables import load_table
 
 
@@ -46,10 +46,8 @@ def classify_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_outcomes_monthly(spark: SparkSession, root: str) -> DataFrame:
-    from shelfwise.operators.reports import request_outcomes_monthly as outcomes
-
     requests, loans, queues, books = _t(spark, root, "requests", "loans", "queues", "books")
-    return outcomes(state.classify_requests(requests, loans, queues, books, keep_time=True))
+    return reports.request_outcomes_monthly(state.classify_requests(requests, loans, queues, books, keep_time=True))
 
 
 def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
