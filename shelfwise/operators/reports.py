@@ -565,3 +565,64 @@ def hold_service_by_category(
         (F.col("served") / F.col("placed")).cast("double").alias("served_share"),
         rounded_mean(F.col("wait_sum"), F.col("wait_n")).alias("avg_wait_us"),
     )
+
+
+def branch_utilization_daily(
+    loans: DataFrame, books: DataFrame, libraries: DataFrame, first_day: str = FIRST_DAY, last_day: str = LAST_DAY
+) -> DataFrame:
+    """Per branch and calendar day: copies owned, copies out at the day's end, share out.
+
+    Loans become +1/-1 changes on the day whose closing midnight first
+    counts them (as in ``daily_open_loans``), are summed per book and day
+    before meeting ``books``, and a running sum over each branch's own
+    calendar (generated per branch, so no cross join) gives the level.
+    Loans of books not in ``books`` are left out.
+    """
+    first = F.to_date(F.lit(first_day))
+    last = F.to_date(F.lit(last_day))
+    one_before = F.lit(-1)
+    d = distinct_loans(loans).select("book_id", "loan_start", "loan_end")
+    changes = d.select(
+        "book_id",
+        F.explode(
+            F.array(
+                F.struct(day_of(add_micros("loan_start", one_before)).alias("day"), F.lit(1).alias("delta")),
+                F.struct(
+                    F.when(F.col("loan_end").isNotNull(),
+                           day_of(add_micros(F.greatest("loan_start", "loan_end"), one_before))).alias("day"),
+                    F.lit(-1).alias("delta"),
+                ),
+            )
+        ).alias("c"),
+    ).select("book_id", F.col("c.day").alias("day"), F.col("c.delta").alias("delta"))
+    # greatest() skips NULLs, so open loans (no end day) are dropped before clamping.
+    per_book = (
+        changes.where(F.col("day").isNotNull() & (F.col("day") <= last))
+        .withColumn("day", F.greatest("day", F.date_sub(first, 1)))
+        .groupBy("book_id", "day")
+        .agg(F.sum("delta").alias("delta"))
+    )
+    per_branch = (
+        per_book.join(books.select("book_id", "library_id"), "book_id")
+        .groupBy("library_id", "day")
+        .agg(F.sum("delta").alias("delta"))
+    )
+    owned = books.groupBy("library_id").agg(F.sum(F.col("total_quantity").cast("long")).alias("copies"))
+    calendar = libraries.select("library_id").distinct().select(
+        "library_id", F.explode(F.sequence(F.date_sub(first, 1), last)).alias("day")
+    )
+    upto = Window.partitionBy("library_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    series = calendar.join(per_branch, ["library_id", "day"], "left").select(
+        "library_id", "day", F.sum(F.coalesce("delta", F.lit(0))).over(upto).alias("copies_out")
+    )
+    return (
+        series.where(F.col("day") >= first)
+        .join(owned, "library_id", "left")
+        .select(
+            "library_id",
+            "day",
+            F.coalesce("copies", F.lit(0)).cast("long").alias("copies"),
+            F.col("copies_out").cast("long"),
+            F.when(F.col("copies") > 0, F.col("copies_out") / F.col("copies")).cast("double").alias("share_out"),
+        )
+    )

@@ -262,3 +262,18 @@ select g.category_id, c.category_name, g.month, g.placed::bigint as holds_placed
     as avg_wait_us
 from g left join categories c using (category_id)
 """
+
+BRANCH_UTILIZATION_DAILY_SQL = """
+with d as (select distinct on (loan_id) * from loans),
+days as (select unnest(generate_series(date '2015-01-01', date '2015-11-24', interval 1 day))::date as day),
+lb as (select d.*, b.library_id from d join books b using (book_id)),
+owned as (select library_id, sum(total_quantity) as copies from books group by library_id),
+grid as (select l.library_id, days.day from (select distinct library_id from libraries) l, days)
+select g.library_id, g.day, coalesce(o.copies, 0)::bigint as copies,
+  (select count(*) from lb where lb.library_id = g.library_id and lb.loan_start <= g.day + interval 1 day
+     and (lb.loan_end is null or lb.loan_end > g.day + interval 1 day))::bigint as copies_out,
+  case when o.copies > 0 then (select count(*) from lb where lb.library_id = g.library_id
+     and lb.loan_start <= g.day + interval 1 day
+     and (lb.loan_end is null or lb.loan_end > g.day + interval 1 day)) / o.copies end::double as share_out
+from grid g left join owned o using (library_id)
+"""

@@ -135,3 +135,11 @@ def overdue_by_borrower(spark: SparkSession, root: str, at: str = AS_OF) -> Data
 
 def hold_service_by_category(spark: SparkSession, root: str) -> DataFrame:
     return reports.hold_service_by_category(*_t(spark, root, "queues", "loans", "books", "categories"))
+
+
+def branch_utilization_daily(
+    spark: SparkSession, root: str, first_day: str = FIRST_DAY, last_day: str = LAST_DAY
+) -> DataFrame:
+    return reports.branch_utilization_daily(
+        *_t(spark, root, "loans", "books", "libraries"), first_day=first_day, last_day=last_day
+    )

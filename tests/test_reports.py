@@ -40,6 +40,7 @@ CASES = [
                                 "borrowers bigint, holds bigint"),
     ("daily_open_loans", "day date, open_loans bigint, new_loans bigint, returns bigint"),
     ("approx_top_books", "month string, book_id bigint, est_loans bigint"),
+    ("branch_utilization_daily", "library_id bigint, day date, copies bigint, copies_out bigint, share_out double"),
     ("overdue_by_borrower", "user_id bigint, email string, n_overdue bigint, overdue_us bigint, "
                             "oldest_due timestamp_ntz"),
     ("hold_service_by_category", "category_id bigint, category_name string, month string, holds_placed bigint, "
