@@ -49,7 +49,7 @@ def running_sum(
     out: str | Sequence[str],
     tie: Sequence[str] = (),
     unit: str = DEFAULT_BUCKET,
-    hot_rows: int = HOT_ROWS,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows of the same key up to this row.
 
@@ -58,6 +58,7 @@ def running_sum(
     same ordering at once.  Keys must be non-NULL.
     """
     keys = list(keys)
+    hot_rows = HOT_ROWS if hot_rows is None else hot_rows
     values = [value] if isinstance(value, str) else list(value)
     outs = [out] if isinstance(out, str) else list(out)
     order = [F.col(ts), *[F.col(c) for c in tie]]
@@ -91,7 +92,7 @@ def running_min_after(
     value: str,
     out: str,
     unit: str = DEFAULT_BUCKET,
-    hot_rows: int = HOT_ROWS,
+    hot_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = minimum of ``value`` over strictly later rows of the key.
 
@@ -102,6 +103,7 @@ def running_min_after(
     as ``min`` does.
     """
     keys = list(keys)
+    hot_rows = HOT_ROWS if hot_rows is None else hot_rows
     after = (1, Window.unboundedFollowing)
     cold, hot = _split_hot(df, keys, hot_rows)
     plain = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order]).rowsBetween(*after)
