@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -42,6 +42,9 @@ BLOCK_SETS = 512
 # Pairs are verified if the sketches find this much less than the threshold likely (over five standard errors).
 SKETCH_MARGIN = 0.2
 
+# Bits of the filter that spares texts without a candidate the shuffle: 16 MB, whatever the corpus.
+FILTER_BITS = 1 << 27
+
 _word_hashes = WordTable(xxh3_64_intdigest)
 
 
@@ -178,6 +181,25 @@ def _block_pairs(groups: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def _maybe_in(ids: DataFrame, column: str) -> Column:
+    """Whether a document id may be among ``ids``, from a bitmap of their hashes: never wrong about one that is."""
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
+    words = ids.select(place(column).alias("at")).groupBy(F.floor(F.col("at") / 32).alias("word")).agg(
+        F.bit_or(F.shiftleft(F.lit(1).cast("long"), (F.col("at") % 32).cast("int"))).alias("bits")
+    )
+    found = words.toPandas()  # at most one row for each word of the bitmap
+    bitmap = np.zeros(FILTER_BITS // 32, dtype=np.uint32)
+    bitmap[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64)
+    shared = ids.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf("boolean")
+    def test(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False)
+        return pa.array((shared.value[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1)
+
+    return test(place(column))
+
+
 def find_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY, text: str = "text", doc_id: str = "doc_id"
 ) -> DataFrame:
@@ -208,7 +230,7 @@ def find_near_duplicates(
 
     firsts.select(F.col("doc_id").alias("class_id"), "n_shingles").join(groups, "class_id").write.parquet(f"{folder}/grouped")
     grouped = spark.read.parquet(f"{folder}/grouped")
-    texts = read.withColumnRenamed("doc_id", "class_id").join(grouped.select("class_id").distinct(), "class_id")
+    texts = read.withColumnRenamed("doc_id", "class_id").where(_maybe_in(grouped, "class_id")).join(grouped.select("class_id").distinct(), "class_id")
     edges = (
         _block_pairs(grouped, similarity).join(texts, "class_id")
         .repartition("pair")
