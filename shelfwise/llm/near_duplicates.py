@@ -185,7 +185,7 @@ def _maybe_in(ids: DataFrame, column: str) -> Column:
     """Whether a document id may be among ``ids``, from a bitmap of their hashes: never wrong about one that is."""
     place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
     words = ids.select(place(column).alias("at")).groupBy(F.floor(F.col("at") / 32).alias("word")).agg(
-        F.bit_or(F.shiftleft(F.lit(1).cast("long"), (F.col("at") % 32).cast("int"))).alias("bits")
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("at") % 32).cast("int"))).alias("bits")
     )
     found = words.toPandas()  # at most one row for each word of the bitmap
     bitmap = np.zeros(FILTER_BITS // 32, dtype=np.uint32)
