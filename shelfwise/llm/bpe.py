@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from struct import pack
 
 import ahocorasick
 import numpy as np
@@ -51,7 +52,7 @@ class BytePairTokenizer:
         self.suffix = model["end_of_word_suffix"]
         ids = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self._special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+        self._special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         size = max([*ids.values(), *self.special.values()]) + 1
         self.strings: list[str | None] = [None] * size
@@ -59,7 +60,7 @@ class BytePairTokenizer:
             self.strings[i] = token
         self._prepare_merges(ids, merges)
         self._prepare_decoder()
-        self._words: WordTable | None = None
+        self._pieces: WordTable | None = None
 
     def _prepare_merges(self, ids: dict[str, int], merges: list) -> None:
         size = len(self.strings)
@@ -68,12 +69,11 @@ class BytePairTokenizer:
         self.merge_rank: dict[tuple[int, int], int] = {}
         self.compatible_pairs: dict[tuple[int, int], bool] = {}
         symbols: list[str] = [""] * size
-        self.characters = _byte_characters()
-        for c in self.characters:
+        for byte, c in enumerate(_byte_characters()):
             if c in ids:
-                symbols[ids[c]] = c
+                symbols[ids[c]] = chr(byte)
             if c + self.suffix in ids:
-                symbols[ids[c + self.suffix]] = chr(ord(c) + _LAST)
+                symbols[ids[c + self.suffix]] = chr(byte + _LAST)
         reachable = [bool(s) for s in symbols]
         for rank, (a, b) in enumerate(merges):
             x, y, t = ids[a], ids[b], ids[a + b]
@@ -84,7 +84,7 @@ class BytePairTokenizer:
             self.left[t], self.right[t], self.built[t] = x, y, rank
             reachable[t] = reachable[x] and reachable[y] and self._stays_split(x, y, rank)
         self.length = [len(s) for s in symbols]
-        self.matcher_words = [(s, i) for i, s in enumerate(symbols) if s and reachable[i]]
+        self.whole_words = {s: i for i, s in enumerate(symbols) if s and reachable[i]}
 
     def _stays_split(self, a: int, b: int, limit: float = float("inf")) -> bool:
         """Whether no merge across the border of ``a`` and ``b`` comes before rank ``limit`` and the merges inside them."""
@@ -107,11 +107,16 @@ class BytePairTokenizer:
         return answer
 
     def _encode_word(self, word: str) -> list[int]:
-        """Ids of one word, given as byte characters with the last one shifted."""
+        """Ids of one lower-cased word."""
+        word = word.encode("utf-8", "replace").decode("latin-1")  # one character for each byte
+        word = word[:-1] + chr(ord(word[-1]) + _LAST)
+        whole = self.whole_words.get(word)
+        if whole is not None:
+            return [whole]
         n = len(word)
         by_start: list[list[int]] = [[] for _ in range(n)]
-        for end, token in self.matcher.iter(word):
-            by_start[end + 1 - self.length[token]].append(token)
+        for end, (token, length) in self.matcher.iter(word):
+            by_start[end + 1 - length].append(token)
         tokens: list[int] = []
         tried: list[int] = []
         given_up = bytearray(n + 1)
@@ -134,7 +139,8 @@ class BytePairTokenizer:
     def _encode_piece(self, piece: str) -> bytes:
         """Ids of a piece of text that no word crosses, as little-endian 32-bit integers."""
         found: list[int] = []
-        for part in self._special_pattern.split(piece) if self._special_pattern else [piece]:
+        parts = self._special_pattern.split(piece) if any(special in piece for special in self.special) else (piece,)
+        for part in parts:
             if part in self.special:
                 found.append(self.special[part])
                 continue
@@ -142,21 +148,20 @@ class BytePairTokenizer:
             part = unicodedata.normalize("NFC", part)
             part = "".join(map(str.lower, part)) if "Σ" in part else part.lower()
             for word in _WORD.findall(part):
-                characters = [self.characters[b] for b in word.encode("utf-8", "replace")]
-                characters[-1] = chr(ord(characters[-1]) + _LAST)
-                found += self._encode_word("".join(characters))
-        return np.array(found, dtype="<u4").tobytes()
+                found += self._words[word]
+        return pack(f"<{len(found)}I", *found)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
-        if self._words is None:  # built where it is used: automata are not sent between machines
+        if self._pieces is None:  # built where it is used: automata are not sent between machines
             self.matcher = ahocorasick.Automaton()
-            for symbols, token in self.matcher_words:
-                self.matcher.add_word(symbols, token)
+            for symbols, token in self.whole_words.items():
+                self.matcher.add_word(symbols, (token, len(symbols)))
             self.matcher.make_automaton()
-            self._words = WordTable(self._encode_piece)
+            self._words, self._pieces = WordTable(self._encode_word), WordTable(self._encode_piece)
         self._words.trim()
-        return b"".join(map(self._words.__getitem__, split_blanks(text or "")))
+        self._pieces.trim()
+        return b"".join(map(self._pieces.__getitem__, split_blanks(text or "")))
 
     def _prepare_decoder(self) -> None:
         strings = [b"" if s is None else s.encode() + b" " for s in self.strings]
@@ -176,7 +181,7 @@ class BytePairTokenizer:
         return self.letters[places].tobytes()[:-1]
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("matcher", "_words")} | {"_words": None}
+        return {k: v for k, v in self.__dict__.items() if k not in ("matcher", "_words", "_pieces")} | {"_pieces": None}
 
 
 def load_tokenizer(spark: SparkSession, path: str):

@@ -23,13 +23,16 @@ from shelfwise.llm.words import WordTable, split_blanks
 
 # A block is closed when it has this many ids; a longer document is a block of its own.
 BLOCK_IDS = 1 << 18
+# Signs that follow a word.
+_CLOSING = ".,;:!?"
 _BLOCKS = "part int, position long, n_ids long, doc_ids array<long>, doc_lengths array<long>, offsets array<long>, payload binary"
 
 
 class LibraryTokenizer:
     """Encodes texts with the ``tokenizers`` library, each distinct word once.
 
-    For vocabularies that drop white space, so that no token crosses a blank.
+    For vocabularies that drop white space, lower-case and part letters from
+    signs, so that no token crosses a blank or the signs after a word.
     """
 
     def __init__(self, vocabulary_json: str):
@@ -37,6 +40,11 @@ class LibraryTokenizer:
         self._words: WordTable | None = None
 
     def _encode_word(self, word: str) -> bytes:
+        letters = word.rstrip(_CLOSING)
+        if letters != word and letters.isalpha():
+            return self._words[letters] + self._words[word[len(letters) :]]
+        if word.isascii() and word.isalpha() and not word.islower():
+            return self._words[word.lower()]
         return np.array(self._library.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
@@ -73,10 +81,10 @@ def _encode(text: Column | str, tokenizer, end_id: int) -> Column:
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(0, dtype=np.int64)
     for batch in batches:
-        for packed in batch.column("ids"):
-            more = np.bincount(np.frombuffer(packed.as_buffer(), dtype="<u4"), minlength=len(counts))
-            more[: len(counts)] += counts
-            counts = more
+        packed = b"".join(batch.column("ids").to_pylist())
+        more = np.bincount(np.frombuffer(packed, dtype="<u4"), minlength=len(counts))
+        more[: len(counts)] += counts
+        counts = more
     used = np.flatnonzero(counts)
     yield pa.record_batch({"id": pa.array(used, pa.int64()), "n": pa.array(counts[used], pa.int64())})
 

@@ -24,7 +24,7 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 FEATURES = 1 << 18
 PREFIX_LETTERS = (5, 6)
 # Documents that the model is fitted on, at most.
-TRAINING_DOCS = 12_000
+TRAINING_DOCS = 10_000
 # Features are kept if toxic and other documents differ in them by this log-likelihood ratio (chance: under 1 in 10,000).
 MIN_RATIO = 16.0
 STEPS = 150
@@ -70,11 +70,16 @@ class ToxicityModel:
         return self.__dict__ | {"_words": None}
 
 
-def _telling(doc_features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Which features toxic documents have clearly more or less often; ``doc_features`` joins document and feature."""
+def _telling(texts: list[str], labels: np.ndarray) -> np.ndarray:
+    """Which features toxic documents have clearly more or less often than others."""
     total, toxic = len(labels), labels.sum()
-    n = np.bincount(doc_features % FEATURES, minlength=FEATURES)
-    n_toxic = np.bincount(doc_features % FEATURES, labels[doc_features // FEATURES], minlength=FEATURES)
+    table = WordTable(_features)
+    n, n_toxic = np.zeros(FEATURES), np.zeros(FEATURES)
+    for text, label in zip(texts, labels):
+        table.trim()
+        found = list({f for word in set((text or "").split()) for f in table[word]})
+        n[found] += 1
+        n_toxic[found] += label
     ratio = np.zeros(FEATURES)
     for observed, expected in (
         (n_toxic, n * toxic / total), (n - n_toxic, n * (1 - toxic / total)),
@@ -86,26 +91,26 @@ def _telling(doc_features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     """Maximum likelihood of the document labels under noisy-or of sentence scores."""
-    feature, sentence, doc_of = [], [], []
-    table = WordTable(lambda word: np.array(_features(word), dtype=np.int32))
-    n_sentences = 0
+    model = ToxicityModel(np.zeros(FEATURES), -6.0)
+    if not 0 < labels.sum() < len(labels):
+        model.bias = 6.0 if labels.sum() else -6.0
+        return model
+    telling = _telling(texts, labels)
+    table = WordTable(lambda word: [f for f in _features(word) if telling[f]])
+    features, counts, doc_of = [], [], []
     for d, text in enumerate(texts):
         table.trim()
         for m in _SENTENCE.finditer(text or ""):
             words = set(m.group().split())
             if words:
-                found = np.concatenate([table[w] for w in words])
-                feature.append(found)
-                sentence.append(np.full(len(found), n_sentences, dtype=np.int32))
+                before = len(features)
+                for word in words:
+                    features += table[word]
+                counts.append(len(features) - before)
                 doc_of.append(d)
-                n_sentences += 1
-    model = ToxicityModel(np.zeros(FEATURES), -6.0)
-    if not n_sentences or not 0 < labels.sum() < len(labels):
-        model.bias = -6.0 if not labels.sum() else 6.0
-        return model
-    feature, sentence, doc_of = np.concatenate(feature), np.concatenate(sentence), np.array(doc_of)
-    telling = _telling(np.unique(doc_of[sentence].astype(np.int64) * FEATURES + feature), labels)
-    feature, sentence = feature[telling[feature]], sentence[telling[feature]]
+    n_sentences = len(doc_of)
+    feature, doc_of = np.array(features, dtype=np.int64), np.array(doc_of, dtype=np.int64)
+    sentence = np.repeat(np.arange(n_sentences), counts)
     toxic = labels[doc_of] > 0
     parameters = np.append(model.weights, model.bias)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
@@ -130,9 +135,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", docs: i
     a text or label are left out.  Without both labels the model is constant.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("text is not null and label is not null")
-    share = min(1.0, docs / max(1, rows.count()))
-    bucket = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    sample = rows.where(bucket < int(share * 1_000_000)).orderBy(F.xxhash64("text"), "text").limit(docs).toPandas() if share < 1 else rows.toPandas()
+    sample = rows.orderBy(F.xxhash64("text"), "text", "label").limit(docs).toPandas()
     model = fit(sample["text"].tolist(), sample["label"].to_numpy(dtype=float))
     return labelled.sparkSession.sparkContext.broadcast(model)
 
