@@ -41,7 +41,7 @@ class LibraryTokenizer:
 
     def _encode_word(self, word: str) -> bytes:
         letters = word.rstrip(_CLOSING)
-        if letters != word and letters.isalpha():
+        if letters != word and letters.lower().isalpha():
             return self._words[letters] + self._words[word[len(letters) :]]
         if word.isascii() and word.isalpha() and not word.islower():
             return self._words[word.lower()]
