@@ -14,17 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.config import MISSING_AUTHOR_MARKERS
-
-# Below this many rows a first-n cut runs as a distributed top-k
-# (TakeOrderedAndProject); above it, rows are numbered and filtered instead so
-# no single task has to merge n rows per partition.
-TOP_K_LIMIT = 100_000
-
-# Rows sampled per bucket when choosing range boundaries for numbering.
-_SAMPLE_PER_BUCKET = 32
-
-# Rows numbered by one window task; the bucket count grows with the input.
-ROWS_PER_BUCKET = 1_000_000
+from shelfwise.session import cut_lineage
 
 
 def missing_author(author: Column) -> Column:
@@ -54,87 +44,41 @@ def _order_list(order_by: str | Sequence[str]) -> list[str]:
     return [order_by] if isinstance(order_by, str) else list(order_by)
 
 
-def _range_bucket(df: DataFrame, order: list[str], n_buckets: int | None) -> Column | None:
-    """Bucket index from sampled range boundaries over the order columns.
-
-    Without an explicit ``n_buckets`` there is one bucket per
-    ``ROWS_PER_BUCKET`` rows (at most the shuffle partition count times
-    four), so small inputs skip sampling.  Boundaries are picked on the
-    driver from a sample bounded by ``_SAMPLE_PER_BUCKET * n_buckets`` keys,
-    so ties always share a bucket and buckets hold contiguous, roughly equal
-    key ranges.  Returns None when one bucket suffices.
-    """
-    keys = df.select(*order)
-    total = keys.count()
-    if n_buckets is None:
-        cap = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_buckets = min(cap, -(-total // ROWS_PER_BUCKET))
-    if total == 0 or n_buckets <= 1:
-        return None
-    fraction = min(1.0, _SAMPLE_PER_BUCKET * n_buckets / total)
-    sample = keys.sample(False, fraction, seed=7).orderBy(*order).collect()
-    if not sample:
-        return None
-    step = len(sample) / n_buckets
-    bounds = []
-    for i in range(1, n_buckets):
-        row = sample[min(len(sample) - 1, int(i * step))]
-        if not bounds or tuple(row) != tuple(bounds[-1]):
-            bounds.append(row)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    key = F.struct(*[F.col(c).alias(c) for c in order])
-    bucket = F.lit(0)
-    for row in bounds:
-        lit = F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(order, row)])
-        bucket = bucket + F.when(key > lit, 1).otherwise(0)
-    return bucket
-
-
 def assign_ids(
     df: DataFrame,
     id_col: str,
     order_by: str | Sequence[str],
     start: int = 1,
-    n_buckets: int | None = None,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Gap-free ids ``start, start+1, ...`` in the order of ``order_by``.
 
-    A global ``row_number`` would run in one task.  Instead rows fall into
-    contiguous range buckets, each bucket is numbered by its own window
-    task, and a per-bucket offset (one row per bucket, broadcast) makes the
-    numbering global.  The result depends only on the order columns.
+    A global ``row_number`` would run in one task.  Instead the rows are
+    range-partitioned and sorted, each partition counts its own rows, and an
+    offset per partition (one small row each, broadcast) makes the numbering
+    global.  The numbered rows are checkpointed, so offsets and rows come from
+    one computation.  The result depends only on the order columns.
     """
     order = _order_list(order_by)
-    bucket = _range_bucket(df, order, n_buckets)
-    if bucket is None:
-        # At most ROWS_PER_BUCKET rows (or one bucket asked for): one window task.
-        return df.withColumn(
-            id_col, (F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)).cast("long")
-        )
-    b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    w = Window.partitionBy("_bucket").orderBy(*order)
+    ranged = df.repartitionByRange(*([n_partitions] if n_partitions else []), *order).sortWithinPartitions(*order)
+    # The upper bits of this number are the partition, the lower 33 bits the row in it.
+    placed = cut_lineage(ranged.withColumn("_place", F.monotonically_increasing_id()))
+    part = F.shiftright("_place", 33)
+    counts = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")
+    offsets = counts.select("_part", before.alias("_before"))
+    row = F.col("_place").bitwiseAND((1 << 33) - 1)
     return (
-        b.join(F.broadcast(offsets), "_bucket")
-        .withColumn(id_col, (F.row_number().over(w) + F.col("_offset") + F.lit(start - 1)).cast("long"))
-        .drop("_bucket", "_offset")
+        placed.withColumn("_part", part)
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(id_col, (row + F.col("_before") + F.lit(start)).cast("long"))
+        .drop("_part", "_place", "_before")
     )
 
 
 def first_n(raw: DataFrame, n: int | None = 300, order_col: str = "src_ord") -> DataFrame:
     """The ``n`` rows with the lowest ``order_col``, or every row if ``n`` is None."""
-    if n is None:
-        return raw
-    if n <= TOP_K_LIMIT:
-        return raw.orderBy(order_col).limit(n)
-    return assign_ids(raw, "_rank", order_col).where(F.col("_rank") <= n).drop("_rank")
+    return raw if n is None else raw.orderBy(order_col).limit(n)
 
 
 def extract_categories(raw: DataFrame, order_col: str = "src_ord") -> DataFrame:
@@ -147,7 +91,7 @@ def extract_categories(raw: DataFrame, order_col: str = "src_ord") -> DataFrame:
     return assign_ids(firsts, "category_id", "_first").select("category_id", "category_name")
 
 
-def assign_library(df: DataFrame, n_libraries: int, seed: int = 15, key: str = "src_ord") -> DataFrame:
+def assign_library(df: DataFrame, n_libraries: int, seed: int = 7, key: str = "src_ord") -> DataFrame:
     """Spread rows over branches ``1..n_libraries`` evenly and repeatably.
 
     The branch is a pure function of the key and the seed: consecutive keys
@@ -161,7 +105,7 @@ def assign_library(df: DataFrame, n_libraries: int, seed: int = 15, key: str = "
     )
 
 
-def stand_in_quantity(key: Column, seed: int = 300397, low: int = 3, high: int = 10) -> Column:
+def stand_in_quantity(key: Column, seed: int = 20150101, low: int = 3, high: int = 10) -> Column:
     """A repeatable copy count in ``low..high`` derived from a key.
 
     Used when the export carries no stock figures: a multiplicative mix of
@@ -200,7 +144,7 @@ def prepare_catalog(
     raw: DataFrame,
     n_libraries: int,
     max_books: int | None = 300,
-    seed: int = 15,
+    seed: int = 7,
     stock: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Raw export to ``(books, categories)``.

@@ -1,7 +1,7 @@
 """Plain SQL (DuckDB dialect) for catalogue and raw-history preparation.
 
 Default parameters: first 300 books, library seed 15, copy-count seed
-300397, origin 2015-01-01 00:00, as-of 2015-11-25 00:00.
+20150101, origin 2015-01-01 00:00, as-of 2015-11-25 00:00.
 """
 
 DROP_MISSING_AUTHORS_SQL = """
@@ -74,7 +74,7 @@ cats as (
 )
 select n.book_id::bigint as book_id, n.title, n.author, c.category_id::bigint as category_id,
   ((n.book_id + 15) % (select count(*) from libraries) + 1)::bigint as library_id,
-  (((n.book_id * 7919 + 300397) % 8) + 3)::int as total_quantity
+  (((n.book_id * 7919 + 20150101) % 8) + 3)::int as total_quantity
 from numbered n join cats c using (category_name)
 """
 

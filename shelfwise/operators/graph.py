@@ -11,18 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.history import distinct_loans
+from shelfwise.session import cut_lineage
 
 MAX_ROUNDS = 200
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise a round and cut its lineage under the checkpoint folder."""
-    from shelfwise.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
         edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
@@ -59,11 +52,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
     turn every component into a star around its smallest node in
     O(log^2 n) rounds without ever listing all pairs of a component.  The
-    label is that smallest node.
+    label is that smallest node.  Nodes may be of any type with an order.
     """
-    e = _cut(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+    e = cut_lineage(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     for _ in range(MAX_ROUNDS):
-        e = _cut(_small_star(_large_star(e)))
+        e = cut_lineage(_small_star(_large_star(e)))
         if _is_star_forest(e):
             break
     else:
@@ -76,21 +69,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def co_borrow_components(loans: DataFrame) -> DataFrame:
     """Books linked through shared borrowers, grouped into connected sets.
 
-    Borrowers and books form a bipartite graph (book b is node 2b, user u is
-    node 2u+1), so a borrower with many books adds one edge per book rather
-    than one per pair of books.  Each book's set is named by its smallest
+    Borrowers and books form a bipartite graph, so a borrower with many books
+    adds one edge per book rather than one per pair of books.  A node is its
+    kind and its id; books come first, so each set is named by its smallest
     book id.
     """
     pairs = loans.where(F.col("user_id").isNotNull() & F.col("book_id").isNotNull()).select("user_id", "book_id").distinct()
-    edges = pairs.select((F.col("user_id") * 2 + 1).alias("src"), (F.col("book_id") * 2).alias("dst"))
-    labels = connected_components(edges)
-    books = labels.where(F.pmod(F.col("node"), F.lit(2)) == 0).select(
-        (F.col("node") / 2).cast("long").alias("book_id"), "label"
-    )
-    sets = books.groupBy("label").agg(
-        F.min("book_id").alias("component_id"), F.count(F.lit(1)).alias("component_size")
-    )
-    return books.join(sets, "label").select("book_id", "component_id", F.col("component_size").cast("long"))
+    node = lambda kind, column: F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id"))
+    labels = connected_components(pairs.select(node(1, "user_id").alias("src"), node(0, "book_id").alias("dst")))
+    books = labels.where(F.col("node.kind") == 0).select(F.col("node.id").alias("book_id"), F.col("label.id").alias("component_id"))
+    sizes = books.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return books.join(sizes, "component_id").select("book_id", "component_id", "component_size")
 
 
 def handoff_chains(loans: DataFrame) -> DataFrame:
@@ -117,10 +106,10 @@ def handoff_chains(loans: DataFrame) -> DataFrame:
         F.coalesce("parent", "loan_id").alias("anc"),
         F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("depth"),
     )
-    state = _cut(state)
+    state = cut_lineage(state)
     for _ in range(MAX_ROUNDS):
         up = state.select(F.col("loan_id").alias("anc"), F.col("anc").alias("anc2"), F.col("depth").alias("d2"))
-        nxt = _cut(
+        nxt = cut_lineage(
             state.join(up, "anc").select(
                 "loan_id", F.col("anc2").alias("anc"), (F.col("depth") + F.col("d2")).alias("depth"), "d2"
             )

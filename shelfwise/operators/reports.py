@@ -239,7 +239,7 @@ def overdue_loans(loans: DataFrame, users: DataFrame, books: DataFrame, at: str
 
 def never_borrowed_books(books: DataFrame, loans: DataFrame) -> DataFrame:
     """Catalogue rows that no loan references (holds do not count)."""
-    used = loans.select("book_id").where(F.col("book_id").isNotNull())
+    used = loans.select("book_id").where(F.col("book_id").isNotNull()).distinct()
     return books.join(used, "book_id", "left_anti").select("book_id", "title", "library_id", "total_quantity")
 
 

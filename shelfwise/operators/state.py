@@ -386,7 +386,8 @@ def branch_rebalance_candidates(
 
     Per title (exact text) at ``at``: book rows, branches with a free copy
     and how many copies are free there, branches with waiting holds and how
-    many holds wait.  Only titles with both appear.  Everything is reduced
+    many holds wait.  Only titles with an idle branch other than a waiting one
+    appear.  Everything is reduced
     per book first and then per title, so no branch pairs are listed.
     """
     avail = book_availability(books, loans, at)
@@ -405,8 +406,14 @@ def branch_rebalance_candidates(
         F.sum(F.when(idle, F.col("available")).otherwise(0)).alias("idle_copies"),
         F.count_distinct(F.when(busy, F.col("library_id"))).alias("waiting_branches"),
         F.sum("waiting").alias("waiting_holds"),
+        F.min(F.when(idle, F.col("library_id"))).alias("an_idle_branch"),
+        F.min(F.when(busy, F.col("library_id"))).alias("a_waiting_branch"),
     )
-    return per_title.where((F.col("idle_branches") > 0) & (F.col("waiting_branches") > 0)).select(
+    # A copy can move unless the only idle branch is also the only waiting one.
+    can_move = (
+        (F.col("idle_branches") > 1) | (F.col("waiting_branches") > 1) | (F.col("an_idle_branch") != F.col("a_waiting_branch"))
+    )
+    return per_title.where((F.col("idle_branches") > 0) & (F.col("waiting_branches") > 0) & can_move).select(
         "title",
         F.col("n_books").cast("long"),
         F.col("idle_branches").cast("long"),

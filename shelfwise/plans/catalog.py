@@ -26,7 +26,7 @@ def extract_categories(spark: SparkSession, root: str) -> DataFrame:
     return catalog.extract_categories(load_table(spark, root, "catalog_feed"))
 
 
-def assign_library(spark: SparkSession, root: str, seed: int = 15) -> DataFrame:
+def assign_library(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
     n = load_table(spark, root, "libraries").count()
     feed = load_table(spark, root, "catalog_feed").select("src_ord")
     return catalog.assign_library(feed, n, seed)

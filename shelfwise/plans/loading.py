@@ -17,7 +17,7 @@ from shelfwise.config import AS_OF, DEFAULT_POLICY, ORIGIN, Policy
 from shelfwise.operators import catalog, history, quality
 from shelfwise.schema import LIBRARY_TABLES, SCHEMAS
 from shelfwise.session import run_folder
-from shelfwise.sources.sinks import append_tables, create_empty_tables, write_table
+from shelfwise.sources.sinks import store_load, write_table
 from shelfwise.sources.tables import load_table, load_tables
 
 _LOAD_RESULT = StructType([
@@ -33,7 +33,7 @@ def _target(spark: SparkSession, out: str | None, job: str) -> str:
 
 
 def load_catalog(
-    spark: SparkSession, root: str, out: str | None = None, max_books: int | None = 300, seed: int = 15
+    spark: SparkSession, root: str, out: str | None = None, max_books: int | None = 300, seed: int = 7
 ) -> DataFrame:
     """Raw export to stored ``categories`` then ``books``; returns the books."""
     target = _target(spark, out, "load_catalog")
@@ -85,10 +85,10 @@ def build_library_database(spark: SparkSession, root: str, out: str | None = Non
     """Validate the six tables together and store them only when all pass.
 
     Validation runs first and only its counts reach the driver.  With no
-    violation the six tables are created empty in the target and appended
-    parents first; with any violation nothing is touched, so a rerun after a
-    failed load finds the same stored tables.  The target must not hold the
-    tables yet: stored data is never dropped.
+    violation the six tables are stored as a new load, which becomes the
+    current one when it is complete (``sources.sinks.current_load``).  With any
+    violation nothing is written.  So loads can be repeated, also after one
+    that failed.
     """
     target = _target(spark, out, "build_library_database")
     t = load_tables(spark, root, LIBRARY_TABLES)
@@ -105,7 +105,6 @@ def build_library_database(spark: SparkSession, root: str, out: str | None = Non
     violations = {name: int(totals[name]["violations"]) if name in totals else 0 for name in LIBRARY_TABLES}
     ok = sum(violations.values()) == 0
     if ok:
-        create_empty_tables(spark, target)
-        append_tables(t, target)
+        store_load(t, target)
     rows = [Row(name, counts[name], violations[name], ok) for name in LIBRARY_TABLES]
     return spark.createDataFrame(rows, _LOAD_RESULT)

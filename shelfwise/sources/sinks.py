@@ -1,18 +1,20 @@
 """Writing the library tables.
 
-Parquet has no multi-table transaction, so a load validates everything
-first (see ``plans.loading.build_library_database``) and only then writes,
-parents before children.  New tables are written with ``errorifexists``:
-nothing here deletes or replaces data that is already stored.  Fact tables are partitioned by start month so that
-time-bounded reports prune files.
+Parquet has no multi-table transaction, so a load validates everything first
+(see ``plans.loading.build_library_database``), writes all tables to a folder
+of their own, parents before children, and is listed last.  Readers take the
+latest listed load, so a load that stops halfway is never seen, can be run
+again, and nothing stored is ever deleted or replaced.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from shelfwise.functions.time import month_label
 from shelfwise.schema import LIBRARY_TABLES, SCHEMAS
@@ -20,6 +22,8 @@ from shelfwise.sources.tables import table_path
 
 # Start column used to partition each fact table by month.
 _FACT_MONTH = {"loans": "loan_start", "queues": "queue_start"}
+# Complete loads in the order they were made.
+_LOADS = "number long, folder string"
 
 
 def _partitioned(name: str, df: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -60,6 +64,32 @@ def append_tables(tables: Mapping[str, DataFrame], root: str) -> None:
         write_table(df, root, name, mode="append")
 
 
+def store_load(tables: Mapping[str, DataFrame], root: str) -> str:
+    """Write the six tables as a new load under ``root`` and make it the current one; returns its folder."""
+    spark = next(iter(tables.values())).sparkSession
+    folder = f"loads/{uuid.uuid4().hex}"
+    create_empty_tables(spark, f"{root}/{folder}")
+    append_tables(tables, f"{root}/{folder}")
+    number = (_loads(spark, root).agg(F.max("number")).first()[0] or 0) + 1
+    spark.createDataFrame([(number, folder)], _LOADS).coalesce(1).write.mode("append").parquet(table_path(root, "load_list"))
+    return f"{root}/{folder}"
+
+
+def current_load(spark: SparkSession, root: str) -> str | None:
+    """Folder of the latest complete load under ``root``; None if there is none."""
+    last = _loads(spark, root).orderBy(F.desc("number"), "folder").first()
+    return f"{root}/{last['folder']}" if last else None
+
+
+def _loads(spark: SparkSession, root: str) -> DataFrame:
+    try:
+        return spark.read.schema(_LOADS).parquet(table_path(root, "load_list"))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _LOADS)
+
+
 def export_jdbc(
     tables: Mapping[str, DataFrame],
     url: str,

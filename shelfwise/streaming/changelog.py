@@ -29,14 +29,24 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
-    """Current rows of a changelog table: per key, the latest batch's row."""
+def read_latest(
+    spark: SparkSession, path: str, keys: Sequence[str], schema: StructType, before_batch: int | None = None
+) -> DataFrame:
+    """Current rows of a changelog table: per key, the latest batch's row.
+
+    With ``before_batch``, the rows as they were before that batch.  A table
+    that no batch has written yet is empty.
+    """
     cols = [f.name for f in schema.fields]
     try:
         stored = StructType([*schema.fields, StructField("batch_id", LongType(), True)])
         raw = spark.read.schema(stored).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
+    if before_batch is not None:
+        raw = raw.where(F.col("batch_id") < before_batch)
     values = [c for c in cols if c not in keys]
     latest = raw.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*[F.col(k) for k in keys], *[F.col(f"_v.{c}").alias(c) for c in values]).select(*cols)

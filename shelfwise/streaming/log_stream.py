@@ -23,7 +23,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from shelfwise.config import (
     DEFAULT_POLICY,
@@ -274,59 +273,46 @@ OVERDUE_ALERTS = (
 )
 
 
+_WATCHED_LOANS = StructType([*OVERDUE_ALERTS.fields]).add("loan_end", "timestamp_ntz").add("last_event", "timestamp_ntz")
+
+
+def _alert(df: DataFrame, batch_id: int, paths: StreamPaths, policy: Policy, lateness: str) -> None:
+    spark = df.sparkSession
+    watched = df.select(
+        F.col("entity_id").alias("loan_id"), "s.user_id", "s.book_id", F.col("s.ts").alias("loan_start"),
+        loan_due(F.col("s.ts"), policy).alias("loan_due"), F.col("e.ts").alias("loan_end"), "last_event",
+    )
+    write_batch(watched, batch_id, paths.table("watched_loans"))
+    loans = read_latest(spark, paths.table("watched_loans"), ["loan_id"], _WATCHED_LOANS)
+    clock = loans.agg((F.max("last_event") - F.expr(f"INTERVAL {lateness}")).alias("clock"))
+    columns = [f.name for f in OVERDUE_ALERTS.fields]
+    overdue = loans.where("loan_end is null").join(F.broadcast(clock), F.col("loan_due") < F.col("clock")).select(columns)
+    alerted = read_latest(spark, paths.table("overdue_alerts"), ["loan_id"], OVERDUE_ALERTS, before_batch=batch_id)
+    write_batch(overdue.join(alerted, "loan_id", "left_anti").select(columns), batch_id, paths.table("overdue_alerts"))
+
+
 def run_overdue_alerts(
     spark: SparkSession, source: str, paths: StreamPaths, lateness: str = "1 day", policy: Policy = DEFAULT_POLICY
 ) -> None:
-    """Emit each loan once when event time passes its due instant with no return.
-
-    Loan starts are joined to loan ends of the same loan that fall within
-    the loan period (a stream-stream left outer join with an event-time
-    range).  Once the watermark, the latest event time seen minus
-    ``lateness``, passes a start's due instant, Spark emits the starts left
-    without a matching end: those are the alerts.  Repeated deliveries of a
-    start are dropped within the watermark first.  Events older than the
-    watermark are ignored by this job (a timer needs a clock), so
-    ``lateness`` should cover the delivery delays of the log.  Alerts go to
-    an append-only table through the exactly-once file sink.
+    """Emit each loan once when event time passes its due instant with no return seen.
+
+    State per loan keeps its start and its end, however late either arrives.
+    The clock is the latest event time of any loan less ``lateness``, which
+    leaves returns some time to arrive.  After each batch the open loans that
+    the clock has passed are alerted, unless an earlier batch did so.
     """
-    from shelfwise.functions.time import ts_literal
-
-    # Zone-less event time as an absolute instant, so the watermark does not
-    # depend on the session time zone.  One watermark on the whole log gives
-    # both sides of the join the same clock, so quiet stretches without
-    # returns do not hold alerts back.
-    instant = F.timestamp_micros(F.timestamp_diff("MICROSECOND", ts_literal("1970-01-01 00:00:00"), F.col("ts")))
-    ev = (
-        read_log_stream(spark, source)
-        .where(is_well_formed(F.col("ts"), F.col("kind")) & F.col("kind").isin(LOAN_STARTED, LOAN_ENDED))
-        .withColumn("event_time", instant)
-        .withWatermark("event_time", lateness)
-    )
-    starts = (
-        ev.where(F.col("kind") == LOAN_STARTED)
-        .select(F.col("entity_id").alias("loan_id"), "user_id", "book_id", F.col("ts").alias("loan_start"),
-                F.col("event_time").alias("start_time"))
-        .dropDuplicatesWithinWatermark(["loan_id"])
-    )
-    ends = ev.where(F.col("kind") == LOAN_ENDED).select(
-        F.col("entity_id").alias("end_id"), F.col("event_time").alias("end_time")
+    ev = read_log_stream(spark, source).where(
+        is_well_formed(F.col("ts"), F.col("kind")) & F.col("kind").isin(LOAN_STARTED, LOAN_ENDED)
     )
-    period = F.expr(f"INTERVAL {policy.loan_days} DAYS")
-    joined = starts.join(
-        ends,
-        (F.col("end_id") == F.col("loan_id"))
-        & (F.col("end_time") >= F.col("start_time"))
-        & (F.col("end_time") <= F.col("start_time") + period),
-        "leftOuter",
-    )
-    alerts = joined.where(F.col("end_id").isNull()).select(
-        "loan_id", "user_id", "book_id", "loan_start", loan_due(F.col("loan_start"), policy).alias("loan_due")
+    is_start = F.col("kind") == LOAN_STARTED
+    agg = ev.groupBy("entity_id").agg(
+        F.min(F.when(is_start, F.struct("ingest_ts", "ts", "book_id", "user_id"))).alias("s"),
+        F.min(F.when(~is_start, F.struct("ingest_ts", "ts"))).alias("e"),
+        F.max("ts").alias("last_event"),
     )
-    _run(alerts.writeStream.format("parquet").option("path", paths.table("overdue_alerts")), "overdue_alerts", paths)
+    writer = agg.writeStream.outputMode("update")
+    _run(writer.foreachBatch(lambda df, i: _alert(df, i, paths, policy, lateness)), "overdue_alerts", paths)
 
 
 def read_overdue_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    try:
-        return spark.read.schema(OVERDUE_ALERTS).parquet(paths.table("overdue_alerts"))
-    except AnalysisException:
-        return spark.createDataFrame([], OVERDUE_ALERTS)
+    return read_latest(spark, paths.table("overdue_alerts"), ["loan_id"], OVERDUE_ALERTS)

@@ -56,8 +56,8 @@ def test_load_history(spark, root, duck, tmp_path):
 
 def test_ids_do_not_depend_on_partitioning(spark, root):
     feed = load_table(spark, root, "catalog_feed").select("src_ord")
-    a = rows_of(catalog.assign_ids(feed, "book_id", "src_ord", n_buckets=1))
-    b = rows_of(catalog.assign_ids(feed.repartition(13), "book_id", "src_ord", n_buckets=7))
+    a = rows_of(catalog.assign_ids(feed, "book_id", "src_ord", n_partitions=1))
+    b = rows_of(catalog.assign_ids(feed.repartition(13), "book_id", "src_ord", n_partitions=2000))
     assert a == b
     ids = sorted(r[1] for r in a.elements())
     assert ids == list(range(1, len(ids) + 1))

@@ -168,6 +168,26 @@ def test_overdue_alerts_fire_once_for_unreturned_loans(spark, tmp_path):
     assert got == [(1, 7, t0 + 14 * day)]
 
 
+def test_return_reported_late_prevents_the_alert(spark, tmp_path):
+    # Made-up events for the test: returned on day 3, reported on day 8, due on day 14.
+    import datetime as dt
+
+    from shelfwise.schema import LENDING_LOG
+
+    t0, day = dt.datetime(2015, 3, 1), dt.timedelta(days=1)
+    batches = [
+        [(t0, "loan_started", 1, 7, 9, None, t0), (t0 + 7 * day, "loan_started", 2, 8, 9, None, t0 + 7 * day)],
+        [(t0 + 3 * day, "loan_ended", 1, 7, 9, None, t0 + 8 * day)],
+        [(t0 + 16 * day, "loan_started", 3, 6, 5, None, t0 + 16 * day)],
+    ]
+    src = tmp_path / "src"
+    paths = ls.StreamPaths(out=str(tmp_path / "t"), checkpoints=str(tmp_path / "c"))
+    for batch in batches:
+        spark.createDataFrame(batch, LENDING_LOG).coalesce(1).write.mode("append").parquet(str(src))
+        ls.run_overdue_alerts(spark, str(src), paths)
+    assert ls.read_overdue_alerts(spark, paths).count() == 0
+
+
 def test_overdue_alerts_on_the_log(spark, root, duck, tmp_path):
     alerts = P.stream_overdue_alerts(spark, root, out=str(tmp_path))
     assert_columns(alerts, "loan_id bigint, user_id bigint, book_id bigint, loan_start timestamp_ntz, "

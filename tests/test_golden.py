@@ -92,9 +92,9 @@ def test_valid_history_passes_audits(t):
     assert closeout == [("book_short", 3), ("open_hold", 3), ("open_hold", 4), ("open_loan", 5)]
 
 
-def test_build_library_database_writes_valid_tables_once(spark, t, tmp_path):
+def test_build_library_database_can_be_repeated(spark, t, tmp_path):
     from shelfwise.plans import loading
-    from shelfwise.sources.sinks import write_table
+    from shelfwise.sources.sinks import current_load, write_table
     from shelfwise.sources.tables import load_table
     from tests.compare import rows_of
 
@@ -106,7 +106,13 @@ def test_build_library_database_writes_valid_tables_once(spark, t, tmp_path):
     assert all(r.written and r.violation_count == 0 for r in result.values())
     assert result["loans"].row_count == 6 and result["queues"].row_count == 4
     for name in ("libraries", "categories", "books", "users", "queues", "loans"):
-        assert rows_of(load_table(spark, target, name)) == rows_of(t[name])
+        assert rows_of(load_table(spark, current_load(spark, target), name)) == rows_of(t[name])
+
+    # The same load again stores the same tables once more.
+    first = current_load(spark, target)
+    assert all(r.written for r in loading.build_library_database(spark, src, out=target).collect())
+    assert current_load(spark, target) != first
+    assert rows_of(load_table(spark, current_load(spark, target), "loans")) == rows_of(t["loans"])
 
     # A second source with a loan pointing at a missing book must not touch the stored tables.
     bad = str(tmp_path / "bad")
@@ -118,4 +124,27 @@ def test_build_library_database_writes_valid_tables_once(spark, t, tmp_path):
     refused = {r.table_name: r for r in loading.build_library_database(spark, bad, out=target).collect()}
     assert not any(r.written for r in refused.values())
     assert refused["loans"].violation_count == 1
-    assert rows_of(load_table(spark, target, "loans")) == rows_of(t["loans"])
+    assert rows_of(load_table(spark, current_load(spark, target), "loans")) == rows_of(t["loans"])
+
+
+def test_component_ids_beyond_double_precision(spark):
+    from shelfwise.operators.graph import co_borrow_components
+
+    big, last = 2**53 + 1, 2**63 - 1
+    loans = spark.createDataFrame([(big, 1), (last, 1), (5, last)], "book_id long, user_id long")
+    found = {tuple(r) for r in co_borrow_components(loans).collect()}
+    assert found == {(big, big, 2), (last, big, 2), (5, 5, 1)}
+
+
+def test_rebalancing_needs_another_branch(spark):
+    from shelfwise.operators.state import branch_rebalance_candidates
+
+    books = spark.createDataFrame(
+        [(1, "Here", None, 1, 1, 2), (2, "Both", None, 1, 1, 2), (3, "Both", None, 1, 2, 1)],
+        "book_id long, title string, author string, category_id long, library_id long, total_quantity int")
+    loans = spark.createDataFrame([], "loan_id long, book_id long, user_id long, queue_id long, "
+                                      "loan_start timestamp_ntz, loan_due timestamp_ntz, loan_end timestamp_ntz")
+    queues = spark.createDataFrame([(1, 7, 1), (2, 7, 3)], "queue_id long, user_id long, book_id long").selectExpr(
+        "queue_id", "timestamp_ntz '2015-02-01 00:00:00' as queue_start", "cast(null as timestamp_ntz) as queue_end",
+        "user_id", "book_id")
+    assert [r.title for r in branch_rebalance_candidates(books, loans, queues).collect()] == ["Both"]
