@@ -27,7 +27,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.words import WordTable, split_blanks
+from shelfwise.llm.words import MAX_WORDS, WordTable, split_blanks
 
 # White space as the vocabulary's own patterns see it (Python also counts U+001C to U+001F).
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -161,6 +161,8 @@ class BytePairTokenizer:
             self._words, self._pieces = WordTable(self._encode_word), WordTable(self._encode_piece)
         self._words.trim()
         self._pieces.trim()
+        if len(self.compatible_pairs) > MAX_WORDS:
+            self.compatible_pairs.clear()
         return b"".join(map(self._pieces.__getitem__, split_blanks(text or "")))
 
     def _prepare_decoder(self) -> None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-MAX_WORDS = 500_000
+MAX_WORDS = 200_000
 
 
 class WordTable(dict):
