@@ -9,6 +9,7 @@ blocks.  The code's lengths are stored next to the blocks.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ from shelfwise.llm.words import WordTable, split_blanks
 
 # A block is closed when it has this many ids; a longer document is a block of its own.
 BLOCK_IDS = 1 << 18
+# Texts whose new words are encoded together.
+TEXTS_AT_ONCE = 1_000
 # Signs that follow a word.
 _CLOSING = ".,;:!?"
 _BLOCKS = "part int, position long, n_ids long, doc_ids array<long>, doc_lengths array<long>, offsets array<long>, payload binary"
@@ -47,15 +50,36 @@ class LibraryTokenizer:
             return self._words[word.lower()]
         return np.array(self._library.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers."""
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode the new words among ``pieces`` many at a time; every word ends with a token that ends a word."""
+        new = {w.lower() if w.isascii() else w for w in (p.rstrip(_CLOSING) for p in pieces if p not in self._words) if w.lower().isalpha()}
+        new = [w for w in new if w not in self._words]
+        groups = [new[i : i + 256] for i in range(0, len(new), 256)]
+        for group, encoded in zip(groups, self._library.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(encoded.ids, dtype="<u4")
+            ends = (4 * (np.flatnonzero(self._ends_word[ids]) + 1)).tolist()
+            if len(ends) == len(group):  # else they are encoded one by one when they are needed
+                packed = ids.tobytes()
+                self._words.update(zip(group, (packed[a:b] for a, b in zip([0, *ends], ends))))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
         if self._words is None:
             self._library = Tokenizer.from_str(self.vocabulary_json)
             self._library.no_truncation()
             self._library.no_padding()
-            self._words = WordTable(self._encode_word)
-        self._words.trim()
-        return b"".join(map(self._words.__getitem__, split_blanks(text or "")))
+            suffix = json.loads(self.vocabulary_json)["model"]["end_of_word_suffix"]
+            vocabulary = self._library.get_vocab(with_added_tokens=True)
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+            self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+            self._words = WordTable(self._encode_word, max_words=500_000)
+        found = []
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            self._words.trim()
+            pieces = [split_blanks(text or "") for text in texts[start : start + TEXTS_AT_ONCE]]
+            self._learn(set().union(*pieces))
+            found += [b"".join(map(self._words.__getitem__, p)) for p in pieces]
+        return found
 
     def __getstate__(self) -> dict:
         return {"vocabulary_json": self.vocabulary_json, "_words": None}
@@ -73,7 +97,7 @@ def _encode(text: Column | str, tokenizer, end_id: int) -> Column:
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         t = tokenizer.value
-        return pa.array([t.encode(x.as_py()) + end for x in texts], pa.binary())
+        return pa.array([ids + end for ids in t.encode(texts.to_pylist())], pa.binary())
 
     return encode(text)
 
