@@ -263,10 +263,10 @@ t as (
     sum(case when available > 0 then available else 0 end) as idle_copies,
     count(distinct library_id) filter (where waiting > 0) as waiting_branches,
     sum(waiting) as waiting_holds,
-    list(distinct library_id) filter (where available > 0) as idle, list(distinct library_id) filter (where waiting > 0) as busy
+    count(distinct library_id) filter (where available > 0 or waiting > 0) as involved_branches
   from b group by title
 )
 select title, n_books::bigint as n_books, idle_branches::bigint as idle_branches, idle_copies::bigint as idle_copies,
   waiting_branches::bigint as waiting_branches, waiting_holds::bigint as waiting_holds
-from t where len(list_filter(idle, i -> len(list_filter(busy, w -> w <> i)) > 0)) > 0
+from t where idle_branches > 0 and waiting_branches > 0 and involved_branches > 1
 """
