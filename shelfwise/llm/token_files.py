@@ -11,23 +11,23 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 from tokenizers import Tokenizer
 
 from shelfwise.llm.huffman import HuffmanCode, code_lengths
-from shelfwise.llm.words import WordTable, split_blanks
+from shelfwise.llm.words import WordTable
 
 # A block is closed when it has this many ids; a longer document is a block of its own.
 BLOCK_IDS = 1 << 18
-# Texts whose new words are encoded together.
-TEXTS_AT_ONCE = 1_000
-# Signs that follow a word.
-_CLOSING = ".,;:!?"
+# Texts of about this size are encoded together; a longer text is encoded on its own.
+BYTES_AT_ONCE = 8 << 20
 _BLOCKS = "part int, position long, n_ids long, doc_ids array<long>, doc_lengths array<long>, offsets array<long>, payload binary"
 
 
@@ -43,17 +43,11 @@ class LibraryTokenizer:
         self._words: WordTable | None = None
 
     def _encode_word(self, word: str) -> bytes:
-        letters = word.rstrip(_CLOSING)
-        if letters != word and letters.lower().isalpha():
-            return self._words[letters] + self._words[word[len(letters) :]]
-        if word.isascii() and word.isalpha() and not word.islower():
-            return self._words[word.lower()]
         return np.array(self._library.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode the new words among ``pieces`` many at a time; every word ends with a token that ends a word."""
-        new = {w.lower() if w.isascii() else w for w in (p.rstrip(_CLOSING) for p in pieces if p not in self._words) if w.lower().isalpha()}
-        new = [w for w in new if w not in self._words]
+    def _learn(self, words: set[str]) -> None:
+        """Encode words of letters many at a time; every word ends with a token that ends a word."""
+        new = list(words)
         groups = [new[i : i + 256] for i in range(0, len(new), 256)]
         for group, encoded in zip(groups, self._library.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
             ids = np.array(encoded.ids, dtype="<u4")
@@ -62,8 +56,38 @@ class LibraryTokenizer:
                 packed = ids.tobytes()
                 self._words.update(zip(group, (packed[a:b] for a, b in zip([0, *ends], ends))))
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece between blanks: those of its word, then those of the signs after it."""
+        self._words.trim()
+        parts, new = [], set()
+        for piece in pieces:
+            word = piece.rstrip(punctuation)
+            lower = word.lower()
+            if lower.isalpha():
+                if word.isascii():  # other letters are left to the library's own rules
+                    word = lower
+                new.add(word)
+                parts.append((word, piece[len(word) :]))
+            else:
+                parts.append((piece, ""))
+        self._learn(new.difference(self._words))
+        return [self._words[word] + self._words[signs] if signs else self._words[word] for word, signs in parts]
+
+    def _encode_texts(self, texts: pa.Array) -> pa.Array:
+        pieces = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        found = pieces.flatten().dictionary_encode()
+        encoded = self._encode_pieces(found.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)) // 4
+        starts = np.cumsum(sizes) - sizes
+        piece = found.indices.to_numpy()
+        ends = np.cumsum(sizes[piece])
+        places = np.repeat(starts[piece] - ends + sizes[piece], sizes[piece]) + np.arange(ends[-1] if len(ends) else 0)
+        ids = np.frombuffer(b"".join(encoded), dtype="<u4")[places]
+        bounds = 4 * np.concatenate([[0], ends])[pieces.offsets.to_numpy() - pieces.offsets[0].as_py()]
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(ids)])
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids of each text as little-endian unsigned 32-bit integers; none for a missing text."""
         if self._words is None:
             self._library = Tokenizer.from_str(self.vocabulary_json)
             self._library.no_truncation()
@@ -73,13 +97,10 @@ class LibraryTokenizer:
             self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
             self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
             self._words = WordTable(self._encode_word, max_words=500_000)
-        found = []
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            self._words.trim()
-            pieces = [split_blanks(text or "") for text in texts[start : start + TEXTS_AT_ONCE]]
-            self._learn(set().union(*pieces))
-            found += [b"".join(map(self._words.__getitem__, p)) for p in pieces]
-        return found
+        texts = texts.fill_null("")
+        step = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // BYTES_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(texts)]
+        return pa.concat_arrays([self._encode_texts(texts[a:b]) for a, b in zip(cuts, cuts[1:])])
 
     def __getstate__(self) -> dict:
         return {"vocabulary_json": self.vocabulary_json, "_words": None}
@@ -96,8 +117,7 @@ def _encode(text: Column | str, tokenizer, end_id: int) -> Column:
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        t = tokenizer.value
-        return pa.array([ids + end for ids in t.encode(texts.to_pylist())], pa.binary())
+        return pc.binary_join_element_wise(tokenizer.value.encode(texts), end, b"")
 
     return encode(text)
 

@@ -7,6 +7,7 @@ import random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -79,6 +80,16 @@ def test_token_files_hold_all_ids_in_order(spark, library, tmp_path):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_library_tokenizer_encodes_texts_together(library, monkeypatch):
+    with open(WORD_BPE, encoding="utf-8") as f:
+        own = token_files.LibraryTokenizer(f.read())
+    texts = [*made_up_texts(3000), "İ", "İ,", "don't.***", "Word###", "word", None]
+    expected = [np.array(library.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert own.encode(pa.array(texts)).to_pylist() == expected
+    monkeypatch.setattr(token_files, "BYTES_AT_ONCE", 500)
+    assert own.encode(pa.array(["cut off", *texts])[1:]).to_pylist() == expected
+
+
 def test_token_files_of_an_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     path = str(tmp_path / "tokens")
