@@ -86,37 +86,29 @@ def handoff_chains(loans: DataFrame) -> DataFrame:
     """Each loan's chain root and depth along copy handoffs.
 
     A loan from a hold follows the lowest-id loan of the same book that
-    ended exactly when it started (and started earlier).  Roots are found
-    by pointer doubling: every round each loan jumps to its ancestor's
-    ancestor, so a chain of length n needs about log2(n) rounds.
+    ended exactly when it started (and started earlier).  Returns are reduced
+    to that one loan for each book and instant.  Roots are found by pointer
+    doubling among the loans that follow another: every round each of them
+    jumps to its ancestor's ancestor, so a chain of length n needs about
+    log2(n) rounds, and loans without a predecessor take no part.
     """
     d = distinct_loans(loans).select("loan_id", "book_id", "queue_id", "loan_start", "loan_end")
-    followers = d.where(F.col("queue_id").isNotNull()).select("loan_id", "book_id", "loan_start")
-    ends = d.where(F.col("loan_end").isNotNull()).select(
-        "book_id", F.col("loan_end").alias("loan_start"), F.col("loan_id").alias("p_id"), F.col("loan_start").alias("p_start")
-    )
-    parents = (
-        followers.join(ends, ["book_id", "loan_start"])
-        .where(F.col("p_start") < F.col("loan_start"))
-        .groupBy("loan_id")
-        .agg(F.min("p_id").alias("parent"))
+    returns = d.where(F.col("loan_start") < F.col("loan_end")).groupBy("book_id", F.col("loan_end").alias("loan_start")).agg(
+        F.min("loan_id").alias("anc")
     )
-    state = d.select("loan_id").join(parents, "loan_id", "left").select(
-        "loan_id",
-        F.coalesce("parent", "loan_id").alias("anc"),
-        F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("depth"),
+    followers = d.where(F.col("queue_id").isNotNull()).select("loan_id", "book_id", "loan_start")
+    chained = cut_lineage(
+        followers.join(returns, ["book_id", "loan_start"]).select("loan_id", "anc", F.lit(1).cast("long").alias("depth"))
     )
-    state = cut_lineage(state)
     for _ in range(MAX_ROUNDS):
-        up = state.select(F.col("loan_id").alias("anc"), F.col("anc").alias("anc2"), F.col("depth").alias("d2"))
-        nxt = cut_lineage(
-            state.join(up, "anc").select(
-                "loan_id", F.col("anc2").alias("anc"), (F.col("depth") + F.col("d2")).alias("depth"), "d2"
-            )
-        )
-        state = nxt.drop("d2")
-        if nxt.where(F.col("d2") > 0).limit(1).count() == 0:
+        up = chained.select(F.col("loan_id").alias("anc"), F.col("anc").alias("next"), F.col("depth").alias("more"))
+        if chained.join(up, "anc", "left_semi").limit(1).count() == 0:
             break
+        chained = cut_lineage(chained.join(up, "anc", "left").select(
+            "loan_id", F.coalesce("next", "anc").alias("anc"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
+        ))
     else:
         raise RuntimeError("handoff chains did not converge")
-    return state.select("loan_id", F.col("anc").alias("root_loan_id"), "depth")
+    return d.select("loan_id").join(chained, "loan_id", "left").select(
+        "loan_id", F.coalesce("anc", "loan_id").alias("root_loan_id"), F.coalesce("depth", F.lit(0)).cast("long").alias("depth")
+    )

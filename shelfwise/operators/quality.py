@@ -56,16 +56,11 @@ def check_primary_keys(t: Tables) -> DataFrame:
     """Rows whose key is NULL or repeated: ``(table_name, row_key)``, one per row."""
     frames = []
     for name in STORED:
-        pk = PRIMARY_KEYS[name]
-        counts = t[name].groupBy(pk).agg(F.count(F.lit(1)).alias("n"))
-        bad = counts.where(F.col(pk).isNull() | (F.col("n") > 1))
-        frames.append(
-            bad.select(
-                F.lit(name).alias("table_name"),
-                F.col(pk).cast("long").alias("row_key"),
-                F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("_copy"),
-            ).drop("_copy")
-        )
+        key = F.col(PRIMARY_KEYS[name]).cast("long").alias("row_key")
+        keys = t[name].select(key)
+        repeated = keys.groupBy("row_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("row_key")
+        bad = keys.join(repeated, "row_key", "left_semi").unionByName(keys.where(F.col("row_key").isNull()))
+        frames.append(bad.select(F.lit(name).alias("table_name"), "row_key"))
     return _union(frames)
 
 
@@ -124,6 +119,11 @@ def loan_row_rules() -> list[tuple[str, F.Column]]:
     ]
 
 
+def row_rules(name: str) -> list[tuple[str, F.Column]]:
+    """The row checks of a stored table as ``(rule, predicate)``; a NULL predicate passes."""
+    return {"books": [("total_quantity_nonnegative", F.col("total_quantity") >= 0)], "loans": loan_row_rules()}.get(name, [])
+
+
 def check_row_rules(t: Tables) -> DataFrame:
     """Rows whose row check is false (unknown passes, as in SQL CHECK)."""
     books = t["books"].where(~(F.col("total_quantity") >= 0)).select(
@@ -164,25 +164,55 @@ def check_lengths(t: Tables, limit: int = MAX_TEXT_LENGTH) -> DataFrame:
     return _union(frames)
 
 
+def _row_violations(name: str, df: DataFrame) -> DataFrame:
+    """Counts of the rules that each row decides on its own, from one scan."""
+    required = [F.col(f.name).isNull() for f in SCHEMAS[name] if (name, f.name) not in NULLABLE]
+    long_text = [text_length(col) > MAX_TEXT_LENGTH for table, col in LIMITED_TEXT if table == name]
+    broken = [~rule for _, rule in row_rules(name)]
+    rules = {"not_null": required, "length": long_text, "row_rule": broken}
+    counts = [F.struct(F.lit(rule).alias("rule"), F.sum(sum((c.cast("int") for c in map(_is_true, found)), F.lit(0))).alias("n"))
+              for rule, found in rules.items() if found]
+    return df.agg(F.array(*counts).alias("counts")).select(F.explode("counts").alias("c")).select("c.rule", "c.n")
+
+
+def _is_true(condition: F.Column) -> F.Column:
+    return F.coalesce(condition, F.lit(False))
+
+
 def validate_library(t: Tables) -> DataFrame:
     """Violation counts per table and rule across all checks.
 
-    Only counts leave the executors; tables and rules without a violation
-    give no row.
+    The counts equal the rows of the single checks.  Each table is scanned
+    once for all rules on rows; keys, unique values and references are counted
+    per value first, so a value in a third of all rows is one row in a join.
+    Tables and rules without a violation give no row.
     """
-    parts = [
-        check_not_null(t).select("table_name", F.lit("not_null").alias("rule")),
-        check_primary_keys(t).select("table_name", F.lit("primary_key").alias("rule")),
-        check_unique(t).select("table_name", F.lit("unique").alias("rule")),
-        check_foreign_keys(t).select("table_name", F.lit("foreign_key").alias("rule")),
-        check_row_rules(t).select("table_name", F.lit("row_rule").alias("rule")),
-        check_lengths(t).select("table_name", F.lit("length").alias("rule")),
-    ]
-    return _union(parts).groupBy("table_name", "rule").agg(F.count(F.lit(1)).cast("long").alias("violation_count"))
+    n = F.count(F.lit(1)).alias("n")
+    parts = []
+
+    def add(name: str, rule: str, counts: DataFrame) -> None:
+        parts.append(counts.select(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"), "n"))
+
+    for name in STORED:
+        parts.append(_row_violations(name, t[name]).select(F.lit(name).alias("table_name"), "rule", "n"))
+        key = F.col(PRIMARY_KEYS[name])
+        add(name, "primary_key", t[name].groupBy(key.alias("key")).agg(n).where(F.col("key").isNull() | (F.col("n") > 1)))
+    for name, col in UNIQUE_COLUMNS:
+        add(name, "unique", t[name].where(F.col(col).isNotNull()).groupBy(col).agg(n).where(F.col("n") > 1))
+    for child, col, parent, key in FOREIGN_KEYS:
+        used = t[child].where(F.col(col).isNotNull()).groupBy(col).agg(n)
+        add(child, "foreign_key", used.join(t[parent].select(F.col(key).alias(col)), col, "left_anti"))
+    totals = _union(parts).groupBy("table_name", "rule").agg(F.sum("n").cast("long").alias("violation_count"))
+    return totals.where(F.col("violation_count") > 0)
 
 
-def _key_flag(df: DataFrame, col: str, flag: str) -> DataFrame:
-    return df.select(F.col(col)).where(F.col(col).isNotNull()).distinct().withColumn(flag, F.lit(True))
+def unknown_references(df: DataFrame, col: str, parent: DataFrame, key: str, flag: str) -> DataFrame:
+    """Distinct values of ``col`` that no parent row has, each with ``flag`` set.
+
+    Usually few or none, whatever share of the rows a popular parent has.
+    """
+    used = df.select(col).where(F.col(col).isNotNull()).distinct()
+    return used.join(parent.select(F.col(key).alias(col)), col, "left_anti").withColumn(flag, F.lit(True))
 
 
 def split_valid_loans(loans: DataFrame, books: DataFrame, users: DataFrame, queues: DataFrame) -> DataFrame:
@@ -196,21 +226,21 @@ def split_valid_loans(loans: DataFrame, books: DataFrame, users: DataFrame, queu
         loans.groupBy("loan_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
         .select("loan_id", F.lit(True).alias("_dup"))
     )
+    no_hold = unknown_references(loans, "queue_id", queues, "queue_id", "_no_hold").withColumnRenamed("queue_id", "_hold")
     flagged = (
         loans.join(shared, "loan_id", "left")
-        .join(_key_flag(books, "book_id", "_book"), "book_id", "left")
-        .join(_key_flag(users, "user_id", "_user"), "user_id", "left")
-        .join(_key_flag(queues, "queue_id", "_hold"), "queue_id", "left")
+        .join(unknown_references(loans, "book_id", books, "book_id", "_no_book"), "book_id", "left")
+        .join(unknown_references(loans, "user_id", users, "user_id", "_no_user"), "user_id", "left")
+        # Most loans come from no hold: their own id spreads them over the tasks of the join.
+        .withColumn("_hold", F.coalesce("queue_id", F.negative("loan_id")))
+        .join(no_hold, "_hold", "left")
     )
     pk_bad = F.col("loan_id").isNull() | F.col("_dup").isNotNull()
     null_bad = (
         F.col("book_id").isNull() | F.col("user_id").isNull() | F.col("loan_start").isNull() | F.col("loan_due").isNull()
     )
-    fk_bad = (
-        (F.col("book_id").isNotNull() & F.col("_book").isNull())
-        | (F.col("user_id").isNotNull() & F.col("_user").isNull())
-        | (F.col("queue_id").isNotNull() & F.col("_hold").isNull())
-    )
+    no_hold_found = F.col("queue_id").isNotNull() & F.col("_no_hold").isNotNull()
+    fk_bad = F.col("_no_book").isNotNull() | F.col("_no_user").isNotNull() | no_hold_found
     rule_bad = F.lit(False)
     for _, pred in loan_row_rules():
         rule_bad = rule_bad | F.coalesce(~pred, F.lit(False))

@@ -2,44 +2,19 @@
 
 A plain ``sum().over(Window.partitionBy(key).orderBy(ts))`` sends every row
 of a key to one task; a bestseller with a third of all loans would then be
-sorted and summed by a single core.  Keys are therefore split in two:
-
-* ordinary keys (at most ``hot_rows`` rows each) use the plain window, one
-  shuffle of their rows by key;
-* hot keys (more rows than that) have their timeline cut into time buckets.
-  Bucket totals (one row per key and bucket) give each bucket its starting
-  offset, and the window runs per (key, bucket), so a hot key is spread
-  over as many tasks as it has buckets.
-
-The hot keys are found with a partial aggregate; there can be at most
-``rows / hot_rows`` of them, which bounds the broadcast list that tags
-their rows.
+sorted and summed by a single core.  Here every key's timeline is cut into
+days.  The window runs per key and day, so a hot key spreads over as many
+tasks as it has days, and one total for each key and day carries the level
+from day to day.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET = "hour"
-HOT_ROWS = 1_000_000
-
-
-def _bucket(ts: str, unit: str) -> Column:
-    return F.date_trunc(unit, F.col(ts))
-
-
-def _split_hot(df: DataFrame, keys: list[str], hot_rows: int) -> tuple[DataFrame, DataFrame]:
-    """``(cold, hot)`` rows: hot keys have more than ``hot_rows`` rows."""
-    hot_keys = (
-        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows)
-        .select(*keys, F.lit(True).alias("_hot"))
-    )
-    tagged = df.join(F.broadcast(hot_keys), keys, "left")
-    return tagged.where(F.col("_hot").isNull()).drop("_hot"), tagged.where(F.col("_hot")).drop("_hot")
-
 
 def running_sum(
     df: DataFrame,
@@ -48,75 +23,38 @@ def running_sum(
     value: str | Sequence[str],
     out: str | Sequence[str],
     tie: Sequence[str] = (),
-    unit: str = DEFAULT_BUCKET,
-    hot_rows: int | None = None,
+    unit: str = "day",
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows of the same key up to this row.
 
     Rows are ordered by ``ts`` then ``tie``; the frame includes the current
     row.  ``value`` and ``out`` may be lists to compute several sums over the
-    same ordering at once.  Keys must be non-NULL.
+    same ordering at once.  Keys and ``ts`` must be non-NULL.
     """
-    keys = list(keys)
-    hot_rows = HOT_ROWS if hot_rows is None else hot_rows
     values = [value] if isinstance(value, str) else list(value)
     outs = [out] if isinstance(out, str) else list(out)
-    order = [F.col(ts), *[F.col(c) for c in tie]]
-    upto = (Window.unboundedPreceding, Window.currentRow)
-    cold, hot = _split_hot(df, keys, hot_rows)
-
-    plain = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*upto)
-    cold_out = cold.withColumns({o: F.sum(v).over(plain).cast("long") for v, o in zip(values, outs)})
-
-    b = hot.withColumn("_b", _bucket(ts, unit))
-    within = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(*upto)
-    partial = b.withColumns({f"_r{i}": F.sum(v).over(within) for i, v in enumerate(values)})
-    totals = b.groupBy(*keys, "_b").agg(*[F.sum(v).alias(f"_bt{i}") for i, v in enumerate(values)])
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, "_b", *[F.coalesce(F.sum(f"_bt{i}").over(before), F.lit(0)).alias(f"_off{i}") for i in range(len(values))]
-    )
-    hot_out = (
-        partial.join(offsets, [*keys, "_b"])
-        .withColumns({o: (F.col(f"_r{i}") + F.col(f"_off{i}")).cast("long") for i, o in enumerate(outs)})
-        .select(*cold_out.columns)
-    )
-    return cold_out.unionByName(hot_out)
+    cut = df.withColumn("_cut", F.date_trunc(unit, ts))
+    here = [*keys, "_cut"]
+    before = Window.partitionBy(*keys).orderBy("_cut").rowsBetween(Window.unboundedPreceding, -1)
+    totals = cut.groupBy(*here).agg(*[F.sum(v).alias(f"_total_{o}") for v, o in zip(values, outs)])
+    carried = totals.select(*here, *[F.coalesce(F.sum(f"_total_{o}").over(before), F.lit(0)).alias(f"_carried_{o}") for o in outs])
+    within = Window.partitionBy(*here).orderBy(ts, *tie).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    level = {o: (F.sum(v).over(within) + F.col(f"_carried_{o}")).cast("long") for v, o in zip(values, outs)}
+    return cut.join(carried, here).withColumns(level).select(*df.columns, *outs)
 
 
 def running_min_after(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    ts: str,
-    value: str,
-    out: str,
-    unit: str = DEFAULT_BUCKET,
-    hot_rows: int | None = None,
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: str, value: str, out: str, unit: str = "day"
 ) -> DataFrame:
     """Add ``out`` = minimum of ``value`` over strictly later rows of the key.
 
-    Rows are ordered by ``order``, whose first column is the timestamp
-    ``ts`` used for bucketing hot keys.  For a hot key, later buckets
-    contribute their bucket minimum and rows in the same bucket use a window
-    from the next row to the end of the bucket.  NULL values are ignored,
-    as ``min`` does.
+    Rows are ordered by ``order``, whose first column is the timestamp ``ts``.
+    NULL values are ignored, as ``min`` does.  Keys and ``ts`` must be non-NULL.
     """
-    keys = list(keys)
-    hot_rows = HOT_ROWS if hot_rows is None else hot_rows
     after = (1, Window.unboundedFollowing)
-    cold, hot = _split_hot(df, keys, hot_rows)
-    plain = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order]).rowsBetween(*after)
-    cold_out = cold.withColumn(out, F.min(value).over(plain))
-
-    b = hot.withColumn("_b", _bucket(ts, unit))
-    totals = b.groupBy(*keys, "_b").agg(F.min(value).alias("_bm"))
-    later_buckets = Window.partitionBy(*keys).orderBy("_b").rowsBetween(*after)
-    later = totals.select(*keys, "_b", F.min("_bm").over(later_buckets).alias("_later"))
-    within = Window.partitionBy(*keys, "_b").orderBy(*[F.col(c) for c in order]).rowsBetween(*after)
-    hot_out = (
-        b.join(later, [*keys, "_b"])
-        .withColumn(out, F.least(F.min(value).over(within), F.col("_later")))
-        .select(*cold_out.columns)
-    )
-    return cold_out.unionByName(hot_out)
+    cut = df.withColumn("_cut", F.date_trunc(unit, ts))
+    here = [*keys, "_cut"]
+    least = cut.groupBy(*here).agg(F.min(value).alias("_least"))
+    later = least.select(*here, F.min("_least").over(Window.partitionBy(*keys).orderBy("_cut").rowsBetween(*after)).alias("_later"))
+    within = Window.partitionBy(*here).orderBy(*order).rowsBetween(*after)
+    return cut.join(later, here).withColumn(out, F.least(F.min(value).over(within), "_later")).select(*df.columns, out)

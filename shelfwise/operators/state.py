@@ -299,9 +299,9 @@ def audit_handoffs(loans: DataFrame, queues: DataFrame) -> DataFrame:
 
     ``hold_mismatch``: the hold is missing, or its user, book or end differ
     from the loan's user, book and start.  ``no_return``: no other loan of
-    the book ended at the loan's start.  The return check is an equi-join on
-    (book, instant), so a popular book does not pair every loan with every
-    other.
+    the book ended at the loan's start.  Returns are first reduced to one row
+    for each book and instant, so that many returns at one instant do not
+    meet many handoffs.
     """
     d = distinct_loans(loans)
     from_hold = d.where(F.col("queue_id").isNotNull()).select("loan_id", "queue_id", "user_id", "book_id", "loan_start")
@@ -321,18 +321,15 @@ def audit_handoffs(loans: DataFrame, queues: DataFrame) -> DataFrame:
     )
     mismatch = matched.where(~ok).select("loan_id", F.lit("hold_mismatch").alias("rule"))
 
-    ends = d.where(F.col("loan_end").isNotNull()).select(
-        "book_id", F.col("loan_end").alias("loan_start"), F.col("loan_id").alias("other_id")
+    returns = d.where(F.col("loan_end").isNotNull()).groupBy("book_id", F.col("loan_end").alias("loan_start")).agg(
+        F.min("loan_id").alias("first_id"), F.max("loan_id").alias("last_id")
     )
-    returns = (
+    by_another = (F.col("first_id") != F.col("loan_id")) | (F.col("last_id") != F.col("loan_id"))
+    no_return = (
         from_hold.select("loan_id", "book_id", "loan_start")
-        .join(ends, ["book_id", "loan_start"])
-        .where(F.col("other_id") != F.col("loan_id"))
-        .select("loan_id")
-        .distinct()
-    )
-    no_return = from_hold.select("loan_id").join(returns, "loan_id", "left_anti").select(
-        "loan_id", F.lit("no_return").alias("rule")
+        .join(returns, ["book_id", "loan_start"], "left")
+        .where(~F.coalesce(by_another, F.lit(False)))
+        .select("loan_id", F.lit("no_return").alias("rule"))
     )
     return mismatch.unionByName(no_return)
 

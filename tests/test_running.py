@@ -31,8 +31,8 @@ def test_running_sum_matches_plain_window(spark):
     df = spark.createDataFrame(_rows(400), "k long, ts timestamp_ntz, i long, v long")
     w = Window.partitionBy("k").orderBy("ts", "i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = rows_of(df.withColumn("s", F.sum("v").over(w)))
-    for hot_rows in (10, 1_000_000):
-        got = running_sum(df, ["k"], "ts", "v", "s", tie=["i"], hot_rows=hot_rows)
+    for unit in ("hour", "day", "year"):
+        got = running_sum(df, ["k"], "ts", "v", "s", tie=["i"], unit=unit)
         assert rows_of(got.select("k", "ts", "i", "v", "s")) == want
 
 
@@ -41,22 +41,6 @@ def test_running_min_after_matches_plain_window(spark):
     df = spark.createDataFrame(rows, "k long, ts timestamp_ntz, i long, e timestamp_ntz")
     w = Window.partitionBy("k").orderBy("ts", "i").rowsBetween(1, Window.unboundedFollowing)
     want = rows_of(df.withColumn("m", F.min("e").over(w)))
-    for hot_rows in (10, 1_000_000):
-        got = running_min_after(df, ["k"], ["ts", "i"], "ts", "e", "m", hot_rows=hot_rows)
+    for unit in ("hour", "day", "year"):
+        got = running_min_after(df, ["k"], ["ts", "i"], "ts", "e", "m", unit=unit)
         assert rows_of(got.select("k", "ts", "i", "e", "m")) == want
-
-
-def test_jobs_match_sql_when_popular_keys_take_the_bucketed_path(spark, root, duck, monkeypatch):
-    """With a low threshold the bestseller and busy borrowers become hot keys."""
-    from shelfwise.operators import running, state_sql
-    from shelfwise.plans import state
-    from tests.compare import assert_same
-
-    monkeypatch.setattr(running, "HOT_ROWS", 200)
-    for job, sql in (
-        (state.classify_requests, state_sql.CLASSIFY_REQUESTS_SQL),
-        (state.audit_limits, state_sql.AUDIT_LIMITS_SQL),
-        (state.stock_ledger, state_sql.STOCK_LEDGER_SQL),
-        (state.audit_hold_order, state_sql.AUDIT_HOLD_ORDER_SQL),
-    ):
-        assert_same(job(spark, root), duck, sql)
