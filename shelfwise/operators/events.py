@@ -125,3 +125,33 @@ def fold_events(log: DataFrame, policy: Policy = DEFAULT_POLICY) -> tuple[DataFr
     """Rebuild ``(loans, queues)`` from a raw circulation log."""
     events = clean_events(log)
     return fold_loans(events, policy), fold_holds(events)
+
+
+def reconcile_loans(loans: DataFrame, log: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Differences between stored loans and those that the event log implies: ``(loan_id, difference)``.
+
+    A difference is ``only_stored``, ``only_in_log`` or the name of a column
+    whose values differ.  Of repeated deliveries, one with a value counts.
+    """
+    columns = ["book_id", "user_id", "queue_id", "loan_start", "loan_due", "loan_end"]
+    started = F.col("kind") == LOAN_STARTED
+    of_start = {"ts": "loan_start", "book_id": "book_id", "user_id": "user_id", "queue_id": "queue_id"}
+    implied = (
+        log.where(F.col("kind").isin(LOAN_STARTED, LOAN_ENDED))
+        .groupBy(F.col("entity_id").alias("loan_id"))
+        .agg(*[F.max(F.when(started, F.col(c))).alias(name) for c, name in of_start.items()],
+             F.max(F.when(~started, F.col("ts"))).alias("loan_end"))
+        .where(F.col("loan_start").isNotNull())
+        .withColumn("loan_due", loan_due("loan_start", policy))
+    )
+    side = lambda df, name: df.select("loan_id", F.struct(*columns).alias(name))
+    both = side(distinct_loans(loans), "stored").join(side(implied, "logged"), "loan_id", "full")
+    differing = F.filter(
+        F.array(*[F.when(~F.col(f"stored.{c}").eqNullSafe(F.col(f"logged.{c}")), c) for c in columns]), lambda c: c.isNotNull()
+    )
+    found = (
+        F.when(F.col("logged").isNull(), F.array(F.lit("only_stored")))
+        .when(F.col("stored").isNull(), F.array(F.lit("only_in_log")))
+        .otherwise(differing)
+    )
+    return both.select("loan_id", F.explode(found).alias("difference"))

@@ -71,3 +71,26 @@ from ({_CLEAN}) where kind = 'loan_started' group by 1, 2
 STREAM_DAILY_CIRCULATION_SQL = f"""
 select ts::date as day, kind, count(*)::bigint as n_events from ({_CLEAN}) group by 1, 2
 """
+
+RECONCILE_LOANS_WITH_LOG_SQL = """
+with s as (
+  select entity_id as loan_id, max(ts) as loan_start, max(book_id) as book_id, max(user_id) as user_id, max(queue_id) as queue_id
+  from lending_log where kind = 'loan_started' group by entity_id having max(ts) is not null
+),
+x as (select entity_id as loan_id, max(ts) as loan_end from lending_log where kind = 'loan_ended' group by entity_id),
+g as (select s.*, s.loan_start + interval 14 day as loan_due, x.loan_end, true as logged from s left join x using (loan_id)),
+d as (select distinct on (loan_id) *, true as stored from loans),
+b as (
+  select loan_id, d.stored, g.logged, unnest([
+    case when d.book_id is distinct from g.book_id then 'book_id' end,
+    case when d.user_id is distinct from g.user_id then 'user_id' end,
+    case when d.queue_id is distinct from g.queue_id then 'queue_id' end,
+    case when d.loan_start is distinct from g.loan_start then 'loan_start' end,
+    case when d.loan_due is distinct from g.loan_due then 'loan_due' end,
+    case when d.loan_end is distinct from g.loan_end then 'loan_end' end]) as difference
+  from d join g using (loan_id)
+)
+select loan_id, difference from b where difference is not null
+union all select loan_id, 'only_stored' from d where loan_id not in (select loan_id from g)
+union all select loan_id, 'only_in_log' from g where loan_id not in (select loan_id from d)
+"""

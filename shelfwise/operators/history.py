@@ -20,7 +20,7 @@ from shelfwise.functions.time import (
     micros_between,
     ts_literal,
 )
-from shelfwise.operators.catalog import rebase_ids
+from shelfwise.operators.catalog import next_ids, rebase_ids
 
 
 def distinct_loans(loans: DataFrame) -> DataFrame:
@@ -126,3 +126,20 @@ def load_history(
     loans = loans_as_of(raw_loans_to_table(loan_hours, origin, policy), at)
     queues = holds_as_of(raw_holds_to_table(hold_hours, origin), at)
     return loans, queues
+
+
+def number_batch(
+    loans: DataFrame, queues: DataFrame, stored_loans: DataFrame, stored_queues: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """``(loans, queues)`` of a batch, renumbered after the stored rows in the order of their ids.
+
+    A loan's ``queue_id`` follows its hold.  ``lost_hold`` marks loans whose
+    hold is not in the batch; their ``queue_id`` is NULL.
+    """
+    holds = next_ids(stored_queues, queues.withColumnRenamed("queue_id", "seq"), "queue_id", "seq")
+    old = loans.withColumnsRenamed({"loan_id": "seq", "queue_id": "hold_seq"})
+    # Most loans come from no hold: their own number spreads them over the tasks of the join.
+    taken = next_ids(stored_loans, old, "loan_id", "seq").withColumn("hold", F.coalesce("hold_seq", F.negative("seq")))
+    followed = taken.join(holds.select(F.col("seq").alias("hold"), "queue_id"), "hold", "left")
+    lost = F.col("hold_seq").isNotNull() & F.col("queue_id").isNull()
+    return followed.select(*loans.columns, lost.alias("lost_hold")), holds.select(*queues.columns)

@@ -252,3 +252,17 @@ def split_valid_loans(loans: DataFrame, books: DataFrame, users: DataFrame, queu
     )
     cols = [f.name for f in SCHEMAS["loans"]]
     return flagged.select(*cols, reason.alias("reason")).withColumn("valid", F.col("reason").isNull())
+
+
+def check_loan_batch(loans: DataFrame, books: DataFrame, users: DataFrame) -> DataFrame:
+    """Loans of a new batch (see ``history.number_batch``), each with the first ``reason`` against it or NULL."""
+    reason = (
+        F.when(F.col("book_id").isNull() | F.col("_no_book").isNotNull(), "missing_book")
+        .when(F.col("user_id").isNull() | F.col("_no_user").isNotNull(), "missing_user")
+        .when(F.col("lost_hold"), "missing_hold")
+    )
+    return (
+        loans.join(unknown_references(loans, "book_id", books, "book_id", "_no_book"), "book_id", "left")
+        .join(unknown_references(loans, "user_id", users, "user_id", "_no_user"), "user_id", "left")
+        .select(*SCHEMAS["loans"].fieldNames(), reason.alias("reason"))
+    )

@@ -5,6 +5,9 @@ The statements are assembled from the same rule lists as the Spark checks
 per (table, column) joined with UNION ALL.
 """
 
+from shelfwise.operators.catalog_sql import LOAD_HISTORY_SQL
+
+
 from shelfwise.schema import FOREIGN_KEYS, LIMITED_TEXT, NULLABLE, PRIMARY_KEYS, SCHEMAS, UNIQUE_COLUMNS
 
 _SIX = ("libraries", "categories", "books", "users", "queues", "loans")
@@ -99,3 +102,26 @@ select c.table_name, c.row_count::bigint as row_count, coalesce(per.n, 0)::bigin
   (select coalesce(sum(violation_count), 0) from v) = 0 as written
 from c left join per using (table_name)
 """
+
+# ``LOAD_HISTORY_SQL`` and the holds made the same way, numbered after the stored rows.
+APPEND_HISTORY_BATCH_SQL = f"""
+with l as ({LOAD_HISTORY_SQL}),
+h as (
+  select seq + 1 as seq, user_id + 1 as user_id, book_id + 1 as book_id,
+    (select coalesce(max(queue_id), 0) from queues) + row_number() over (order by seq) as queue_id
+  from hold_hours
+  where timestamp '2015-01-01' + to_microseconds(round_even(queue_start * 3600000000, 0)::bigint) <= timestamp '2015-11-25'
+),
+n as (
+  select (select coalesce(max(loan_id), 0) from loans) + row_number() over (order by l.loan_id) as loan_id,
+    l.book_id, l.user_id, h.queue_id, l.loan_start, l.loan_due, l.loan_end,
+    case when l.book_id not in (select book_id from books) then 'missing_book'
+         when l.user_id not in (select user_id from users) then 'missing_user'
+         when l.queue_id is not null and h.queue_id is null then 'missing_hold' end as reason
+  from l left join h on h.seq = l.queue_id
+)
+select *, (select count(reason) from n) = 0
+  and not exists (select 1 from h where book_id not in (select book_id from books) or user_id not in (select user_id from users))
+  as accepted
+from n
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.config import AS_OF, CANCELLED, DEFAULT_POLICY, LOANED, QUEUED, Policy
-from shelfwise.functions.time import ts_literal
+from shelfwise.functions.time import micros_between, month_label, ts_literal
 from shelfwise.operators.history import distinct_loans, open_at
 from shelfwise.operators.running import running_min_after, running_sum
 
@@ -418,3 +418,25 @@ def branch_rebalance_candidates(
         F.col("waiting_branches").cast("long"),
         F.col("waiting_holds").cast("long"),
     )
+
+
+def request_waits(requests: DataFrame, queues: DataFrame, loans: DataFrame) -> DataFrame:
+    """For each request that left a hold: the hold, its loan and the time until then.
+
+    The hold has the request's borrower and book and began within the minute
+    before it, as requests may be stamped late; the latest one counts.  Holds
+    meet only the requests of their own minute and the next.
+    """
+    minute = lambda ts: F.floor(_micros(F.col(ts)) / 60_000_000)
+    placed = queues.select("queue_id", "user_id", "book_id", "queue_start", minute("queue_start").alias("minute"))
+    asked = requests.withColumn("minute", F.explode(F.array(minute("request_ts"), minute("request_ts") - 1)))
+    fits = F.col("queue_start").between(F.col("request_ts") - F.expr("INTERVAL 1 MINUTE"), F.col("request_ts"))
+    latest = F.struct("queue_start", F.negative("queue_id").alias("lowest"), "queue_id", "user_id", "book_id", "request_ts")
+    held = asked.join(placed, ["user_id", "book_id", "minute"]).where(fits).groupBy("request_id").agg(F.max(latest).alias("h"))
+    served = loans.where(F.col("queue_id").isNotNull()).groupBy("queue_id", "user_id", "book_id").agg(
+        F.min(F.struct("loan_start", "loan_id")).alias("loan")
+    )
+    return held.select("request_id", "h.*").join(served, ["queue_id", "user_id", "book_id"], "left").select(
+        "request_id", month_label("request_ts").alias("month"), "queue_id", F.col("loan.loan_id").alias("loan_id"),
+        micros_between(F.col("request_ts"), F.col("loan.loan_start")).alias("wait_us"),
+    )

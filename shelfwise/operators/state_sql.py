@@ -270,3 +270,19 @@ select title, n_books::bigint as n_books, idle_branches::bigint as idle_branches
   waiting_branches::bigint as waiting_branches, waiting_holds::bigint as waiting_holds
 from t where idle_branches > 0 and waiting_branches > 0 and involved_branches > 1
 """
+
+REQUEST_WAIT_TO_LOAN_SQL = """
+with h as (
+  select distinct on (r.request_id) r.request_id, r.request_ts, q.queue_id, q.user_id, q.book_id
+  from requests r join queues q on q.user_id = r.user_id and q.book_id = r.book_id
+    and q.queue_start between r.request_ts - interval 1 minute and r.request_ts
+  order by r.request_id, q.queue_start desc, q.queue_id
+),
+l as (
+  select distinct on (queue_id, user_id, book_id) * from loans where queue_id is not null
+  order by queue_id, user_id, book_id, loan_start, loan_id
+)
+select h.request_id, strftime(h.request_ts, '%Y-%m') as month, h.queue_id, l.loan_id,
+  epoch_us(l.loan_start) - epoch_us(h.request_ts) as wait_us
+from h left join l on l.queue_id = h.queue_id and l.user_id = h.user_id and l.book_id = h.book_id
+"""

@@ -31,6 +31,10 @@ def fold_events(spark: SparkSession, root: str) -> DataFrame:
     return loans
 
 
+def reconcile_loans_with_log(spark: SparkSession, root: str) -> DataFrame:
+    return events.reconcile_loans(load_table(spark, root, "loans"), load_table(spark, root, "lending_log"))
+
+
 def fold_events_holds(spark: SparkSession, root: str) -> DataFrame:
     _loans, holds = events.fold_events(load_table(spark, root, "lending_log"))
     return holds

@@ -16,8 +16,9 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from shelfwise.config import AS_OF, DEFAULT_POLICY, ORIGIN, Policy
 from shelfwise.operators import catalog, history, quality
 from shelfwise.schema import LIBRARY_TABLES, SCHEMAS
-from shelfwise.session import run_folder
-from shelfwise.sources.sinks import store_load, write_table
+from shelfwise.session import cut_lineage, run_folder
+from shelfwise.sources.catalog_csv import read_catalog_csv
+from shelfwise.sources.sinks import adopt_load, current_load, extend_load, read_stored, store_load, write_table
 from shelfwise.sources.tables import load_table, load_tables
 
 _LOAD_RESULT = StructType([
@@ -108,3 +109,53 @@ def build_library_database(spark: SparkSession, root: str, out: str | None = Non
         store_load(t, target)
     rows = [Row(name, counts[name], violations[name], ok) for name in LIBRARY_TABLES]
     return spark.createDataFrame(rows, _LOAD_RESULT)
+
+
+def load_catalog_csv(
+    spark: SparkSession, path: str, n_libraries: int, out: str | None = None, max_books: int | None = None, seed: int = 7
+) -> DataFrame:
+    """A catalogue export in CSV to stored ``categories`` then ``books``; returns the books.
+
+    Texts may hold line breaks.  Records without a title are left out.
+    """
+    target = _target(spark, out, "load_catalog_csv")
+    raw = read_catalog_csv(spark, path, multi_line=True).where(F.col("title").isNotNull())
+    books, categories = catalog.prepare_catalog(raw, n_libraries, max_books=max_books, seed=seed)
+    write_table(categories, target, "categories", mode="errorifexists")
+    write_table(books, target, "books", mode="errorifexists")
+    return load_table(spark, target, "books")
+
+
+def append_history_batch(
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    at: str = AS_OF,
+    origin: str = ORIGIN,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Add the raw holds and loans under ``root`` to the library stored in ``out``, all or nothing.
+
+    A library that has no load yet starts from the tables under ``root``.  The
+    batch is numbered after the stored rows and checked against them before
+    anything is written.  Returns its loans, each with the first reason against
+    it, and whether the batch was accepted.  The rows of an accepted batch
+    appear together, so one that stopped halfway can simply be run again.
+    """
+    target = _target(spark, out, "append_history_batch")
+    if current_load(spark, target) is None:
+        adopt_load(spark, target, root)
+    books, users, stored_queues, stored_loans = (read_stored(spark, target, n) for n in ("books", "users", "queues", "loans"))
+    loans, queues = history.load_history(
+        load_table(spark, root, "loan_hours"), load_table(spark, root, "hold_hours"), at, origin, policy
+    )
+    loans, queues = history.number_batch(loans, queues, stored_loans, stored_queues)
+    checked = cut_lineage(quality.check_loan_batch(loans, books, users))
+    accepted = (
+        checked.where(F.col("reason").isNotNull()).isEmpty()
+        and quality.unknown_references(queues, "book_id", books, "book_id", "missing").isEmpty()
+        and quality.unknown_references(queues, "user_id", users, "user_id", "missing").isEmpty()
+    )
+    if accepted:
+        extend_load({"queues": queues, "loans": checked}, target)
+    return checked.withColumn("accepted", F.lit(accepted))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.config import AS_OF
 from shelfwise.operators import graph, history, reports, state
-from shelfwise.sources.tables import load_table
+from shelfwise.session import cut_lineage, run_folder
+from shelfwise.sources.tables import load_table, table_path
 
 
 def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -97,3 +99,13 @@ def co_borrow_components(spark: SparkSession, root: str) -> DataFrame:
 
 def branch_rebalance_candidates(spark: SparkSession, root: str, at: str = AS_OF) -> DataFrame:
     return state.branch_rebalance_candidates(*_t(spark, root, "books", "loans", "queues"), at=at)
+
+
+def request_wait_to_loan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Waits of queued requests; ``request_waits`` under ``out`` holds them per month of request."""
+    waits = cut_lineage(state.request_waits(*_t(spark, root, "requests", "queues", "loans")))
+    monthly = waits.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_queued"), F.count("loan_id").alias("n_served"), F.avg("wait_us").alias("mean_wait_us")
+    )
+    monthly.write.parquet(table_path(out or run_folder(spark, "request_wait_to_loan"), "request_waits"))
+    return waits

@@ -9,21 +9,22 @@ again, and nothing stored is ever deleted or replaced.
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from shelfwise.functions.time import month_label
 from shelfwise.schema import LIBRARY_TABLES, SCHEMAS
-from shelfwise.sources.tables import table_path
+from shelfwise.sources.tables import load_table, read_if_stored, table_path
 
 # Start column used to partition each fact table by month.
 _FACT_MONTH = {"loans": "loan_start", "queues": "queue_start"}
-# Complete loads in the order they were made.
-_LOADS = "number long, folder string"
+# Complete loads in the order they were made; one that adds rows to the load before it names their tables.
+_LOADS = "number long, folder string, added array<string>"
 
 
 def _partitioned(name: str, df: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -53,41 +54,71 @@ def create_empty_tables(spark: SparkSession, root: str) -> None:
 
 
 def append_tables(tables: Mapping[str, DataFrame], root: str) -> None:
-    """Append the six tables parents first.
+    """Append the given library tables, parents first.
 
     Each frame is selected in its declared column order and cast to the
     declared types, so a stray column or a widened type never reaches disk.
     """
     for name in LIBRARY_TABLES:
-        schema = SCHEMAS[name]
-        df = tables[name].select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
-        write_table(df, root, name, mode="append")
+        if name in tables:
+            df = tables[name].select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name]])
+            write_table(df, root, name, mode="append")
+
+
+def _new_folder() -> str:
+    return f"loads/{uuid.uuid4().hex}"
+
+
+def _publish(spark: SparkSession, root: str, folder: str, added: list[str] | None = None) -> None:
+    number = (_loads(spark, root).agg(F.max("number")).first()[0] or 0) + 1
+    spark.createDataFrame([(number, folder, added)], _LOADS).coalesce(1).write.mode("append").parquet(table_path(root, "load_list"))
 
 
 def store_load(tables: Mapping[str, DataFrame], root: str) -> str:
     """Write the six tables as a new load under ``root`` and make it the current one; returns its folder."""
     spark = next(iter(tables.values())).sparkSession
-    folder = f"loads/{uuid.uuid4().hex}"
+    folder = _new_folder()
     create_empty_tables(spark, f"{root}/{folder}")
     append_tables(tables, f"{root}/{folder}")
-    number = (_loads(spark, root).agg(F.max("number")).first()[0] or 0) + 1
-    spark.createDataFrame([(number, folder)], _LOADS).coalesce(1).write.mode("append").parquet(table_path(root, "load_list"))
+    _publish(spark, root, folder)
     return f"{root}/{folder}"
 
 
+def adopt_load(spark: SparkSession, root: str, folder: str) -> None:
+    """Make tables that are stored in another ``folder`` the current load of ``root``, without copying them."""
+    _publish(spark, root, folder if "://" in folder else posixpath.abspath(folder))
+
+
+def extend_load(tables: Mapping[str, DataFrame], root: str) -> None:
+    """Add rows to some tables of the current load: all of them are seen at once, or none if the write stops halfway.
+
+    One writer at a time, as for any numbered table.
+    """
+    folder = _new_folder()
+    append_tables(tables, f"{root}/{folder}")
+    _publish(next(iter(tables.values())).sparkSession, root, folder, [name for name in LIBRARY_TABLES if name in tables])
+
+
+def _resolve(root: str, folder: str) -> str:
+    return folder if "://" in folder else posixpath.join(root, folder)
+
+
 def current_load(spark: SparkSession, root: str) -> str | None:
     """Folder of the latest complete load under ``root``; None if there is none."""
-    last = _loads(spark, root).orderBy(F.desc("number"), "folder").first()
-    return f"{root}/{last['folder']}" if last else None
+    last = _loads(spark, root).where("added is null").orderBy(F.desc("number"), "folder").first()
+    return _resolve(root, last["folder"]) if last else None
+
+
+def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of the current load with the rows that were added to it since."""
+    loads = _loads(spark, root).orderBy("number", F.desc("folder")).collect()  # one row for each load
+    first = max(i for i, load in enumerate(loads) if load["added"] is None)
+    parts = [load for i, load in enumerate(loads) if i == first or i > first and name in load["added"]]
+    return reduce(DataFrame.unionByName, [load_table(spark, _resolve(root, p["folder"]), name) for p in parts])
 
 
 def _loads(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.schema(_LOADS).parquet(table_path(root, "load_list"))
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], _LOADS)
+    return read_if_stored(spark, table_path(root, "load_list"), _LOADS)
 
 
 def export_jdbc(

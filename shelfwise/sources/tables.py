@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from shelfwise.schema import SCHEMAS
 
@@ -33,6 +34,16 @@ def load_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[st
     return {name: load_table(spark, root, name) for name in names}
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet folder that may not have been written yet: then it is empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def table_from_rows(spark: SparkSession, name: str, rows: Sequence) -> DataFrame:
     """A typed table from literal rows (tuples or dicts) of a known table."""
     return spark.createDataFrame(list(rows), SCHEMAS[name])

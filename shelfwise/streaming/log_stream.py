@@ -36,7 +36,7 @@ from shelfwise.functions.time import day_of, loan_due, month_label
 from shelfwise.operators.events import is_well_formed
 from shelfwise.operators.state import can_borrow, can_request
 from shelfwise.schema import LENDING_LOG, LOANS, QUEUES
-from shelfwise.streaming.changelog import read_latest, write_batch
+from shelfwise.streaming.changelog import merge_batches, read_latest, write_batch
 
 
 @dataclass(frozen=True)
@@ -236,7 +236,7 @@ def run_upsert_from_log(spark: SparkSession, source: str, paths: StreamPaths, po
     event and of its end event, so repeated deliveries need no separate
     de-duplication.  An end that arrives before its start waits in state
     and is applied when the start arrives; only records with a start are
-    written.
+    written.  At the end of a run all batches are merged into the stored tables.
     """
     stream = read_log_stream(spark, source)
     ev = stream.where(is_well_formed(F.col("ts"), F.col("kind")))
@@ -251,6 +251,8 @@ def run_upsert_from_log(spark: SparkSession, source: str, paths: StreamPaths, po
         "upsert",
         paths,
     )
+    merge_batches(spark, paths.table("loans"), ["loan_id"], LOANS)
+    merge_batches(spark, paths.table("queues"), ["queue_id"], QUEUES)
 
 
 def read_upserted_loans(spark: SparkSession, paths: StreamPaths) -> DataFrame:
