@@ -1,6 +1,6 @@
 """Plain SQL (DuckDB dialect) for catalogue and raw-history preparation.
 
-Default parameters: first 300 books, library seed 15, copy-count seed
+Default parameters: first 300 books, library seed 7, copy-count seed
 20150101, origin 2015-01-01 00:00, as-of 2015-11-25 00:00.
 """
 
@@ -21,7 +21,7 @@ from catalog_feed where category_name is not null group by category_name
 """
 
 ASSIGN_LIBRARY_SQL = """
-select src_ord, ((src_ord + 15) % (select count(*) from libraries) + 1)::bigint as library_id from catalog_feed
+select src_ord, ((src_ord + 7) % (select count(*) from libraries) + 1)::bigint as library_id from catalog_feed
 """
 
 ENCODE_CATEGORIES_SQL = """
@@ -73,7 +73,7 @@ cats as (
   select category_name, row_number() over (order by min(src_ord)) as category_id from numbered group by category_name
 )
 select n.book_id::bigint as book_id, n.title, n.author, c.category_id::bigint as category_id,
-  ((n.book_id + 15) % (select count(*) from libraries) + 1)::bigint as library_id,
+  ((n.book_id + 7) % (select count(*) from libraries) + 1)::bigint as library_id,
   (((n.book_id * 7919 + 20150101) % 8) + 3)::int as total_quantity
 from numbered n join cats c using (category_name)
 """
