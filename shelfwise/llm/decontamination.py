@@ -1,12 +1,14 @@
 """Finding training texts that contain items of a benchmark.
 
 The benchmark is the small side: its items form an inverted index with BM25
-weights, each item's weights scaled to a sum of one.  Every passage of every
-training text is a query.  A passage's score for an item is then the share of
-the item's weight that its words cover.  Block-max WAND skips items that cannot
+weights, each item's weights scaled so that any copy that may still count
+reaches one threshold.  Every passage of every training text is a query.  A
+passage's score for an item is the weight that its words cover.  Block-max WAND skips items that cannot
 reach the threshold, so each passage finds all items above it without scoring
-the rest.  What is found is verified word by word: runs of five words of the
-item's question and of its answer must stand in the text.
+the rest.  What is found is verified word by word: the item's question and its
+answer must each stand in the text, but for a fifth of their words.  An answer
+of two to four words may differ in one word if it stands next to its question;
+an answer of one word must be there.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from shelfwise.llm.setsketch import mix
 from shelfwise.llm.words import WordTable
 
 K1, B = 1.2, 0.75
+FAR = 1 << 20
 ITEMS_PER_BLOCK = 4
 RUN_WORDS = 5
 MIN_SCORE = 0.75
@@ -55,6 +58,33 @@ def _runs(terms: np.ndarray, n: int) -> np.ndarray:
     return mixed
 
 
+def _spare(n: int) -> int:
+    """Words of a part of ``n`` words that may differ wherever it stands."""
+    return int(n * (1 - MIN_OVERLAP) + 1e-9)
+
+
+def _edits(part: np.ndarray, terms: np.ndarray, begin: np.ndarray | int = 0) -> np.ndarray:
+    """Fewest words changed, added or left out between ``part`` and a passage, for each place where the passage may end.
+
+    ``begin`` is what it costs to begin at each place.
+    """
+    place = np.arange(len(terms) + 1)
+    fewest = np.zeros(len(terms) + 1, dtype=np.int64) + begin
+    for word in part:
+        row = fewest + 1
+        row[1:] = np.minimum(row[1:], fewest[:-1] + (terms != word))
+        fewest = np.minimum.accumulate(row - place) + place
+    return fewest
+
+
+def _follows(first: np.ndarray, second: np.ndarray, terms: np.ndarray) -> bool:
+    """Whether ``second``, but for one word, comes right after ``first``."""
+    edits = _edits(first, terms)
+    around = np.pad(edits, 1, constant_values=FAR)
+    ends = (edits <= _spare(len(first))) & (edits <= around[:-2]) & (edits <= around[2:])
+    return bool(_edits(second, terms, np.where(ends, 0, FAR)).min() <= 1)
+
+
 def question_and_answer(text: str) -> tuple[str, str]:
     """An item's text up to its last sentence, and that sentence; the answer is empty if there is one sentence."""
     body = text.rstrip(" \t\r\n.?!")
@@ -68,18 +98,18 @@ class BenchmarkIndex:
     def __init__(self, items: list[tuple[int, str]]):
         self.terms: dict[str, int] = {}
         self.item_ids: list[int] = []
-        self.parts: list[list[tuple[np.ndarray, int]]] = []  # runs of the question and of the answer
+        self.parts: list[list[np.ndarray]] = []  # words of the question and of the answer
         counted: list[dict[int, int]] = []
         for item_id, text in items:
             parts = [self._learn(part) for part in question_and_answer(text)]
             words = np.concatenate(parts)
             if len(words):
                 self.item_ids.append(item_id)
-                # A short part is compared as one run of its own length.
-                self.parts.append([(np.unique(_runs(p, n)), n) for p in parts if (n := min(RUN_WORDS, len(p)))])
+                self.parts.append([p for p in parts if len(p)])
                 counted.append(dict(zip(*(x.tolist() for x in np.unique(words, return_counts=True)))))
         sizes = [sum(c.values()) for c in counted]
-        self.longest = max(sizes, default=1)
+        spare = [sum(max(_spare(len(p)), int(len(p) > 1)) for p in parts) for parts in self.parts]
+        self.longest = max(map(sum, zip(sizes, spare)), default=1)
         mean = sum(sizes) / max(1, len(sizes))
         frequency = np.zeros(len(self.terms))
         for c in counted:
@@ -89,8 +119,12 @@ class BenchmarkIndex:
         for item, (c, size) in enumerate(zip(counted, sizes)):
             weights = {t: idf[t] * n * (K1 + 1) / (n + K1 * (1 - B + B * size / mean)) for t, n in c.items()}
             total = sum(weights.values())
+            # What is left of the weight when the heaviest words are those that differ must still reach MIN_SCORE.
+            heaviest = sorted(weights.values(), reverse=True)
+            left = max(total - sum(heaviest[: spare[item]]), heaviest[-1])
+            scale = max(1 / total, MIN_SCORE / left)
             for t, w in weights.items():
-                postings[t].append((item, w / total))
+                postings[t].append((item, w * scale))
         self.items = [[i for i, _ in postings[t]] for t in range(len(self.terms))]
         self.weights = [[w for _, w in postings[t]] for t in range(len(self.terms))]
         # The highest weight of each term in each block of items.
@@ -104,7 +138,7 @@ class BenchmarkIndex:
         return np.array([self.terms.setdefault(t, len(self.terms)) for t in found], dtype=np.int64)
 
     def search(self, terms: np.ndarray, least: float) -> set[int]:
-        """All items whose weight is covered by distinct ``terms`` to a share of ``least`` or more (block-max WAND)."""
+        """All items of which distinct ``terms`` cover a weight of ``least`` or more (block-max WAND)."""
         # No item of a block can score more than the block's highest weights together.
         promising = np.flatnonzero(self.block_max[terms].sum(axis=0) >= least - 1e-5)
         found = set()
@@ -140,8 +174,33 @@ class BenchmarkIndex:
                 cursors = [c for c in cursors if c[0] < end]
         return found
 
+    def _overlap(self, item: int, terms: np.ndarray, runs: dict[int, np.ndarray]) -> float:
+        """Share of an item's question or answer that stands among ``terms``, whichever is lower; 0 if it is too little."""
+
+        def found(part: np.ndarray, n: int) -> np.ndarray:
+            if n not in runs:
+                runs[n] = _runs(terms, n)
+            return np.isin(np.unique(_runs(part, n)), runs[n])
+
+        parts, shares = self.parts[item], []
+        for part in parts:
+            # A short part is compared as one run of its own length.
+            share = float(found(part, min(RUN_WORDS, len(part))).mean())
+            # A word that differs breaks two pairs at most.
+            if share < MIN_OVERLAP and 0 < np.sum(~found(part, 2)) <= 2 * _spare(len(part)):
+                share = max(share, 1 - int(_edits(part, terms).min()) / len(part))
+            shares.append(share)
+        low = int(np.argmin(shares))
+        if shares[low] >= MIN_OVERLAP:
+            return shares[low]
+        if len(parts) == 2 and shares[1 - low] >= MIN_OVERLAP and 1 < len(parts[low]) < RUN_WORDS and _spare(sum(map(len, parts))):
+            way = 1 if low == 1 else -1  # a short question is looked for backwards from its answer
+            if _follows(parts[1 - low][::way], parts[low][::way], terms[::way]):
+                return 1 - 1 / len(parts[low])
+        return 0.0
+
     def leaks(self, text: str | None) -> list[tuple[int, float]]:
-        """Items that stand in a text, with the share of their word runs found there."""
+        """Items that stand in a text, with the share of their words found there."""
         if self._words is None:
             self._words = WordTable(lambda word: self.terms.get(t, -1) if (t := _term(word)) else -2)
         self._words.trim()
@@ -158,13 +217,9 @@ class BenchmarkIndex:
         found = []
         runs: dict[int, np.ndarray] = {}
         for item in sorted(candidates):
-            shares = []
-            for expected, n in self.parts[item]:
-                if n not in runs:
-                    runs[n] = _runs(terms, n)
-                shares.append(float(np.isin(expected, runs[n]).mean()))
-            if min(shares) >= MIN_OVERLAP:
-                found.append((self.item_ids[item], min(shares)))
+            overlap = self._overlap(item, terms, runs)
+            if overlap:
+                found.append((self.item_ids[item], overlap))
         return found
 
     def __getstate__(self) -> dict:
@@ -205,8 +260,8 @@ def leaked_items(text, indexes: list):
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``(doc_id, item_id, overlap)`` for each benchmark item that stands in a document.
 
-    ``overlap`` is the share of the item's word runs found, in its question or
-    its answer, whichever is lower.  Missing texts and an empty benchmark give
+    ``overlap`` is the share of the item's words or word runs found, in its
+    question or its answer, whichever is lower.  Missing texts and an empty benchmark give
     no rows.
     """
     found = docs.select(F.col(doc_id).alias("doc_id"), leaked_items(F.col(text), build_indexes(benchmark)).alias("leaks"))

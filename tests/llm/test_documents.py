@@ -103,6 +103,21 @@ def test_benchmark_leaks(spark):
     assert decontamination.find_leaks(_docs(spark, rows), benchmark.where("false")).count() == 0
 
 
+def test_benchmark_leaks_with_one_word_changed():
+    question = "Which river flows through the old town of the eastern province today?"
+    items = [question + " It is the long river Amsel.", question + " The Amsel.", "Name it. The long river of the east is called the Amsel.", "One sentence about nine birds in the winter garden."]
+    index = decontamination.BenchmarkIndex(list(enumerate(items)))
+    filler = " ".join(f"filler{i}" for i in range(100))
+    for item, text in enumerate(items):
+        words = text.split()
+        for i in range(len(words)):
+            for instead in (["changed"], [], [words[i], "added"]):
+                copy = " ".join([filler, *words[:i], *instead, *words[i + 1 :], filler])
+                assert item in [found for found, _ in index.leaks(copy)], copy
+    assert not index.leaks(f"{filler} {question} {filler}")
+    assert not index.leaks(f"{filler} {question} {filler} The Rhine {filler}")
+
+
 def test_toxicity_learns_sentences_from_document_labels(spark):
     rng = random.Random(0)
     def text(toxic):
