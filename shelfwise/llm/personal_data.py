@@ -4,18 +4,22 @@ E-mail addresses, IP addresses, card numbers and phone numbers are found by
 pattern.  Around each find, the corpus shows which words keep company with it:
 if a word stands near one and the same value so often that reading the word
 leaves at most ``MAX_SURPRISE`` bits of doubt about the value, the word
-discloses it and is personal data as well.  Everything is built-in column
-expressions, joins and aggregates.
+discloses it and is personal data as well, wherever in the corpus it stands: far
+from the value, the word alone gives the person away.  Everything is built-in
+column expressions, joins and aggregates.
 
 Places are code points from the start of the text, ends exclusive.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.cleaning import let
+from shelfwise.session import run_folder
 
 KINDS = ("email", "ip", "card", "phone", "term")
 # A quantifier with a second + never gives back what it took; none of these patterns needs that, and long runs stay linear.
@@ -37,8 +41,8 @@ MAX_SURPRISE = 1.0
 _SPAN = "array<struct<kind: int, start: int, end: int, value: string>>"
 
 
-def locate(text: Column, pattern: str, kind: int) -> Column:
-    """All matches of a pattern, leftmost first, with their places.
+def locate(text: Column, pattern: str, kind: int, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """All matches of a pattern, or those that are ``wanted``, leftmost first, with their places.
 
     The text between the matches and the matches themselves add up to the places.
     """
@@ -47,7 +51,10 @@ def locate(text: Column, pattern: str, kind: int) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["hit"])
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["hit"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
+        found = F.concat(state["found"], F.array(span))
+        if wanted:
+            found = F.when(wanted(pair["hit"]), found).otherwise(state["found"])
+        return F.struct(end.alias("at"), found.alias("found"))
 
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = lambda h: F.arrays_zip(F.slice(F.split(text, pattern, -1), 1, F.size(h)).alias("gap"), h.alias("hit"))
@@ -83,37 +90,50 @@ def pattern_spans(text: Column) -> Column:
 
 
 def _neighbours(found: DataFrame) -> DataFrame:
-    """``(doc_id, text_key, value, context, term, start, end)``: the words around each value."""
+    """``(value, context, term)``: the words around each value."""
     def context(s: Column) -> Column:
         begin = F.greatest(s["start"] - CONTEXT, F.lit(0))
         return F.struct(s["value"], s["start"], s["end"], begin.alias("begin"),
                         F.substring(F.col("text"), begin + 1, s["end"] + CONTEXT - begin).alias("context"))
 
-    around = found.where(F.size("spans") > 0).select("doc_id", "text_key", F.explode(F.transform("spans", context)).alias("s"))
-    words = around.select("doc_id", "text_key", "s.*").withColumn("word", F.explode(locate(F.col("context"), TERM, 4)))
+    around = found.where(F.size("spans") > 0).select(F.explode(F.transform("spans", context)).alias("s"))
+    words = around.select("s.*").withColumn("word", F.explode(locate(F.col("context"), TERM, 4)))
     start, end = F.col("begin") + F.col("word.start"), F.col("begin") + F.col("word.end")
     cut_off = ((F.col("word.start") == 0) & (F.col("begin") > 0)) | (F.col("word.end") == F.col("end") + CONTEXT - F.col("begin"))
     outside = (end <= F.col("start")) | (start >= F.col("end"))
-    return words.where(outside & ~cut_off).select(
-        "doc_id", "text_key", "value", F.xxhash64("context").alias("context"),
-        F.lower("word.value").alias("term"), start.alias("start"), end.alias("end"),
-    )
+    return words.where(outside & ~cut_off).select("value", F.xxhash64("context").alias("context"), F.lower("word.value").alias("term"))
 
 
-def _disclosing_spans(found: DataFrame) -> DataFrame:
-    """``(doc_id, text_key, terms)``: places of words that disclose a value near them."""
-    near = _neighbours(found)
+def _disclosing_terms(found: DataFrame) -> DataFrame:
+    """``(term)``: the distinct words that disclose a value near them."""
     together = (
-        near.groupBy("value", "term", "context").agg(F.count(F.lit(1)).alias("n"))
+        _neighbours(found).groupBy("value", "term", "context").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("value", "term").agg(F.sum("n").alias("n_near"), F.count(F.lit(1)).alias("n_contexts"))
         .where(F.col("n_contexts") >= MIN_CONTEXTS)
     )
-    terms = found.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term"))
-    totals = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n_total"))
+    words = found.select(F.explode(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))).alias("word"))
+    totals = words.groupBy(F.lower("word").alias("term")).agg(F.count(F.lit(1)).alias("n_total"))
     surprise = -F.log2(F.col("n_near") / F.col("n_total"))
-    disclosing = together.join(totals, "term").where(surprise <= MAX_SURPRISE).select("value", "term")
-    span = F.struct(F.lit(4).alias("kind"), "start", "end", F.col("term").alias("value"))
-    return near.join(disclosing, ["value", "term"]).groupBy("doc_id", "text_key").agg(F.collect_set(span).alias("terms"))
+    return together.join(totals, "term").where(surprise <= MAX_SURPRISE).select("term").distinct()
+
+
+def _texts_with_terms(found: DataFrame) -> DataFrame:
+    """``(doc_id, text_key, terms)``: the disclosing words of each text that has any."""
+    # Stored, both tables have a known size: while they are small they are sent to the texts, and no text is shuffled.
+    spark, folder = found.sparkSession, run_folder(found.sparkSession, "personal-data")
+    _disclosing_terms(found).write.parquet(f"{folder}/terms")
+    words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), F.lower))
+    told = found.select("doc_id", "text_key", F.explode(words).alias("term")).join(spark.read.parquet(f"{folder}/terms"), "term")
+    told.groupBy("doc_id", "text_key").agg(F.collect_set("term").alias("terms")).write.parquet(f"{folder}/texts")
+    return spark.read.parquet(f"{folder}/texts")
+
+
+def _term_spans(text: Column, terms: Column, spans: Column) -> Column:
+    """All places of ``terms`` in a text, but for those inside one of ``spans``."""
+    is_term = lambda word: F.array_contains(terms, F.lower(word))
+    inside = lambda t: F.exists(spans, lambda s: (s["start"] <= t["start"]) & (t["end"] <= s["end"]))
+    places = F.filter(locate(text, TERM, 4, is_term), lambda t: ~inside(t))
+    return F.transform(places, lambda t: F.struct(t["kind"], t["start"], t["end"], F.lower(t["value"]).alias("value")))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -129,10 +149,11 @@ def find_personal_data(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
 def _with_spans(docs: DataFrame, text: str, doc_id: str, *more: Column) -> DataFrame:
     content = F.coalesce(F.col(text), F.lit(""))
     found = docs.select(F.col(doc_id).alias("doc_id"), content.alias("text"), F.xxhash64(content).alias("text_key"), pattern_spans(content).alias("spans"), *more)
-    extra = _disclosing_spans(found.select("doc_id", "text", "text_key", "spans"))
-    extra = extra.select(F.col("doc_id").alias("extra_id"), F.col("text_key").alias("extra_key"), F.array_sort("terms").alias("terms"))
+    extra = _texts_with_terms(found.select("doc_id", "text", "text_key", "spans"))
+    extra = extra.select(F.col("doc_id").alias("extra_id"), F.col("text_key").alias("extra_key"), "terms")
     joined = found.join(extra, F.col("doc_id").eqNullSafe(F.col("extra_id")) & (F.col("text_key") == F.col("extra_key")), "left")
-    return joined.withColumn("spans", F.concat("spans", F.coalesce("terms", F.array().cast(_SPAN)))).drop("terms", "extra_id", "extra_key", "text_key")
+    more_spans = F.when(F.col("terms").isNotNull(), _term_spans(F.col("text"), F.col("terms"), F.col("spans"))).otherwise(F.array().cast(_SPAN))
+    return joined.withColumn("spans", F.concat("spans", more_spans)).drop("terms", "extra_id", "extra_key", "text_key")
 
 
 def mask(text: Column, spans: Column) -> Column:

@@ -182,6 +182,20 @@ def test_words_that_disclose_a_person_are_masked(spark):
     assert masked[10].text == rows[5][1] and masked[99].text is None and masked[0].kept == "x"
 
 
+def test_words_that_disclose_a_person_are_masked_far_from_the_value(spark):
+    # Made-up person and address; two texts have the name alone, one of them far behind the address.
+    rows = [(i, f"Text number {i} says that Quixling wrote from q@x.org about topic {i}.") for i in range(5)]
+    far = " and so on" * 30
+    rows += [(10, "Nobody but QUIXLING was there, said Quixling."), (11, f"Write to q@x.org{far} to Quixling."), (12, "Others wrote about that topic.")]
+    rows += [(20 + i, "Text number says that others wrote from there about topic too.") for i in range(20)]
+    docs = _docs(spark, rows)
+    masked = {r.doc_id: r.text for r in personal_data.remove_personal_data(docs).collect()}
+    assert masked[10] == "Nobody but [TERM] was there, said [TERM]."
+    assert masked[11] == f"Write to [EMAIL]{far} to [TERM]." and masked[12] == rows[7][1]
+    spans = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
+    assert spans[10] == [(4, 11, 19, "quixling"), (4, 36, 44, "quixling")]
+
+
 def test_licenses_come_from_the_file_or_the_nearest_folder(spark):
     files = spark.createDataFrame([
         ("LICENSE", "Released under the MIT License."), ("src/a.py", "print()"), ("src/lib/COPYING", "Licensed under the Apache License, Version 2.0."),
