@@ -206,3 +206,32 @@ def test_licenses_come_from_the_file_or_the_nearest_folder(spark):
         "LICENSE": ("MIT", None), "src/a.py": ("MIT", ""), "src/lib/COPYING": ("Apache-2.0", None),
         "src/lib/deep/b.py": ("Apache-2.0", "src/lib"), "src/lib/c.py": ("CC-BY-NC-4.0", None), None: (None, None),
     }
+
+
+def test_licenses_of_whole_texts_wrapped_headers_and_tags(spark):
+    name = {"GPL-3.0": "GNU General Public License", "AGPL-3.0": "GNU Affero General Public License"}
+    gnu = lambda license: f"""#!/usr/bin/env python
+# Copyright (C) 2020 A. Nyone
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the {name[license]} as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful.
+import sys
+"""
+    full = {path.stem: path.read_text() for path in licenses.TEXTS.glob("*.txt")}
+    code = "\n".join(f"int value{i} = compute{i}(left, right);" for i in range(80))
+    cases = [(license, f"Copyright (c) 2020 A. Nyone\n\n{text}") for license, text in full.items()]
+    cases += [(license, f"// SPDX-License-Identifier: {license}\n{code}") for license in ("MIT", "Apache-2.0", "AGPL-3.0", "BSD-2-Clause")]
+    cases += [("GPL-2.0", f"/* SPDX-License-Identifier: GPL-2.0-or-later */\n{code}"), (None, f"// SPDX-License-Identifier: Unheard-Of\n{code}")]
+    cases += [(license, gnu(license) + code) for license in name]
+    cases += [("MIT", f"/*\n{full['MIT']}*/\n{code}"), ("BSD-3-Clause", "".join(f"# {line}\n" for line in full["BSD-3-Clause"].split("\n")) + code)]
+    cases += [("MPL-2.0", "Mozilla Public License Version 2.0"), ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n")]
+    cases += [(None, "The bar has a licence to sell beer until late, and the guests of the old town are glad of it.")]
+    files = spark.createDataFrame([(str(i), text) for i, (_, text) in enumerate(cases)], "path string, text string")
+    found = {int(r.path): r.license for r in licenses.scan_licenses(files).collect()}
+    assert [(found[i], text[:60]) for i, (_, text) in enumerate(cases)] == [(license, text[:60]) for license, text in cases]
+    below = spark.createDataFrame([("lib/COPYING", full["GPL-3.0"]), ("lib/a.c", code)], "path string, text string")
+    assert {r.path: r.license for r in licenses.scan_licenses(below).collect()} == {"lib/COPYING": "GPL-3.0", "lib/a.c": "GPL-3.0"}
