@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.setsketch import mix
+from shelfwise.llm.samples import sample_texts
 from shelfwise.llm.words import MAX_WORDS
 
 UNDETERMINED = "und"
@@ -207,12 +208,11 @@ def fit(texts: list[str], languages: list[str]) -> LanguageModel:
 def train(labelled: DataFrame, text: str = "text", language: str = "lang", docs: int = TRAINING_DOCS):
     """A broadcast model from documents with a known language.
 
-    At most ``docs`` rows are used, chosen by a hash of their text; rows without
-    text or language are left out.
+    At most ``docs`` distinct texts are used, some of each language, chosen by a
+    hash of their text; rows without text or language are left out.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).where("text is not null and language is not null")
-    sample = rows.orderBy(F.xxhash64("text"), "text", "language").limit(docs).toPandas()
-    model = fit(sample["text"].tolist(), sample["language"].tolist())
+    sample = sample_texts(labelled.select(F.col(text).alias("text"), F.col(language).alias("label")), docs)
+    model = fit(sample["text"].tolist(), sample["label"].tolist())
     return labelled.sparkSession.sparkContext.broadcast(model)
 
 

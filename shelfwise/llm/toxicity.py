@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.samples import sample_texts
 from shelfwise.llm.words import WordTable
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
@@ -131,11 +132,10 @@ def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel:
 def train(labelled: DataFrame, text: str = "text", label: str = "toxic", docs: int = TRAINING_DOCS):
     """A broadcast model from documents with a 0/1 label.
 
-    At most ``docs`` rows are used, chosen by a hash of their text; rows without
-    a text or label are left out.  Without both labels the model is constant.
+    At most ``docs`` distinct texts are used, some of each label, chosen by a hash
+    of their text; rows without a text or label are left out.  Without both labels the model is constant.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("text is not null and label is not null")
-    sample = rows.orderBy(F.xxhash64("text"), "text", "label").limit(docs).toPandas()
+    sample = sample_texts(labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")), docs)
     model = fit(sample["text"].tolist(), sample["label"].to_numpy(dtype=float))
     return labelled.sparkSession.sparkContext.broadcast(model)
 

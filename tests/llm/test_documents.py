@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 
 from shelfwise.llm import cleaning, decontamination, language, licenses, near_duplicates, personal_data, toxicity
+from shelfwise.llm.samples import sample_texts
 
 ODD = [(9001, None), (9002, ""), (9003, "a b"), (9004, "A  b"), (9005, "a b c d"), (9006, " \n")]
 
@@ -154,6 +155,13 @@ def test_languages_of_unseen_words(spark):
     assert all(r.want == r.f.language for r in tests.select("want", language.identify_language(tests.text, model).alias("f")).collect())
 
 
+def test_training_samples_hold_rare_labels_and_no_copies(spark):
+    rows = [("the same text", "one")] * 3000 + [(f"text {i}", "one") for i in range(3000)] + [(f"rare {i}", "two") for i in range(3)] + [(None, "one"), ("x", None)]
+    found = sample_texts(spark.createDataFrame(rows, "text string, label string"), 100)
+    assert 90 <= len(found) <= 100 and found["text"].is_unique and (found["label"] == "two").sum() == 3
+    assert len(sample_texts(spark.createDataFrame(rows[:3010], "text string, label string"), 100)) == 11
+
+
 def test_personal_data_patterns(spark):
     def luhn(digits):
         return sum(int(c) if i % 2 == 0 else int(c) * 2 - 9 * (int(c) > 4) for i, c in enumerate(reversed(digits))) % 10 == 0
