@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, cleaning, decontamination, language, near_duplicates, personal_data, token_files, toxicity, unigram
+from shelfwise.llm import bpe, cleaning, decontamination, infilling, language, near_duplicates, personal_data, repeated_lines, token_files, toxicity, unigram
 from shelfwise.session import run_folder
 from shelfwise.sources.tables import table_path
 
@@ -19,6 +19,8 @@ WORD_BPE = "word_bpe_49k.json"
 PIECES = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 TOXIC_FROM = 0.3
+# Batches in which the lines of a whole table are added to sorted runs: each shuffles and sorts its own lines only.
+LINE_BATCHES = 4
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -106,3 +108,22 @@ def report_personal_data(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *(count(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS[:4])),
         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"),
     )
+
+
+def rearrange_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text: its form, lengths, and digests of the result and of the text restored from it."""
+    made = _read(spark, root, "documents").select("doc_id", infilling.rearrange(F.col("text"), F.col("doc_id")).alias("made")).select("doc_id", "made.*")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+        digest(infilling.restore(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def drop_repeated_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Lines of every document before and after those kept in a later document are dropped."""
+    docs = _read(spark, root, "documents").select("doc_id", "text")
+    runs = repeated_lines.LineRuns(spark, out or run_folder(spark, "line-runs"))
+    for batch in range(LINE_BATCHES):
+        runs.add(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(LINE_BATCHES)) == batch))
+    return runs.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
