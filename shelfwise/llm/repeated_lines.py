@@ -17,6 +17,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.cleaning import let
+
 FAN_OUT = 4
 BLANKS = " \t\n\x0b\f\r"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -69,7 +71,9 @@ class LineRuns:
 
     def add(self, docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> None:
         """Add a batch of documents; every row counts as one document."""
-        found = F.array_distinct(F.transform(_long_lines(F.col(text)), lambda h: F.struct(h["line"], h["check"])))
+        hashes = F.transform(_long_lines(F.col(text)), lambda h: F.struct(h["line"], h["check"]))
+        first = lambda ordered: F.filter(ordered, lambda h, i: (i == 0) | (F.get(ordered, i - 1) != h))  # of equal ones
+        found = let(F.sort_array(hashes), first)
         lines = docs.select(F.col(doc_id).cast("long").alias("last_doc"), F.explode(found).alias("h"))
         run, full = self._store(lines.select("h.*", F.lit(1).cast("long").alias("n_docs"), "last_doc")), 0
         while full < len(self.levels) and len(self.levels[full]) == FAN_OUT - 1:

@@ -39,24 +39,25 @@ def test_lines_stay_in_the_last_document(spark, tmp_path):
     rows = _rows()
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, line string, at int").repartition(4)
     runs = repeated_lines.LineRuns(spark, str(tmp_path))
-    batches = docs.randomSplit([1.0] * 6, seed=1)
+    batches = docs.randomSplit([1.0] * 5, seed=1)
     for i, batch in enumerate(batches):
         if i == 3:  # a later session goes on with the listed runs
             runs = repeated_lines.LineRuns(spark, str(tmp_path), runs.levels)
         runs.add(batch)
-    assert [len(level) for level in runs.levels] == [2, 1]
+    assert [len(level) for level in runs.levels] == [1, 1]
     found = runs.clean(docs)
     assert found.columns == [*docs.columns, "n_lines", "n_dropped", "kept_text"]
     assert Counter((r.doc_id, r.n_lines, r.n_dropped, r.kept_text) for r in found.collect()) == _expected(rows)
 
 
-def test_runs_are_merged_level_by_level(spark, tmp_path):
+def test_runs_are_merged_level_by_level(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(repeated_lines, "FAN_OUT", 2)
     runs = repeated_lines.LineRuns(spark, str(tmp_path))
     line = "one and the same line everywhere"
-    for i in range(17):
+    for i in range(5):
         runs.add(spark.createDataFrame([(i, line)], "doc_id long, text string"))
     assert [len(level) for level in runs.levels] == [1, 0, 1]
-    assert [r.last_doc for r in runs.repeated(min_docs=17).collect()] == [16] and runs.repeated(min_docs=18).count() == 0
+    assert [r.last_doc for r in runs.repeated(min_docs=5).collect()] == [4] and runs.repeated(min_docs=6).count() == 0
 
 
 def test_empty_tables_and_missing_ids(spark, tmp_path):
