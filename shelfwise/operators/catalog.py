@@ -168,3 +168,30 @@ def prepare_catalog(
         "book_id", "title", "author", "category_id", "library_id", "total_quantity"
     )
     return books, categories
+
+
+def new_titles(
+    feed: DataFrame, books: DataFrame, categories: DataFrame, libraries: DataFrame, seed: int = 7
+) -> tuple[DataFrame, DataFrame]:
+    """``(books, categories)`` that an export adds to a stored catalogue, numbered after the stored rows.
+
+    Rows without author or category are dropped, and the first row of each title
+    not stored yet is a new book.  Titles and names compare exactly.  New category
+    names are numbered by first appearance among the new books.  New books are
+    dealt evenly over the branches in ``libraries`` and get a stand-in quantity.
+    """
+    known = books.select("title").where("title is not null").distinct()
+    fresh = dedupe_titles(drop_missing_authors(feed).where("category_name is not null and title is not null")).join(known, "title", "left_anti")
+    numbered = cut_lineage(next_ids(books, fresh, "book_id", "src_ord"))
+    # A stored name that stands twice keeps its first id.
+    names = categories.groupBy("category_name").agg(F.min("category_id").alias("category_id"))
+    firsts = numbered.groupBy("category_name").agg(F.min("src_ord").alias("first")).join(names, "category_name", "left_anti")
+    added = next_ids(categories, firsts, "category_id", "first").select("category_id", "category_name")
+    places = assign_ids(libraries.select("library_id").distinct(), "place", "library_id", start=0)
+    n_libraries = places.count()
+    dealt = numbered.withColumns({
+        "place": F.pmod(F.col("book_id") + F.lit(seed), F.lit(n_libraries)), "total_quantity": stand_in_quantity(F.col("book_id")),
+    }).join(places, "place")
+    return encode_categories(dealt, names.unionByName(added.select(names.columns))).select(
+        "book_id", "title", "author", "category_id", "library_id", "total_quantity"
+    ), added

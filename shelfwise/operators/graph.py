@@ -82,6 +82,24 @@ def co_borrow_components(loans: DataFrame) -> DataFrame:
     return books.join(sizes, "component_id").select("book_id", "component_id", "component_size")
 
 
+def follow_chains(chained: DataFrame) -> DataFrame:
+    """``(loan_id, anc, depth)`` with ``anc`` moved to the start of its chain and ``depth`` counting the steps.
+
+    Every round each loan jumps to its ancestor's ancestor, so a chain of length n
+    needs about log2(n) rounds.
+    """
+    for _ in range(MAX_ROUNDS):
+        up = chained.select(F.col("loan_id").alias("anc"), F.col("anc").alias("next"), F.col("depth").alias("more"))
+        if chained.join(up, "anc", "left_semi").limit(1).count() == 0:
+            break
+        chained = cut_lineage(chained.join(up, "anc", "left").select(
+            "loan_id", F.coalesce("next", "anc").alias("anc"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
+        ))
+    else:
+        raise RuntimeError("handoff chains did not converge")
+    return chained
+
+
 def handoff_chains(loans: DataFrame) -> DataFrame:
     """Each loan's chain root and depth along copy handoffs.
 
@@ -100,15 +118,7 @@ def handoff_chains(loans: DataFrame) -> DataFrame:
     chained = cut_lineage(
         followers.join(returns, ["book_id", "loan_start"]).select("loan_id", "anc", F.lit(1).cast("long").alias("depth"))
     )
-    for _ in range(MAX_ROUNDS):
-        up = chained.select(F.col("loan_id").alias("anc"), F.col("anc").alias("next"), F.col("depth").alias("more"))
-        if chained.join(up, "anc", "left_semi").limit(1).count() == 0:
-            break
-        chained = cut_lineage(chained.join(up, "anc", "left").select(
-            "loan_id", F.coalesce("next", "anc").alias("anc"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
-        ))
-    else:
-        raise RuntimeError("handoff chains did not converge")
+    chained = follow_chains(chained)
     return d.select("loan_id").join(chained, "loan_id", "left").select(
         "loan_id", F.coalesce("anc", "loan_id").alias("root_loan_id"), F.coalesce("depth", F.lit(0)).cast("long").alias("depth")
     )

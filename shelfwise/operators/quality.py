@@ -10,6 +10,8 @@ back to the rows that need an id.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -266,3 +268,45 @@ def check_loan_batch(loans: DataFrame, books: DataFrame, users: DataFrame) -> Da
         .join(unknown_references(loans, "user_id", users, "user_id", "_no_user"), "user_id", "left")
         .select(*SCHEMAS["loans"].fieldNames(), reason.alias("reason"))
     )
+
+
+def find_faults(name: str, rows: DataFrame, parents: Tables) -> DataFrame:
+    """Distinct rows of a library table with the first ``reason`` to remove each, or NULL.
+
+    Reasons in order: not_null, length, row_rule, foreign_key (``parents`` are the
+    tables as repaired so far, so faults pass on to rows that depend on them),
+    primary_key and unique.  For the last two the faultless row with the lowest id
+    stays; of several rows with one id, the first by all columns.
+    """
+    key = PRIMARY_KEYS[name]
+    fields = SCHEMAS[name].fieldNames()
+    any_of = lambda found: reduce(or_, map(_is_true, found), F.lit(False))
+    reason = (
+        F.when(any_of(F.col(c).isNull() for c in fields if (name, c) not in NULLABLE), "not_null")
+        .when(any_of(text_length(c) > MAX_TEXT_LENGTH for table, c in LIMITED_TEXT if table == name), "length")
+        .when(any_of(~rule for _, rule in row_rules(name)), "row_rule")
+    )
+    judged = rows.select(*fields).distinct().withColumn("reason", reason)
+    for child, col, parent, parent_key in FOREIGN_KEYS:
+        if child == name:
+            unknown = unknown_references(judged, col, parents[parent], parent_key, "_lost").withColumnRenamed(col, "_ref")
+            # Rows without a reference are spread over the tasks of the join by their own id.
+            judged = judged.withColumn("_ref", F.coalesce(F.col(col), F.negative(key))).join(unknown, "_ref", "left")
+            lost = F.col("_lost").isNotNull() & F.col(col).isNotNull()
+            judged = judged.withColumn("reason", F.coalesce("reason", F.when(lost, "foreign_key"))).select(*fields, "reason")
+    judged = _keep_first(judged, "primary_key", [key], fields)
+    for table, col in UNIQUE_COLUMNS:
+        if table == name:
+            judged = _keep_first(judged, "unique", [col], fields)
+    return judged
+
+
+def _keep_first(judged: DataFrame, fault: str, shared: list[str], fields: list[str]) -> DataFrame:
+    """Mark faultless rows that share a value, but for the first by all columns."""
+    order = F.struct(*fields)
+    first = (
+        judged.where("reason is null").groupBy(*shared).agg(F.min(order).alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .where("_n > 1").select(*shared, "_first")
+    )
+    later = F.col("reason").isNull() & (F.col("_first") != order)
+    return judged.join(first, shared, "left").withColumn("reason", F.when(later, fault).otherwise(F.col("reason"))).select(*fields, "reason")

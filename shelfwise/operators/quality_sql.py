@@ -125,3 +125,51 @@ select *, (select count(reason) from n) = 0
   as accepted
 from n
 """
+
+# Every table as distinct rows with the first reason against each, parents first; ``ok_`` holds those that stay.
+REPAIR_LIBRARY_SQL = """
+with f_categories as (
+  select *, case when category_id is null or category_name is null then 'not_null'
+                 when length(rtrim(category_name, ' ')) > 256 then 'length' end as r0 from (select distinct * from categories)
+), r_categories as (
+  select *, coalesce(r0, case when row_number() over (partition by r0, category_name order by category_id) > 1 then 'unique' end) as reason from f_categories
+), f_libraries as (
+  select *, case when library_id is null or library_name is null then 'not_null'
+                 when length(rtrim(library_name, ' ')) > 256 then 'length' end as r0 from (select distinct * from libraries)
+), r_libraries as (
+  select *, coalesce(r0, case when row_number() over (partition by r0, library_name order by library_id) > 1 then 'unique' end) as reason from f_libraries
+), r_books as (
+  select *, case
+    when book_id is null or title is null or author is null or category_id is null or library_id is null or total_quantity is null then 'not_null'
+    when length(rtrim(title, ' ')) > 256 or length(rtrim(author, ' ')) > 256 then 'length'
+    when total_quantity < 0 then 'row_rule'
+    when category_id not in (select category_id from r_categories where reason is null)
+      or library_id not in (select library_id from r_libraries where reason is null) then 'foreign_key' end as reason
+  from (select distinct * from books)
+), f_users as (
+  select *, case when user_id is null or email is null or user_name is null then 'not_null'
+                 when length(rtrim(email, ' ')) > 256 or length(rtrim(user_name, ' ')) > 256 then 'length' end as r0 from (select distinct * from users)
+), r_users as (
+  select *, coalesce(r0, case when row_number() over (partition by r0, email order by user_id) > 1 then 'unique' end) as reason from f_users
+), r_queues as (
+  select *, case
+    when queue_id is null or queue_start is null or user_id is null or book_id is null then 'not_null'
+    when user_id not in (select user_id from r_users where reason is null)
+      or book_id not in (select book_id from r_books where reason is null) then 'foreign_key' end as reason
+  from (select distinct * from queues)
+), r_loans as (
+  select *, case
+    when loan_id is null or book_id is null or user_id is null or loan_start is null or loan_due is null then 'not_null'
+    when not (loan_due > loan_start) or not (loan_end >= loan_start and loan_end <= loan_due) then 'row_rule'
+    when book_id not in (select book_id from r_books where reason is null)
+      or user_id not in (select user_id from r_users where reason is null)
+      or (queue_id is not null and queue_id not in (select queue_id from r_queues where reason is null)) then 'foreign_key' end as reason
+  from (select distinct * from loans)
+)
+select 'categories' as table_name, category_id as row_key, reason from r_categories where reason is not null
+union all select 'libraries', library_id, reason from r_libraries where reason is not null
+union all select 'books', book_id, reason from r_books where reason is not null
+union all select 'users', user_id, reason from r_users where reason is not null
+union all select 'queues', queue_id, reason from r_queues where reason is not null
+union all select 'loans', loan_id, reason from r_loans where reason is not null
+"""

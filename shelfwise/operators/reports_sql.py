@@ -277,3 +277,18 @@ select g.library_id, g.day, coalesce(o.copies, 0)::bigint as copies,
      and (lb.loan_end is null or lb.loan_end > g.day + interval 1 day)) / o.copies end::double as share_out
 from grid g left join owned o using (library_id)
 """
+
+ALSO_BORROWED_BOOKS_SQL = """
+with b as (select distinct book_id, user_id from loans where user_id in (select user_id from users where user_id is not null) and book_id is not null),
+n as (select book_id, count(*) as n from b group by book_id),
+p as (
+  select x.book_id, y.book_id as other_book_id, count(*) as shared
+  from b x join b y on x.user_id = y.user_id and x.book_id <> y.book_id group by all
+),
+s as (
+  select p.*, p.shared::double / (a.n + o.n - p.shared) as score
+  from p join n a on a.book_id = p.book_id join n o on o.book_id = p.other_book_id
+)
+select book_id, place::int as place, other_book_id, shared, score
+from (select *, row_number() over (partition by book_id order by score desc, other_book_id) as place from s) where place <= 10
+"""

@@ -58,3 +58,17 @@ def running_min_after(
     later = least.select(*here, F.min("_least").over(Window.partitionBy(*keys).orderBy("_cut").rowsBetween(*after)).alias("_later"))
     within = Window.partitionBy(*here).orderBy(*order).rowsBetween(*after)
     return cut.join(later, here).withColumn(out, F.least(F.min(value).over(within), "_later")).select(*df.columns, out)
+
+
+def running_max_before(df: DataFrame, keys: Sequence[str], ts: str, value: str, out: str, tie: Sequence[str] = (), unit: str = "day") -> DataFrame:
+    """Add ``out`` = maximum of ``value`` over strictly earlier rows of the key, NULL for the first.
+
+    Rows are ordered by ``ts`` then ``tie``.  Keys and ``ts`` must be non-NULL.
+    """
+    before = (Window.unboundedPreceding, -1)
+    cut = df.withColumn("_cut", F.date_trunc(unit, ts))
+    here = [*keys, "_cut"]
+    most = cut.groupBy(*here).agg(F.max(value).alias("_most"))
+    earlier = most.select(*here, F.max("_most").over(Window.partitionBy(*keys).orderBy("_cut").rowsBetween(*before)).alias("_earlier"))
+    within = Window.partitionBy(*here).orderBy(ts, *tie).rowsBetween(*before)
+    return cut.join(earlier, here).withColumn(out, F.greatest(F.max(value).over(within), "_earlier")).select(*df.columns, out)

@@ -126,9 +126,14 @@ def _levels(changes: DataFrame, key: str, out: str = "level") -> DataFrame:
     return running_sum(net, [key], "ts", "delta", out)
 
 
+def copies_out(loans: DataFrame) -> DataFrame:
+    """``(book_id, ts, delta, on_loan)``: copies out after every instant a loan started or ended, and the change."""
+    return _levels(_changes(distinct_loans(loans), "book_id", "loan_start", "loan_end"), "book_id", "on_loan")
+
+
 def stock_ledger(loans: DataFrame, books: DataFrame) -> DataFrame:
     """Each book's copies out and free after every instant a loan started or ended."""
-    levels = _levels(_changes(distinct_loans(loans), "book_id", "loan_start", "loan_end"), "book_id", "on_loan")
+    levels = copies_out(loans)
     return levels.join(books.select("book_id", "total_quantity"), "book_id", "left").select(
         "book_id", "ts", "on_loan", (F.col("total_quantity") - F.col("on_loan")).alias("available")
     )

@@ -286,3 +286,15 @@ select h.request_id, strftime(h.request_ts, '%Y-%m') as month, h.queue_id, l.loa
   epoch_us(l.loan_start) - epoch_us(h.request_ts) as wait_us
 from h left join l on l.queue_id = h.queue_id and l.user_id = h.user_id and l.book_id = h.book_id
 """
+
+STOCK_OUT_PERIODS_SQL = f"""
+with led as ({STOCK_LEDGER_SQL}),
+f as (
+  select book_id, ts, available <= 0 as is_out, lag(available <= 0, 1, false) over (partition by book_id order by ts) as was_out
+  from led join books using (book_id) where total_quantity >= 1
+),
+p as (select book_id, ts, is_out, lead(ts) over (partition by book_id order by ts) as out_until from f where is_out <> was_out)
+select book_id, ts as out_from, out_until,
+  (select count(*) from requests r where r.book_id = p.book_id and r.request_ts > p.ts and (p.out_until is null or r.request_ts <= p.out_until)) as n_requests
+from p where is_out
+"""

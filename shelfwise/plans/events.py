@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import events
 from shelfwise.session import run_folder
+from shelfwise.sources.sinks import write_table
 from shelfwise.sources.tables import load_table, table_path
 from shelfwise.streaming import log_stream as ls
 
@@ -26,8 +27,10 @@ def circulation_events(spark: SparkSession, root: str) -> DataFrame:
     return events.circulation_events(load_table(spark, root, "loans"), load_table(spark, root, "queues"))
 
 
-def fold_events(spark: SparkSession, root: str) -> DataFrame:
-    loans, _holds = events.fold_events(load_table(spark, root, "lending_log"))
+def fold_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Loans rebuilt from the event log; the holds rebuilt with them are stored under ``out`` as ``queues``."""
+    loans, holds = events.fold_events(load_table(spark, root, "lending_log"))
+    write_table(holds, out or run_folder(spark, "fold_events"), "queues", mode="errorifexists")
     return loans
 
 

@@ -1,24 +1,30 @@
 """Jobs that build and store library tables.
 
 Outputs go to a folder given by the caller, or to a fresh run folder under
-the session's shared checkpoint folder.  Tables are only ever created, never
-replaced: a job refuses to write over a table that already exists.  Each job validates before it
-writes, writes parents before children, and returns what it stored, read
-back from storage.
+the session's shared checkpoint folder.  Files are only ever created, never
+replaced.  Each job validates before it writes, writes parents before
+children, and returns what it stored, read back from storage.
+
+A stored library is a database of Spark's catalogue (see ``sources.sinks``).
+Jobs that fill or change one take its name; without a name they work on a new
+one, which starts from the tables under ``root``.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from shelfwise.config import AS_OF, DEFAULT_POLICY, ORIGIN, Policy
 from shelfwise.operators import catalog, history, quality
-from shelfwise.schema import LIBRARY_TABLES, SCHEMAS
+from shelfwise.schema import LIBRARY_TABLES, PRIMARY_KEYS, SCHEMAS
 from shelfwise.session import cut_lineage, run_folder
 from shelfwise.sources.catalog_csv import read_catalog_csv
-from shelfwise.sources.sinks import adopt_load, current_load, extend_load, read_stored, store_load, write_table
+from shelfwise.sources.sinks import adopt_tables, is_stored, read_stored, store_batch, store_library, write_table
 from shelfwise.sources.tables import load_table, load_tables
 
 _LOAD_RESULT = StructType([
@@ -33,6 +39,18 @@ def _target(spark: SparkSession, out: str | None, job: str) -> str:
     return out if out is not None else run_folder(spark, job)
 
 
+def _library(spark: SparkSession, root: str, folder: str, database: str | None) -> str:
+    """The named stored library; if it isn't there yet, it starts from the tables under ``root``."""
+    database = database or _new_name()
+    if not is_stored(spark, database):
+        adopt_tables(spark, root, folder, database)
+    return database
+
+
+def _new_name() -> str:
+    return f"library_{uuid.uuid4().hex}"
+
+
 def load_catalog(
     spark: SparkSession, root: str, out: str | None = None, max_books: int | None = 300, seed: int = 7
 ) -> DataFrame:
@@ -82,14 +100,13 @@ def split_valid_loans(spark: SparkSession, root: str, out: str | None = None) ->
     return flagged.select("loan_id", "valid", "reason")
 
 
-def build_library_database(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Validate the six tables together and store them only when all pass.
+def build_library_database(spark: SparkSession, root: str, out: str | None = None, database: str | None = None) -> DataFrame:
+    """Validate the six tables together and store them as ``database`` only when all pass.
 
     Validation runs first and only its counts reach the driver.  With no
-    violation the six tables are stored as a new load, which becomes the
-    current one when it is complete (``sources.sinks.current_load``).  With any
-    violation nothing is written.  So loads can be repeated, also after one
-    that failed.
+    violation the six stored tables are dropped and recreated with these rows.
+    With any violation nothing is written and they stay as they were.  A load
+    can be repeated, also after one that stopped halfway.
     """
     target = _target(spark, out, "build_library_database")
     t = load_tables(spark, root, LIBRARY_TABLES)
@@ -106,7 +123,7 @@ def build_library_database(spark: SparkSession, root: str, out: str | None = Non
     violations = {name: int(totals[name]["violations"]) if name in totals else 0 for name in LIBRARY_TABLES}
     ok = sum(violations.values()) == 0
     if ok:
-        store_load(t, target)
+        store_library(t, target, database or _new_name())
     rows = [Row(name, counts[name], violations[name], ok) for name in LIBRARY_TABLES]
     return spark.createDataFrame(rows, _LOAD_RESULT)
 
@@ -133,19 +150,19 @@ def append_history_batch(
     at: str = AS_OF,
     origin: str = ORIGIN,
     policy: Policy = DEFAULT_POLICY,
+    database: str | None = None,
+    batch: str = "history",
 ) -> DataFrame:
-    """Add the raw holds and loans under ``root`` to the library stored in ``out``, all or nothing.
+    """Add the raw holds and loans under ``root`` to the stored library ``database``, all or nothing.
 
-    A library that has no load yet starts from the tables under ``root``.  The
-    batch is numbered after the stored rows and checked against them before
+    The batch is numbered after the stored rows and checked against them before
     anything is written.  Returns its loans, each with the first reason against
-    it, and whether the batch was accepted.  The rows of an accepted batch
-    appear together, so one that stopped halfway can simply be run again.
+    it, and whether the batch was accepted.  The same ``batch`` again replaces its
+    own rows, so one that stopped halfway can simply be run again.
     """
     target = _target(spark, out, "append_history_batch")
-    if current_load(spark, target) is None:
-        adopt_load(spark, target, root)
-    books, users, stored_queues, stored_loans = (read_stored(spark, target, n) for n in ("books", "users", "queues", "loans"))
+    database = _library(spark, root, target, database)
+    books, users, stored_queues, stored_loans = (read_stored(spark, database, n, batch) for n in ("books", "users", "queues", "loans"))
     loans, queues = history.load_history(
         load_table(spark, root, "loan_hours"), load_table(spark, root, "hold_hours"), at, origin, policy
     )
@@ -157,5 +174,44 @@ def append_history_batch(
         and quality.unknown_references(queues, "user_id", users, "user_id", "missing").isEmpty()
     )
     if accepted:
-        extend_load({"queues": queues, "loans": checked}, target)
+        store_batch({"queues": queues, "loans": checked}, target, database, batch)
     return checked.withColumn("accepted", F.lit(accepted))
+
+
+def refresh_catalog(
+    spark: SparkSession, root: str, out: str | None = None, seed: int = 7, database: str | None = None, batch: str = "catalog"
+) -> DataFrame:
+    """Add the titles and categories of the catalogue export under ``root`` that the stored library lacks.
+
+    Stored rows and ids stay as they are.  Returns the new books.  A batch that
+    stopped halfway can be run again; give each later export a name of its own.
+    """
+    target = _target(spark, out, "refresh_catalog")
+    database = _library(spark, root, target, database)
+    books, categories, libraries = (read_stored(spark, database, n, batch) for n in ("books", "categories", "libraries"))
+    new_books, new_categories = catalog.new_titles(load_table(spark, root, "catalog_feed"), books, categories, libraries, seed)
+    store_batch({"categories": new_categories, "books": new_books}, target, database, batch)
+    return new_books
+
+
+def repair_library(spark: SparkSession, root: str, out: str | None = None, database: str | None = None) -> DataFrame:
+    """Store the rows that can stay as the library ``database`` and the others, with their reason, in quarantine.
+
+    Tables are repaired parents first, each against the parents that stay.  The
+    removed rows of a table lie with all columns in ``<out>/quarantine/<name>.parquet``.
+    Returns one row for each of them.
+    """
+    target = _target(spark, out, "repair_library")
+    kept: dict[str, DataFrame] = {}
+    removed = []
+    for name in LIBRARY_TABLES:
+        judged = cut_lineage(quality.find_faults(name, load_table(spark, root, name), kept))
+        kept[name] = judged.where("reason is null").select(*SCHEMAS[name].fieldNames())
+        write_table(judged.where("reason is not null"), f"{target}/quarantine", name, mode="errorifexists")
+        removed.append(judged.where("reason is not null").select(
+            F.lit(name).alias("table_name"), F.col(PRIMARY_KEYS[name]).alias("row_key"), "reason"))
+    broken = quality.validate_library(kept).collect()  # at most one row for each table and rule
+    if broken:
+        raise RuntimeError(f"repaired tables still break rules: {broken}")
+    store_library(kept, target, database or _new_name())
+    return reduce(DataFrame.unionByName, removed)

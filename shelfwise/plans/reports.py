@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.config import AS_OF, FIRST_DAY, LAST_DAY
-from shelfwise.operators import approx, reports
+from shelfwise.operators import approx, readers, reports
 from shelfwise.sources.tables import load_table
 
 
@@ -143,3 +143,7 @@ def branch_utilization_daily(
     return reports.branch_utilization_daily(
         *_t(spark, root, "loans", "books", "libraries"), first_day=first_day, last_day=last_day
     )
+
+
+def also_borrowed_books(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return readers.also_borrowed(*_t(spark, root, "loans", "users"), k=k)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.config import AS_OF
-from shelfwise.operators import graph, history, reports, state
+from shelfwise.operators import graph, history, reports, state, stock
 from shelfwise.session import cut_lineage, run_folder
 from shelfwise.sources.tables import load_table, table_path
 
@@ -109,3 +109,11 @@ def request_wait_to_loan(spark: SparkSession, root: str, out: str | None = None)
     )
     monthly.write.parquet(table_path(out or run_folder(spark, "request_wait_to_loan"), "request_waits"))
     return waits
+
+
+def assign_copies(spark: SparkSession, root: str) -> DataFrame:
+    return stock.assign_copies(*_t(spark, root, "loans"))
+
+
+def stock_out_periods(spark: SparkSession, root: str) -> DataFrame:
+    return stock.stock_out_periods(*_t(spark, root, "loans", "books", "requests"))

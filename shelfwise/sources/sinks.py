@@ -1,10 +1,10 @@
 """Writing the library tables.
 
-Parquet has no multi-table transaction, so a load validates everything first
-(see ``plans.loading.build_library_database``), writes all tables to a folder
-of their own, parents before children, and is listed last.  Readers take the
-latest listed load, so a load that stops halfway is never seen, can be run
-again, and nothing stored is ever deleted or replaced.
+A stored library is a database of Spark's catalogue with the six tables as
+external Parquet tables, so any Spark reader uses them by name.  Each load and
+each batch is written to a folder of its own first and then made a partition of
+its tables, which changes the catalogue only.  Nothing half written is ever
+seen, a load or batch can be repeated, and no file is deleted.
 """
 
 from __future__ import annotations
@@ -12,35 +12,20 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.time import month_label
 from shelfwise.schema import LIBRARY_TABLES, SCHEMAS
-from shelfwise.sources.tables import load_table, read_if_stored, table_path
+from shelfwise.sources.tables import load_table, table_path
 
-# Start column used to partition each fact table by month.
-_FACT_MONTH = {"loans": "loan_start", "queues": "queue_start"}
-# Complete loads in the order they were made; one that adds rows to the load before it names their tables.
-_LOADS = "number long, folder string, added array<string>"
-
-
-def _partitioned(name: str, df: DataFrame) -> tuple[DataFrame, list[str]]:
-    start = _FACT_MONTH.get(name)
-    if start is None:
-        return df, []
-    return df.withColumn("start_month", F.coalesce(month_label(start), F.lit("none"))), ["start_month"]
+# Partition of the rows that a library was loaded with; later batches have partitions of their own.
+FIRST_BATCH = "first"
 
 
 def write_table(df: DataFrame, root: str, name: str, mode: str = "append") -> None:
-    """Write one table under ``root``; facts are partitioned by start month."""
-    out, parts = _partitioned(name, df)
-    writer = out.write.mode(mode)
-    if parts:
-        writer = writer.partitionBy(*parts)
-    writer.parquet(table_path(root, name))
+    """Write one table under ``root``."""
+    df.write.mode(mode).parquet(table_path(root, name))
 
 
 def create_empty_tables(spark: SparkSession, root: str) -> None:
@@ -53,72 +38,84 @@ def create_empty_tables(spark: SparkSession, root: str) -> None:
         write_table(spark.createDataFrame([], SCHEMAS[name]), root, name, mode="errorifexists")
 
 
-def append_tables(tables: Mapping[str, DataFrame], root: str) -> None:
-    """Append the given library tables, parents first.
+def _declared(name: str, df: DataFrame) -> DataFrame:
+    """The declared columns in their order and types, so a stray column or a widened type never reaches disk."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name]])
 
-    Each frame is selected in its declared column order and cast to the
-    declared types, so a stray column or a widened type never reaches disk.
-    """
+
+def append_tables(tables: Mapping[str, DataFrame], root: str) -> None:
+    """Append the given library tables under ``root``, parents first."""
     for name in LIBRARY_TABLES:
         if name in tables:
-            df = tables[name].select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name]])
-            write_table(df, root, name, mode="append")
+            write_table(_declared(name, tables[name]), root, name, mode="append")
 
 
-def _new_folder() -> str:
-    return f"loads/{uuid.uuid4().hex}"
+def _write_batch(tables: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
+    paths = {}
+    for name in LIBRARY_TABLES:
+        if name in tables:
+            paths[name] = table_path(f"{folder.rstrip('/')}/{uuid.uuid4().hex}", name)
+            _declared(name, tables[name]).write.parquet(paths[name])
+    return paths
 
 
-def _publish(spark: SparkSession, root: str, folder: str, added: list[str] | None = None) -> None:
-    number = (_loads(spark, root).agg(F.max("number")).first()[0] or 0) + 1
-    spark.createDataFrame([(number, folder, added)], _LOADS).coalesce(1).write.mode("append").parquet(table_path(root, "load_list"))
+def _point_to(spark: SparkSession, database: str, name: str, batch: str, path: str) -> None:
+    place = f"partition (batch = '{batch}')"
+    # A batch that is already there is pointed to its new rows.
+    spark.sql(f"alter table {database}.{name} add if not exists {place} location '{path}'")
+    spark.sql(f"alter table {database}.{name} {place} set location '{path}'")
 
 
-def store_load(tables: Mapping[str, DataFrame], root: str) -> str:
-    """Write the six tables as a new load under ``root`` and make it the current one; returns its folder."""
-    spark = next(iter(tables.values())).sparkSession
-    folder = _new_folder()
-    create_empty_tables(spark, f"{root}/{folder}")
-    append_tables(tables, f"{root}/{folder}")
-    _publish(spark, root, folder)
-    return f"{root}/{folder}"
+def _create(spark: SparkSession, paths: Mapping[str, str], folder: str, database: str) -> None:
+    """Drop the six tables of ``database`` and create them anew over the Parquet folders in ``paths``.
 
+    The tables are external: dropping them leaves their files alone.
+    """
+    spark.sql(f"create database if not exists {database} location '{folder.rstrip('/')}/{database}'")
+    for name in LIBRARY_TABLES:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SCHEMAS[name])
+        spark.sql(f"drop table if exists {database}.{name}")
+        spark.sql(f"create table {database}.{name} ({columns}, batch string) using parquet partitioned by (batch) "
+                  f"location '{folder.rstrip('/')}/{database}/{name}-{uuid.uuid4().hex}'")
+        _point_to(spark, database, name, FIRST_BATCH, paths[name])
 
-def adopt_load(spark: SparkSession, root: str, folder: str) -> None:
-    """Make tables that are stored in another ``folder`` the current load of ``root``, without copying them."""
-    _publish(spark, root, folder if "://" in folder else posixpath.abspath(folder))
 
+def _is_flat_folder(df: DataFrame, path: str) -> bool:
+    """Whether all files lie directly in ``path``, as a partition of a table needs them."""
+    return {posixpath.basename(posixpath.dirname(file)) for file in df.inputFiles()} == {posixpath.basename(path.rstrip("/"))}
 
-def extend_load(tables: Mapping[str, DataFrame], root: str) -> None:
-    """Add rows to some tables of the current load: all of them are seen at once, or none if the write stops halfway.
 
-    One writer at a time, as for any numbered table.
-    """
-    folder = _new_folder()
-    append_tables(tables, f"{root}/{folder}")
-    _publish(next(iter(tables.values())).sparkSession, root, folder, [name for name in LIBRARY_TABLES if name in tables])
+def adopt_tables(spark: SparkSession, root: str, folder: str, database: str) -> None:
+    """Create ``database`` over the tables under ``root``; only single files and tables with subfolders are copied."""
+    paths = {name: table_path(root, name) for name in LIBRARY_TABLES}
+    tables = {name: load_table(spark, root, name) for name in LIBRARY_TABLES}
+    moved = {name: df for name, df in tables.items() if not _is_flat_folder(df, paths[name])}
+    _create(spark, paths | _write_batch(moved, folder), folder, database)
 
 
-def _resolve(root: str, folder: str) -> str:
-    return folder if "://" in folder else posixpath.join(root, folder)
+def store_library(tables: Mapping[str, DataFrame], folder: str, database: str) -> None:
+    """Replace the six stored tables of ``database`` by ``tables``, whatever they held; files go under ``folder``."""
+    spark = next(iter(tables.values())).sparkSession
+    _create(spark, _write_batch(tables, folder), folder, database)
 
 
-def current_load(spark: SparkSession, root: str) -> str | None:
-    """Folder of the latest complete load under ``root``; None if there is none."""
-    last = _loads(spark, root).where("added is null").orderBy(F.desc("number"), "folder").first()
-    return _resolve(root, last["folder"]) if last else None
+def store_batch(tables: Mapping[str, DataFrame], folder: str, database: str, batch: str) -> None:
+    """Add rows to some stored tables, parents first; the same ``batch`` again replaces its own rows."""
+    for name, path in _write_batch(tables, folder).items():
+        _point_to(next(iter(tables.values())).sparkSession, database, name, batch, path)
 
 
-def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table of the current load with the rows that were added to it since."""
-    loads = _loads(spark, root).orderBy("number", F.desc("folder")).collect()  # one row for each load
-    first = max(i for i, load in enumerate(loads) if load["added"] is None)
-    parts = [load for i, load in enumerate(loads) if i == first or i > first and name in load["added"]]
-    return reduce(DataFrame.unionByName, [load_table(spark, _resolve(root, p["folder"]), name) for p in parts])
+def is_stored(spark: SparkSession, database: str) -> bool:
+    """Whether ``database`` has all six tables."""
+    return all(spark.catalog.tableExists(f"{database}.{name}") for name in LIBRARY_TABLES)
 
 
-def _loads(spark: SparkSession, root: str) -> DataFrame:
-    return read_if_stored(spark, table_path(root, "load_list"), _LOADS)
+def read_stored(spark: SparkSession, database: str, name: str, without_batch: str | None = None) -> DataFrame:
+    """The rows of a stored table, perhaps without those of one batch."""
+    rows = spark.table(f"{database}.{name}")
+    if without_batch is not None:
+        rows = rows.where(F.col("batch") != without_batch)
+    return rows.select(*SCHEMAS[name].fieldNames())
 
 
 def export_jdbc(

@@ -30,16 +30,16 @@ def test_batches_are_added_whole_or_not_at_all(spark, tmp_path):
     # Made-up raw history for the test: borrower 1 holds book 1 and borrows it through the hold.
     spark.createDataFrame([(0, 0, 0, 1.0, 5.0)], SCHEMAS["hold_hours"]).write.parquet(f"{source}/hold_hours.parquet")
     spark.createDataFrame([(0, 0, 0, 5.0, 50.0, 0), (1, 0, 1, 6.0, None, None)], SCHEMAS["loan_hours"]).write.parquet(f"{source}/loan_hours.parquet")
-    for times in (1, 2):
-        result = loading.append_history_batch(spark, source, out=out).collect()
+    for batch, times in (("first week", 1), ("second week", 2), ("second week", 2)):  # the last one is run again
+        result = loading.append_history_batch(spark, source, out=out, database="growing", batch=batch).collect()
         assert [r.accepted for r in result] == [True, True] and [r.reason for r in result] == [None, None]
-        loans = read_stored(spark, out, "loans")
-        assert (loans.count(), read_stored(spark, out, "queues").count()) == (n_loans + 2 * times, n_queues + times)
+        loans = read_stored(spark, "growing", "loans")
+        assert (loans.count(), read_stored(spark, "growing", "queues").count()) == (n_loans + 2 * times, n_queues + times)
         assert loans.select("loan_id").distinct().count() == stored["loans"].select("loan_id").distinct().count() + 2 * times
     spark.createDataFrame([(2, 999, 0, 5.0, 50.0, 7)], SCHEMAS["loan_hours"]).write.mode("append").parquet(f"{source}/loan_hours.parquet")
-    result = loading.append_history_batch(spark, source, out=out).collect()
+    result = loading.append_history_batch(spark, source, out=out, database="growing", batch="third week").collect()
     assert {r.accepted for r in result} == {False} and sorted(str(r.reason) for r in result) == ["None", "None", "missing_user"]
-    assert read_stored(spark, out, "loans").count() == n_loans + 4
+    assert read_stored(spark, "growing", "loans").count() == n_loans + 4
 
 
 def test_many_returns_and_handoffs_at_one_instant(spark):

@@ -94,25 +94,24 @@ def test_valid_history_passes_audits(t):
 
 def test_build_library_database_can_be_repeated(spark, t, tmp_path):
     from shelfwise.plans import loading
-    from shelfwise.sources.sinks import current_load, write_table
-    from shelfwise.sources.tables import load_table
+    from shelfwise.sources.sinks import read_stored, write_table
     from tests.compare import rows_of
 
     src = str(tmp_path / "src")
     for name in ("libraries", "categories", "books", "users", "queues", "loans"):
         write_table(t[name], src, name, mode="overwrite")
     target = str(tmp_path / "db")
-    result = {r.table_name: r for r in loading.build_library_database(spark, src, out=target).collect()}
+    result = {r.table_name: r for r in loading.build_library_database(spark, src, out=target, database="repeated").collect()}
     assert all(r.written and r.violation_count == 0 for r in result.values())
     assert result["loans"].row_count == 6 and result["queues"].row_count == 4
     for name in ("libraries", "categories", "books", "users", "queues", "loans"):
-        assert rows_of(load_table(spark, current_load(spark, target), name)) == rows_of(t[name])
+        assert rows_of(read_stored(spark, "repeated", name)) == rows_of(t[name])
 
     # The same load again stores the same tables once more.
-    first = current_load(spark, target)
-    assert all(r.written for r in loading.build_library_database(spark, src, out=target).collect())
-    assert current_load(spark, target) != first
-    assert rows_of(load_table(spark, current_load(spark, target), "loans")) == rows_of(t["loans"])
+    first = set(spark.table("repeated.loans").inputFiles())
+    assert all(r.written for r in loading.build_library_database(spark, src, out=target, database="repeated").collect())
+    assert first.isdisjoint(spark.table("repeated.loans").inputFiles())
+    assert rows_of(read_stored(spark, "repeated", "loans")) == rows_of(t["loans"])
 
     # A second source with a loan pointing at a missing book must not touch the stored tables.
     bad = str(tmp_path / "bad")
@@ -121,10 +120,10 @@ def test_build_library_database_can_be_repeated(spark, t, tmp_path):
     orphan = t["loans"].limit(1).selectExpr(
         "99 as loan_id", "77 as book_id", "user_id", "queue_id", "loan_start", "loan_due", "loan_end")
     write_table(t["loans"].unionByName(orphan), bad, "loans", mode="overwrite")
-    refused = {r.table_name: r for r in loading.build_library_database(spark, bad, out=target).collect()}
+    refused = {r.table_name: r for r in loading.build_library_database(spark, bad, out=target, database="repeated").collect()}
     assert not any(r.written for r in refused.values())
     assert refused["loans"].violation_count == 1
-    assert rows_of(load_table(spark, current_load(spark, target), "loans")) == rows_of(t["loans"])
+    assert rows_of(read_stored(spark, "repeated", "loans")) == rows_of(t["loans"])
 
 
 def test_component_ids_beyond_double_precision(spark):

@@ -45,6 +45,7 @@ CASES = [
                             "oldest_due timestamp_ntz"),
     ("hold_service_by_category", "category_id bigint, category_name string, month string, holds_placed bigint, "
                                  "holds_served bigint, served_share double, avg_wait_us bigint"),
+    ("also_borrowed_books", "book_id bigint, place int, other_book_id bigint, shared bigint, score double"),
 ]
 
 

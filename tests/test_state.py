@@ -37,6 +37,7 @@ CASES = [
     ("co_borrow_components", "book_id bigint, component_id bigint, component_size bigint"),
     ("branch_rebalance_candidates", "title string, n_books bigint, idle_branches bigint, idle_copies bigint, "
                                     "waiting_branches bigint, waiting_holds bigint"),
+    ("stock_out_periods", "book_id bigint, out_from timestamp_ntz, out_until timestamp_ntz, n_requests bigint"),
 ]
 
 
