@@ -1,10 +1,10 @@
 """Byte-pair encoding and decoding of texts with a word-level vocabulary file.
 
 The file is a ``tokenizers`` JSON file whose model is BPE with an end-of-word
-suffix.  The encoder never replays merges.  An Aho-Corasick automaton lists all
-vocabulary tokens in a word; starting from the longest token at each position,
-a token is accepted if it can stand next to its left neighbour in a merged
-result, else the next shorter one is tried, else the neighbour is taken back.
+suffix.  The encoder never replays merges.  An Aho-Corasick automaton finds the
+longest vocabulary token at a position.  A token is accepted if it can stand
+next to its left neighbour in a merged result, else the next shorter one is
+tried (a table has it for each token), else the neighbour is taken back.
 Each position is given up at most once, so the work is linear in the word's
 length.  Two tokens can stand side by side exactly if no merge across their
 border would have come before the merges that built them; the answers are kept
@@ -17,8 +17,11 @@ offsets.
 from __future__ import annotations
 
 import json
+import os
+import sys
 import unicodedata
-from struct import pack
+from array import array
+from string import punctuation
 
 import ahocorasick
 import numpy as np
@@ -43,6 +46,14 @@ def _byte_characters() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
+def _pack(ids: list[int]) -> bytes:
+    """Little-endian unsigned 32-bit integers."""
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
+
+
 class BytePairTokenizer:
     """Encodes and decodes texts; built from the content of a vocabulary file."""
 
@@ -52,6 +63,7 @@ class BytePairTokenizer:
         self.suffix = model["end_of_word_suffix"]
         ids = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self._special_start = os.path.commonprefix(list(self.special))
         self._special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         size = max([*ids.values(), *self.special.values()]) + 1
@@ -85,6 +97,11 @@ class BytePairTokenizer:
             reachable[t] = reachable[x] and reachable[y] and self._stays_split(x, y, rank)
         self.length = [len(s) for s in symbols]
         self.whole_words = {s: i for i, s in enumerate(symbols) if s and reachable[i]}
+        # The longest token that a token begins with; -1 if there is none.
+        self.shorter = [-1] * size
+        for token_symbols, i in self.whole_words.items():
+            beginnings = (self.whole_words.get(token_symbols[:n], -1) for n in range(len(token_symbols) - 1, 0, -1))
+            self.shorter[i] = next((t for t in beginnings if t >= 0), -1)
 
     def _stays_split(self, a: int, b: int, limit: float = float("inf")) -> bool:
         """Whether no merge across the border of ``a`` and ``b`` comes before rank ``limit`` and the merges inside them."""
@@ -100,66 +117,63 @@ class BytePairTokenizer:
             else:
                 limit, b = self.built[b] + 1, self.left[b]
 
-    def _compatible(self, a: int, b: int) -> bool:
-        answer = self.compatible_pairs.get((a, b))
-        if answer is None:
-            answer = self.compatible_pairs[a, b] = self._stays_split(a, b)
-        return answer
-
     def _encode_word(self, word: str) -> list[int]:
         """Ids of one lower-cased word."""
-        word = word.encode("utf-8", "replace").decode("latin-1")  # one character for each byte
+        if not word.isascii():
+            word = word.encode("utf-8", "replace").decode("latin-1")  # one character for each byte
         word = word[:-1] + chr(ord(word[-1]) + _LAST)
         whole = self.whole_words.get(word)
         if whole is not None:
             return [whole]
-        n = len(word)
-        by_start: list[list[int]] = [[] for _ in range(n)]
-        for end, (token, length) in self.matcher.iter(word):
-            by_start[end + 1 - length].append(token)
+        n, length, shorter, pairs, matches = len(word), self.length, self.shorter, self.compatible_pairs, self.matcher.iter_long
         tokens: list[int] = []
-        tried: list[int] = []
         given_up = bytearray(n + 1)
-        at, k = 0, len(by_start[0]) - 1
-        while at < n:
-            here = by_start[at]
-            while k >= 0 and (given_up[at + self.length[here[k]]] or tokens and not self._compatible(tokens[-1], here[k])):
-                k -= 1
-            if k >= 0:
-                tokens.append(here[k])
-                tried.append(k)
-                at += self.length[here[k]]
-                k = len(by_start[at]) - 1 if at < n else 0
+        at, last, token = 0, -1, next(matches(word))[1]
+        while True:
+            while token >= 0:
+                if not given_up[at + length[token]]:
+                    fits = last < 0 or pairs.get((last, token))
+                    if fits is None:
+                        fits = pairs[last, token] = self._stays_split(last, token)
+                    if fits:
+                        break
+                token = shorter[token]
+            if token >= 0:
+                tokens.append(token)
+                at += length[token]
+                if at == n:
+                    return tokens
+                last, token = token, next(matches(word, at))[1]
             else:
                 given_up[at] = 1
-                at -= self.length[tokens.pop()]
-                k = tried.pop()
-        return tokens
+                at -= length[last]
+                token = shorter[tokens.pop()]
+                last = tokens[-1] if tokens else -1
 
     def _encode_piece(self, piece: str) -> bytes:
         """Ids of a piece of text that no word crosses, as little-endian 32-bit integers."""
-        found: list[int] = []
-        parts = self._special_pattern.split(piece) if any(special in piece for special in self.special) else (piece,)
-        for part in parts:
-            if part in self.special:
-                found.append(self.special[part])
-                continue
-            # Lower-casing goes character by character: a final sigma has no form of its own.
-            part = unicodedata.normalize("NFC", part)
-            part = "".join(map(str.lower, part)) if "Σ" in part else part.lower()
-            for word in _WORD.findall(part):
-                found += self._words[word]
-        return pack(f"<{len(found)}I", *found)
+        if self._special_start in piece and self._special_pattern.search(piece):
+            parts = self._special_pattern.split(piece)
+            return b"".join([_pack([self.special[p]]) if p in self.special else self._pieces[p] for p in parts if p])
+        lower = piece if piece.isascii() else unicodedata.normalize("NFC", piece)
+        # Lower-casing goes character by character: a final sigma has no form of its own.
+        lower = "".join(map(str.lower, lower)) if "Σ" in lower else lower.lower()
+        if lower.isalpha():
+            return _pack(self._encode_word(lower)) if lower == piece else self._pieces[lower]
+        word = lower.rstrip(punctuation)
+        if word.isalpha():
+            return self._pieces[word] + self._pieces[lower[len(word) :]]
+        words = _WORD.findall(lower)
+        return _pack(self._encode_word(piece)) if words == [piece] else b"".join([self._pieces[word] for word in words])
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
         if self._pieces is None:  # built where it is used: automata are not sent between machines
             self.matcher = ahocorasick.Automaton()
             for symbols, token in self.whole_words.items():
-                self.matcher.add_word(symbols, (token, len(symbols)))
+                self.matcher.add_word(symbols, token)
             self.matcher.make_automaton()
-            self._words, self._pieces = WordTable(self._encode_word), WordTable(self._encode_piece)
-        self._words.trim()
+            self._pieces = WordTable(self._encode_piece, max_words=300_000)
         self._pieces.trim()
         if len(self.compatible_pairs) > MAX_WORDS:
             self.compatible_pairs.clear()
@@ -183,7 +197,7 @@ class BytePairTokenizer:
         return self.letters[places].tobytes()[:-1]
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("matcher", "_words", "_pieces")} | {"_pieces": None}
+        return {k: v for k, v in self.__dict__.items() if k not in ("matcher", "_pieces")} | {"_pieces": None}
 
 
 def load_tokenizer(spark: SparkSession, path: str):
