@@ -102,6 +102,12 @@ class LibraryTokenizer:
         cuts = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(texts)]
         return pa.concat_arrays([self._encode_texts(texts[a:b]) for a, b in zip(cuts, cuts[1:])])
 
+    def id_type(self, *more_ids: int) -> str:
+        """The smallest type that holds all ids of the vocabulary and ``more_ids``."""
+        spec = json.loads(self.vocabulary_json)
+        largest = max(*spec["model"]["vocab"].values(), *(token["id"] for token in spec["added_tokens"]), *more_ids)
+        return "<u2" if largest < 1 << 16 else "<u4"
+
     def __getstate__(self) -> dict:
         return {"vocabulary_json": self.vocabulary_json, "_words": None}
 
@@ -112,28 +118,35 @@ def load_library_tokenizer(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(LibraryTokenizer(f.read()))
 
 
-def _encode(text: Column | str, tokenizer, end_id: int) -> Column:
+def _encode(text: Column | str, tokenizer, end_id: int, id_type: str) -> Column:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pc.binary_join_element_wise(tokenizer.value.encode(texts), end, b"")
+        ended = pc.binary_join_element_wise(tokenizer.value.encode(texts), end, b"")
+        _, offsets, packed = ended.buffers()
+        offsets = np.frombuffer(offsets, dtype=np.int32)[: len(ended) + 1]
+        ids = np.frombuffer(packed, dtype="<u4")[: offsets[-1] // 4].astype(id_type)
+        return pa.Array.from_buffers(pa.binary(), len(ended), [None, pa.py_buffer(offsets // 4 * ids.itemsize), pa.py_buffer(ids)])
 
     return encode(text)
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, dtype=np.int64)
-    for batch in batches:
-        packed = b"".join(batch.column("ids").to_pylist())
-        more = np.bincount(np.frombuffer(packed, dtype="<u4"), minlength=len(counts))
-        more[: len(counts)] += counts
-        counts = more
-    used = np.flatnonzero(counts)
-    yield pa.record_batch({"id": pa.array(used, pa.int64()), "n": pa.array(counts[used], pa.int64())})
+def _count_ids(id_type: str) -> callable:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            packed = b"".join(batch.column("ids").to_pylist())
+            more = np.bincount(np.frombuffer(packed, dtype=id_type), minlength=len(counts))
+            more[: len(counts)] += counts
+            counts = more
+        used = np.flatnonzero(counts)
+        yield pa.record_batch({"id": pa.array(used, pa.int64()), "n": pa.array(counts[used], pa.int64())})
+
+    return count
 
 
-def _pack_blocks(code) -> callable:
+def _pack_blocks(code, id_type: str) -> callable:
     """Joins documents that follow each other into blocks."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +172,7 @@ def _pack_blocks(code) -> callable:
                 if docs and (size >= BLOCK_IDS or at != docs[-1][1] + 1):
                     yield block()
                     docs, size = [], 0
-                ids = np.frombuffer(packed.as_py(), dtype="<u4")
+                ids = np.frombuffer(packed.as_py(), dtype=id_type)
                 docs.append((part.as_py(), at, doc_id.as_py(), ids))
                 size += len(ids)
         if docs:
@@ -172,28 +185,26 @@ def write_token_files(docs: DataFrame, path: str, tokenizer, end_id: int, text:
     """Encode every text, end it with ``end_id`` and write all ids under ``path`` by ascending document id.
 
     A missing text gives the end id alone.  Rows with the same document id
-    stay separate and are ordered by their text; a NULL id comes first.  The
-    scratch copy of the ids lies beside the result, in ``path/ids``.
+    stay separate and are ordered by a hash of their text; a NULL id comes first.
+    Texts are encoded where they are read, and only their ids are put in order.
+    The scratch copy of the ids lies beside the result, in ``path/ids``.
     """
     spark = docs.sparkSession
-    tie = F.xxhash64(F.col(text))
-    (
-        docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), tie.alias("tie"))
-        .repartitionByRange("doc_id", "tie")
-        .sortWithinPartitions("doc_id", "tie", "text")
-        .select("doc_id", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("position"),
-                _encode("text", tokenizer, end_id).alias("ids"))
-        .write.option("compression", "zstd").parquet(f"{path}/ids")
-    )
+    id_type = tokenizer.value.id_type(end_id)
+    encoded = _encode(F.col(text), tokenizer, end_id, id_type).alias("ids")
+    docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("tie"), encoded).write.option("compression", "zstd").parquet(f"{path}/ids")
     ids = spark.read.parquet(f"{path}/ids")
     # At most one row for each id of the vocabulary.
-    counted = ids.select("ids").mapInArrow(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    counted = ids.select("ids").mapInArrow(_count_ids(id_type), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(max((r["id"] for r in counted), default=0) + 1, dtype=np.int64)
     for r in counted:
         counts[r["id"]] = r["n"]
     lengths = code_lengths(counts, max(16, len(counts).bit_length()))
     code = spark.sparkContext.broadcast(HuffmanCode(lengths))
-    ids.mapInArrow(_pack_blocks(code), _BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
+    ordered = ids.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie", "ids").select(
+        "doc_id", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("position"), "ids"
+    )
+    ordered.mapInArrow(_pack_blocks(code, id_type), _BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
     spark.createDataFrame([(bytearray(lengths.tobytes()),)], "lengths binary").coalesce(1).write.parquet(f"{path}/code")
 
 
