@@ -75,7 +75,7 @@ def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def score_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of three quarters of the documents."""
     docs, labels = _read(spark, root, "documents").select("doc_id", "text"), _read(spark, root, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.join(labels, "doc_id").where(_remainder(4) != 2))
+    model = toxicity.train(docs, labels.where(_remainder(4) != 2))
     scored = docs.select("doc_id", toxicity.score_toxicity(F.col("text"), model).alias("found"))
     return scored.select(
         "doc_id", (_remainder(4) == 2).alias("held_out"), "found.score",

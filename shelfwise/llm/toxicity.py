@@ -2,7 +2,9 @@
 
 A document is a bag of sentences.  Each sentence has a probability of being
 toxic, from its words and their beginnings, and the document is toxic if any
-sentence is (noisy-or).  Only documents are labelled; the likelihood of their
+sentence is (noisy-or).  The longer the document, the less likely each of its
+sentences is toxic beforehand, so length alone makes no document toxic.  Only
+documents are labelled; the likelihood of their
 labels trains the sentence scores, which then also point out the sentences.
 """
 
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.samples import sample_texts
+from shelfwise.llm.samples import sample_labelled
 from shelfwise.llm.words import WordTable
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
@@ -64,6 +66,7 @@ class ToxicityModel:
             if words:
                 spans.append(m.span())
                 logits.append(sum(map(self._words.__getitem__, words)) + self.bias)
+        logits = np.array(logits) - np.log(max(1, len(spans)))
         scores = 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
         return [(a, b, p) for (a, b), p in zip(spans, scores.tolist())]
 
@@ -113,10 +116,11 @@ def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     feature, doc_of = np.array(features, dtype=np.int64), np.array(doc_of, dtype=np.int64)
     sentence = np.repeat(np.arange(n_sentences), counts)
     toxic = labels[doc_of] > 0
+    length = np.log(np.bincount(doc_of, minlength=len(texts))[doc_of])
     parameters = np.append(model.weights, model.bias)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
-        logit = np.bincount(sentence, parameters[feature], minlength=n_sentences) + parameters[-1]
+        logit = np.bincount(sentence, parameters[feature], minlength=n_sentences) + parameters[-1] - length
         p = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
         clean = np.bincount(doc_of, np.log1p(-np.minimum(p, 1 - 1e-12)), minlength=len(texts))  # log of no toxic sentence
         odds = np.exp(clean) / np.maximum(-np.expm1(clean), 1e-12)
@@ -129,15 +133,16 @@ def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     return ToxicityModel(parameters[:-1].astype(np.float32), float(parameters[-1]))
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", docs: int = TRAINING_DOCS):
-    """A broadcast model from documents with a 0/1 label.
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", total: int = TRAINING_DOCS):
+    """A broadcast model from documents and their 0/1 labels, which share ``key``.
 
-    At most ``docs`` distinct texts are used, some of each label, chosen by a hash
+    At most ``total`` distinct texts are used, some of each label, chosen by a hash
     of their text; rows without a text or label are left out.  Without both labels the model is constant.
     """
-    sample = sample_texts(labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")), docs)
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    sample = sample_labelled(texts, labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("label")), total)
     model = fit(sample["text"].tolist(), sample["label"].to_numpy(dtype=float))
-    return labelled.sparkSession.sparkContext.broadcast(model)
+    return docs.sparkSession.sparkContext.broadcast(model)
 
 
 def score_toxicity(text: Column, model, offending: float = 0.5) -> Column:
