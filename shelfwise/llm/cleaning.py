@@ -1,7 +1,8 @@
 """Quality rules: clean a text line by line, then judge what is left.
 
 Everything here is a built-in column expression.  A line is removed if it has
-no end of a sentence, looks like navigation, or carries boilerplate.  A
+no end of a sentence, looks like navigation, or carries boilerplate.  Lines that
+were wrapped in the middle of a sentence are judged together.  A
 document is rejected if that removes too much of its text, or if its words as a
 whole are too few or too repetitive.
 """
@@ -19,7 +20,16 @@ from pyspark.sql import functions as F
 BLANKS = r"[ \t-\r]+"
 SYMBOLS = "#*$%&|<>"
 # A sentence ends with one of these, perhaps inside closing quotes or brackets.  Lines without any are menus or titles.
-SENTENCE_END = r"[.!?…:;][\"'”’»)\]]*(?:[ \t-\r]|$)"
+END_MARKS = ".!?…:;؟۔।॥።"
+CLOSING = "\"'”’»)\\]"
+# These end a sentence without a blank behind them.
+WIDE_END_MARKS = "。！？．｡"
+SENTENCE_END = rf"[{END_MARKS}][{CLOSING}]*(?:[ \t-\r]|$)|[{WIDE_END_MARKS}]"
+# A line this long that ends in the middle of a sentence goes on in the next line.
+WRAPPED_CHARS = 50
+WRAPPED = rf"([^\n]{{{WRAPPED_CHARS - 1},}}[^\n{END_MARKS}{WIDE_END_MARKS}{CLOSING}])\n(?=[^\n])"
+# Stands for the line break inside a wrapped sentence; texts hardly have this character.
+_JOINT = "\ue000"
 # Phrases that web pages repeat around their text.
 BOILERPLATE = (
     "all rights reserved", "accept cookies", "cookie policy", "privacy policy", "terms of use", "terms of service",
@@ -77,6 +87,11 @@ def _good_line(line: Column) -> Column:
     return line.rlike(SENTENCE_END) & (count_symbols(line) <= MAX_SYMBOL_SHARE * F.length(line)) & ~shouted & ~boilerplate
 
 
+def _paragraphs(text: Column) -> Column:
+    """The lines of a text, those of a wrapped sentence joined."""
+    return F.split(F.regexp_replace(text, WRAPPED, f"$1{_JOINT}"), "\n")
+
+
 def judge_quality(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row per document: its word figures, its cleaned text and whether it is kept.
 
@@ -98,7 +113,7 @@ def judge_quality(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         count_repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
         F.length(F.array_join("lines", "\n")).alias("n_chars"),
-        F.array_join(F.filter("lines", _good_line), "\n").alias("clean_text"),
+        F.translate(F.array_join(F.filter(_paragraphs(F.array_join("lines", "\n")), _good_line), "\n"), _JOINT, "\n").alias("clean_text"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     enough = F.length("clean_text") >= (1 - MAX_LOST_SHARE) * F.col("n_chars")

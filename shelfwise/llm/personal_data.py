@@ -90,24 +90,29 @@ def pattern_spans(text: Column) -> Column:
 
 
 def _neighbours(found: DataFrame) -> DataFrame:
-    """``(value, context, term)``: the words around each value."""
+    """``(value, context, term, row, at)``: the words around each value, with their places."""
     def context(s: Column) -> Column:
         begin = F.greatest(s["start"] - CONTEXT, F.lit(0))
         return F.struct(s["value"], s["start"], s["end"], begin.alias("begin"),
                         F.substring(F.col("text"), begin + 1, s["end"] + CONTEXT - begin).alias("context"))
 
-    around = found.where(F.size("spans") > 0).select(F.explode(F.transform("spans", context)).alias("s"))
-    words = around.select("s.*").withColumn("word", F.explode(locate(F.col("context"), TERM, 4)))
+    row = F.monotonically_increasing_id().alias("row")
+    around = found.where(F.size("spans") > 0).select("text", "spans", row).select("row", F.explode(F.transform("spans", context)).alias("s"))
+    words = around.select("row", "s.*").withColumn("word", F.explode(locate(F.col("context"), TERM, 4)))
     start, end = F.col("begin") + F.col("word.start"), F.col("begin") + F.col("word.end")
     cut_off = ((F.col("word.start") == 0) & (F.col("begin") > 0)) | (F.col("word.end") == F.col("end") + CONTEXT - F.col("begin"))
     outside = (end <= F.col("start")) | (start >= F.col("end"))
-    return words.where(outside & ~cut_off).select("value", F.xxhash64("context").alias("context"), F.lower("word.value").alias("term"))
+    return words.where(outside & ~cut_off).select(
+        "value", F.xxhash64("context").alias("context"), F.lower("word.value").alias("term"), "row", start.alias("at")
+    )
 
 
 def _disclosing_terms(found: DataFrame) -> DataFrame:
     """``(term)``: the distinct words that disclose a value near them."""
     together = (
-        _neighbours(found).groupBy("value", "term", "context").agg(F.count(F.lit(1)).alias("n"))
+        # A word between two mentions of a value stands near it once.
+        _neighbours(found).groupBy("value", "term", "row", "at").agg(F.min("context").alias("context"))
+        .groupBy("value", "term", "context").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("value", "term").agg(F.sum("n").alias("n_near"), F.count(F.lit(1)).alias("n_contexts"))
         .where(F.col("n_contexts") >= MIN_CONTEXTS)
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -44,6 +45,17 @@ def test_quality_verdict(spark):
     assert found[1] == (True, prose) and not found[2][0] and found[3] == (True, prose)
 
 
+def test_wrapped_prose_and_other_scripts_are_kept(spark):
+    rng = random.Random(3)
+    sentence = lambda: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(rng.randint(8, 25))).capitalize() + "."
+    prose = [" ".join(sentence() for _ in range(12)) for _ in range(20)]
+    hindi = " ".join(" ".join("".join(rng.choices("कखगघचजटडतदनपबमयरलव", k=4)) for _ in range(9)) + "।" for _ in range(20))
+    menu = "\n".join(f"Item number {i} of the long list of things to buy in the shop" for i in range(30))
+    rows = [(i, t) for i, t in enumerate(prose)] + [(100 + i, textwrap.fill(t, 72)) for i, t in enumerate(prose)] + [(200, hindi), (201, textwrap.fill(hindi, 72)), (300, menu)]
+    found = {r.doc_id: (r.kept, r.clean_text) for r in cleaning.judge_quality(_docs(spark, rows)).collect()}
+    assert found == {i: (i != 300, text if i != 300 else "") for i, text in rows}
+
+
 def _components(rows, n):
     sets = {}
     for i, text in rows:
@@ -125,11 +137,25 @@ def test_toxicity_learns_sentences_from_document_labels(spark):
         sentences = [" ".join(rng.choices([f"w{chr(97 + i)}{chr(97 + j)}" for i in range(20) for j in range(20)], k=8)) for _ in range(5)]
         return ". ".join(sentences + ["you grubblig thing"] * toxic) + "."
     rows = [(text(i % 5 == 0), int(i % 5 == 0)) for i in range(500)]
-    model = toxicity.train(spark.createDataFrame([*rows, (None, 1), ("x", None)], "text string, toxic int"))
+    labelled = spark.createDataFrame([(i, *r) for i, r in enumerate([*rows, (None, 1), ("x", None)])], "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"))
     tests = spark.createDataFrame([(i, text(i % 2)) for i in range(40)] + [(100, None), (102, "")], "doc_id long, text string")
     for r in tests.select("doc_id", "text", toxicity.score_toxicity(tests.text, model).alias("f")).collect():
         assert (r.f.score >= 0.3) == (r.doc_id % 2 == 1)
         assert all("grubblig" in r.text[s.start : s.end] for s in r.f.sentences)
+    # Many harmless sentences together stay harmless; one toxic sentence among many is still found.
+    score = lambda text: 1 - np.prod([1 - p for _, _, p in model.value.sentences(text)])
+    long_text = " ".join(text(0) for _ in range(200))
+    assert score(long_text) < 0.1 and score(f"{long_text} you grubblig thing.") > score(long_text)
+
+
+def test_toxicity_gradient_reaches_the_most_likely_bias():
+    # Without any telling word, the bias alone must give the share of toxic documents, whatever their length.
+    texts = ["one two. " * (1 + i % 7) for i in range(200)]
+    labels = np.array([float(i % 4 == 0) for i in range(200)])
+    model = toxicity.fit(texts, labels)
+    scores = [1 - np.prod([1 - p for _, _, p in model.sentences(t)]) for t in texts]
+    assert abs(np.mean(scores) - 0.25) < 0.05
 
 
 def test_word_probabilities_equal_all_paths():
@@ -204,6 +230,30 @@ def test_words_that_disclose_a_person_are_masked_far_from_the_value(spark):
     assert spans[10] == [(4, 11, 19, "quixling"), (4, 36, 44, "quixling")]
 
 
+def test_disclosing_words_equal_a_count_of_all_places(spark):
+    # Made-up names and addresses: some names mostly stand near one address, others also elsewhere.
+    rng = random.Random(8)
+    rows = []
+    for i in range(300):
+        name, other = rng.choice(["Quixling", "Brumbold", "Tarnwick", "Fendrel"]), f"filler{i} " * 20
+        address = {"Quixling": "q@x.org", "Brumbold": "b@x.org"}.get(name, rng.choice(["t@x.org", "u@x.org"]))
+        near = rng.random() < {"Quixling": 0.9, "Brumbold": 0.3}.get(name, 0.5)
+        rows.append((i, f"{address} {name} {address}, {other}" if near else f"{other} {name} {i}"))
+    near, total, contexts = Counter(), Counter(), {}
+    for i, text in rows:
+        values = [(m.group(), *m.span()) for m in re.finditer(r"[a-z]@x\.org", text)]
+        for m in re.finditer(r"[^\W\d_][\w'-]+", text):
+            word = m.group().lower()
+            total[word] += 1
+            for value in {v for v, a, b in values if (m.end() <= a or m.start() >= b) and m.start() > max(a - 100, 0) - (a <= 100) and m.end() < b + 100}:
+                near[value, word] += 1
+                contexts.setdefault((value, word), set()).add(text[:120])
+    expected = {w for (v, w), n in near.items() if len(contexts[v, w]) >= 3 and 2 * n >= total[w]}
+    found = personal_data.find_personal_data(_docs(spark, rows)).collect()
+    assert {s.value for r in found for s in r.spans if s.kind == 4} == expected
+    assert "quixling" in expected and "brumbold" not in expected
+
+
 def test_licenses_come_from_the_file_or_the_nearest_folder(spark):
     files = spark.createDataFrame([
         ("LICENSE", "Released under the MIT License."), ("src/a.py", "print()"), ("src/lib/COPYING", "Licensed under the Apache License, Version 2.0."),
