@@ -27,7 +27,8 @@ WIDE_END_MARKS = "。！？．｡"
 SENTENCE_END = rf"[{END_MARKS}][{CLOSING}]*(?:[ \t-\r]|$)|[{WIDE_END_MARKS}]"
 # A line this long that ends in the middle of a sentence goes on in the next line.
 WRAPPED_CHARS = 50
-WRAPPED = rf"([^\n]{{{WRAPPED_CHARS - 1},}}[^\n{END_MARKS}{WIDE_END_MARKS}{CLOSING}])\n(?=[^\n])"
+# The line is looked at only from its break backwards, so long lines cost no more than short ones.
+WRAPPED = rf"\n(?<=[^\n]{{{WRAPPED_CHARS - 1}}}[^\n{END_MARKS}{WIDE_END_MARKS}{CLOSING}]\n)(?=[^\n])"
 # Stands for the line break inside a wrapped sentence; texts hardly have this character.
 _JOINT = "\ue000"
 # Phrases that web pages repeat around their text.
@@ -89,7 +90,7 @@ def _good_line(line: Column) -> Column:
 
 def _paragraphs(text: Column) -> Column:
     """The lines of a text, those of a wrapped sentence joined."""
-    return F.split(F.regexp_replace(text, WRAPPED, f"$1{_JOINT}"), "\n")
+    return F.split(F.regexp_replace(text, WRAPPED, _JOINT), "\n")
 
 
 def judge_quality(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
