@@ -173,3 +173,14 @@ union all select 'users', user_id, reason from r_users where reason is not null
 union all select 'queues', queue_id, reason from r_queues where reason is not null
 union all select 'loans', loan_id, reason from r_loans where reason is not null
 """
+
+_BLANK = r"[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+MERGE_BORROWER_ACCOUNTS_SQL = f"""
+with a as (select user_id, lower(regexp_replace(email, '^{_BLANK}|{_BLANK}$', '', 'g')) as address from users),
+k as (select user_id, min(user_id) over (partition by address) as kept_user_id from a where address != ''),
+l as (select user_id, count(distinct loan_id) as n_loans from loans group by user_id),
+q as (select user_id, count(*) as n_holds from queues group by user_id)
+select user_id, kept_user_id, coalesce(n_loans, 0) as n_loans, coalesce(n_holds, 0) as n_holds
+from k left join l using (user_id) left join q using (user_id) where user_id > kept_user_id
+"""

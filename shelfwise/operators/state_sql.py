@@ -298,3 +298,25 @@ select book_id, ts as out_from, out_until,
   (select count(*) from requests r where r.book_id = p.book_id and r.request_ts > p.ts and (p.out_until is null or r.request_ts <= p.out_until)) as n_requests
 from p where is_out
 """
+
+HOLD_READY_DATES_SQL = f"""
+with h as (
+  select queue_id, user_id, book_id, row_number() over (partition by book_id order by queue_start, queue_id) as place
+  from queues where queue_start <= {_T} and (queue_end is null or queue_end > {_T})
+),
+o as (
+  select distinct on (loan_id) book_id, greatest(loan_due, {_T}) as back
+  from loans where loan_start <= {_T} and (loan_end is null or loan_end > {_T})
+),
+free as (
+  select book_id, unnest(generate_series(1, total_quantity - coalesce(n, 0))) as i
+  from books left join (select book_id, count(*) as n from o group by book_id) using (book_id)
+),
+copies as (select book_id, back from o union all select book_id, {_T} from free),
+c as (
+  select book_id, back, row_number() over (partition by book_id order by back) as copy from copies
+),
+m as (select book_id, count(*) as m from copies group by book_id)
+select queue_id, user_id, h.book_id, place, back + to_days(cast(14 * ((place - 1) // m.m) as integer)) as ready_by
+from h left join m on h.book_id = m.book_id left join c on h.book_id = c.book_id and copy = 1 + (place - 1) % m.m
+"""

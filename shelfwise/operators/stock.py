@@ -1,4 +1,4 @@
-"""Which copy each loan used, and when a book had none left.
+"""Which copy each loan used, when a book had none left, and when waiting borrowers get one.
 
 Everything follows from running counts of starts and returns per book, which
 are cut by day (see ``running``), so a bestseller is spread over many tasks.
@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.config import AS_OF, DEFAULT_POLICY, Policy
+from shelfwise.functions.time import ts_literal
 from shelfwise.operators.graph import follow_chains
 from shelfwise.operators.history import distinct_loans
 from shelfwise.operators.running import running_max_before, running_min_after, running_sum
-from shelfwise.operators.state import copies_out
+from shelfwise.operators.state import copies_out, open_holds, open_loans
 from shelfwise.session import cut_lineage
 
 
@@ -66,3 +68,30 @@ def stock_out_periods(loans: DataFrame, books: DataFrame, requests: DataFrame) -
         "book_id", F.col("ts").alias("out_from"), F.col("until.ts").alias("out_until"),
         (F.coalesce("until.seen", "total", F.lit(0)) - F.col("seen")).cast("long").alias("n_requests"),
     )
+
+
+def hold_ready_dates(queues: DataFrame, loans: DataFrame, books: DataFrame, at: str = AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``(queue_id, user_id, book_id, place, ready_by)``: each open hold's place in line and when a copy reaches it at the latest.
+
+    Copies that are free or overdue at ``at`` count as ready then, the others when
+    they are due.  They go to the holds in that order; once all have gone out,
+    the next round starts a loan period later.  ``ready_by`` is NULL for a book
+    that has no copies.
+    """
+    now = ts_literal(at)
+    one = F.lit(1).alias("one")
+    holds = running_sum(open_holds(queues, at).select("queue_id", "user_id", "book_id", "queue_start", one), ["book_id"], "queue_start", "one", "place", ["queue_id"])
+    out = open_loans(loans, at).select("loan_id", "book_id", F.greatest("loan_due", now).alias("back"), one)
+    later = F.col("back") > now
+    lent = out.groupBy("book_id").agg(F.count(F.lit(1)).alias("out"), F.count_if(later).alias("later"))
+    due = running_sum(out.where(later), ["book_id"], "back", "one", "turn", ["loan_id"]).select("book_id", "turn", "back")
+    n_out, n_later = F.coalesce("out", F.lit(0)), F.coalesce("later", F.lit(0))
+    copies = F.greatest(F.coalesce("total_quantity", F.lit(0)), n_out)
+    waiting = (
+        holds.join(lent, "book_id", "left").join(books.select("book_id", "total_quantity"), "book_id", "left")
+        .withColumns({"copies": F.when(copies > 0, copies), "before": F.col("place") - 1})
+        .withColumn("turn", F.expr("before % copies") + 1 - (F.col("copies") - n_later))  # ready copies come first
+    )
+    first_round = F.when(F.col("turn") <= 0, now).otherwise(F.col("back"))
+    rounds = F.make_dt_interval(F.expr("int(before div copies)") * policy.loan_days)
+    return waiting.join(due, ["book_id", "turn"], "left").select("queue_id", "user_id", "book_id", "place", (first_round + rounds).alias("ready_by"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import time as tf
-from shelfwise.operators import catalog
+from shelfwise.operators import catalog, titles
 from shelfwise.sources.tables import load_table
 
 
@@ -65,3 +65,7 @@ def next_ids(spark: SparkSession, root: str) -> DataFrame:
     stored = load_table(spark, root, "loans")
     batch = load_table(spark, root, "loan_hours").select("seq")
     return catalog.next_ids(stored, batch, "loan_id", "seq").select("seq", F.col("loan_id"))
+
+
+def title_variants(spark: SparkSession, root: str) -> DataFrame:
+    return titles.title_variants(load_table(spark, root, "catalog_feed"))

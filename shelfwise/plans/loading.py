@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from shelfwise.config import AS_OF, DEFAULT_POLICY, ORIGIN, Policy
-from shelfwise.operators import catalog, history, quality
+from shelfwise.operators import accounts, catalog, history, quality
 from shelfwise.schema import LIBRARY_TABLES, PRIMARY_KEYS, SCHEMAS
 from shelfwise.session import cut_lineage, run_folder
 from shelfwise.sources.catalog_csv import read_catalog_csv
@@ -215,3 +215,17 @@ def repair_library(spark: SparkSession, root: str, out: str | None = None, datab
         raise RuntimeError(f"repaired tables still break rules: {broken}")
     store_library(kept, target, database or _new_name())
     return reduce(DataFrame.unionByName, removed)
+
+
+def merge_borrower_accounts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store users, queues and loans under ``out`` with one account for each borrower.
+
+    Returns one row for each account merged away.
+    """
+    target = _target(spark, out, "merge_borrower_accounts")
+    users, loans, queues = (load_table(spark, root, name) for name in ("users", "loans", "queues"))
+    merged = cut_lineage(accounts.accounts_to_merge(users))
+    write_table(users.join(merged, "user_id", "left_anti").select(*users.columns), target, "users", mode="errorifexists")
+    write_table(accounts.move_to_kept(queues, merged), target, "queues", mode="errorifexists")
+    write_table(accounts.move_to_kept(loans, merged), target, "loans", mode="errorifexists")
+    return accounts.merged_accounts(merged, loans, queues)

@@ -117,3 +117,7 @@ def assign_copies(spark: SparkSession, root: str) -> DataFrame:
 
 def stock_out_periods(spark: SparkSession, root: str) -> DataFrame:
     return stock.stock_out_periods(*_t(spark, root, "loans", "books", "requests"))
+
+
+def hold_ready_dates(spark: SparkSession, root: str, at: str = AS_OF) -> DataFrame:
+    return stock.hold_ready_dates(*_t(spark, root, "queues", "loans", "books"), at=at)
