@@ -70,8 +70,10 @@ def _word_scores(flat: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> n
     return np.add.reduceat(weights[flat], np.cumsum(counts) - counts, axis=0) / counts[:, None]
 
 
-def word_probabilities(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Probability of each label of each word by forward-backward.
+def forward_backward(
+    scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weights of each label of each word: with the words up to it, from those after it, and its own.
 
     ``scores`` has one row for each word; a line's words follow each other from
     its start.  All lines take their steps together, the longest first.
@@ -92,10 +94,24 @@ def word_probabilities(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarr
         at = starts[: running[step]] + step
         value = (backward[at] * emission[at]) @ move.T
         backward[at - 1] = value / value.sum(axis=1, keepdims=True)
+    return forward, backward, emission
+
+
+def word_probabilities(forward: np.ndarray, backward: np.ndarray, _own: np.ndarray) -> np.ndarray:
+    """Probability of each label of each word, from the weights of ``forward_backward``."""
     both = forward * backward
     return both / both.sum(axis=1, keepdims=True)
 
 
+def expected_moves(weights: tuple[np.ndarray, np.ndarray, np.ndarray], inner: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Expected number of moves from each label to each, between the words ``inner`` and those before them."""
+    forward, backward, own = weights
+    move = np.exp(transitions)
+    before, after = forward[inner - 1], backward[inner] * own[inner]
+    total = ((before @ move) * after).sum(axis=1, keepdims=True)
+    return (before.T @ (after / total)) * move
+
+
 @dataclass
 class LanguageModel:
     """Feature weights, transitions and the names of the languages."""
@@ -139,7 +155,7 @@ class LanguageModel:
         before = np.concatenate([[0], np.cumsum(lettered)])
         ends = before[line_ends]
         lengths = np.diff(ends, prepend=0)
-        found = word_probabilities(scores, (ends - lengths)[lengths > 0], lengths[lengths > 0], self.transitions)
+        found = word_probabilities(*forward_backward(scores, (ends - lengths)[lengths > 0], lengths[lengths > 0], self.transitions))
         sums = np.vstack([np.zeros(len(self.languages)), np.cumsum(found, axis=0)])
         ends = before[text_ends]
         sizes = np.diff(ends, prepend=0)
@@ -191,13 +207,12 @@ def fit(texts: list[str], languages: list[str]) -> LanguageModel:
     square = [np.zeros_like(p) for p in parameters]
     per_label = lambda values, index, rows: np.stack([np.bincount(index, v, minlength=rows) for v in values.T], axis=1)
     for _ in range(STEPS):
-        found = word_probabilities(_word_scores(flat, counts, model.weights)[word], starts, n, model.transitions)
+        weights = forward_backward(_word_scores(flat, counts, model.weights)[word], starts, n, model.transitions)
+        found = word_probabilities(*weights)
         error = per_label(found - truth, word, len(rows)) / size
-        # Expected moves, with neighbours taken as independent given their own probabilities.
-        expected = found[inner - 1].T @ found[inner]
         gradients = [
             per_label(np.repeat(error, counts, axis=0), flat, FEATURES) / len(word) + PENALTY * model.weights,
-            (expected - observed) / len(word) + 1e-3 * model.transitions,
+            (expected_moves(weights, inner, model.transitions) - observed) / len(word) + 1e-3 * model.transitions,
         ]
         for p, g, s in zip(parameters, gradients, square):
             s += g**2

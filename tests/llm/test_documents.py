@@ -162,14 +162,19 @@ def test_word_probabilities_equal_all_paths():
     rng = np.random.default_rng(0)
     scores, moves = rng.normal(size=(9, 3)), rng.normal(size=(3, 3))
     starts, lengths = np.array([0, 4, 5]), np.array([4, 1, 4])
-    found = language.word_probabilities(scores, starts, lengths, moves)
+    weights = language.forward_backward(scores, starts, lengths, moves)
+    found, expected_moves = language.word_probabilities(*weights), np.zeros((3, 3))
     for start, n in zip(starts, lengths):
-        expected = np.zeros((n, 3))
+        expected, pairs = np.zeros((n, 3)), np.zeros((3, 3))
         for path in itertools.product(range(3), repeat=int(n)):
             weight = np.exp(sum(scores[start + i, a] for i, a in enumerate(path)) + sum(moves[a, b] for a, b in zip(path, path[1:])))
             for i, a in enumerate(path):
                 expected[i, a] += weight
+            for a, b in zip(path, path[1:]):
+                pairs[a, b] += weight
         assert np.allclose(found[start : start + n], expected / expected.sum(axis=1, keepdims=True))
+        expected_moves += pairs / expected[0].sum()
+    assert np.allclose(language.expected_moves(weights, np.array([1, 2, 3, 6, 7, 8]), moves), expected_moves)
 
 
 def test_languages_of_unseen_words(spark):
