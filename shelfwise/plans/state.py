@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.config import AS_OF
-from shelfwise.operators import graph, history, reports, state, stock
+from shelfwise.config import AS_OF, DEFAULT_POLICY
+from shelfwise.operators import graph, history, replay, reports, state, stock
 from shelfwise.session import cut_lineage, run_folder
+from shelfwise.sources.sinks import write_table
 from shelfwise.sources.tables import load_table, table_path
 
 
@@ -121,3 +122,24 @@ def stock_out_periods(spark: SparkSession, root: str) -> DataFrame:
 
 def hold_ready_dates(spark: SparkSession, root: str, at: str = AS_OF) -> DataFrame:
     return stock.hold_ready_dates(*_t(spark, root, "queues", "loans", "books"), at=at)
+
+
+def simulate_lending(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replay all requests from full shelves; ``queues``, ``loans`` and ``closeout`` under ``out`` hold what follows from them.
+
+    How long a borrower would keep a book is not recorded: a length of 24 hours up to
+    the loan period, made from the request's id, stands in for it.  ``closeout`` lists
+    the copies not returned and the holds still waiting at the end.
+    """
+    target = out or run_folder(spark, "simulate_lending")
+    requests, books = _t(spark, root, "requests", "books")
+    keep_hours = F.least(F.lit(DEFAULT_POLICY.loan_hours), 24 + F.pmod("request_id", F.lit(457)))
+    replayed = replay.replay_requests(requests, books, keep_hours)
+    write_table(replay.replayed_holds(replayed), target, "queues", mode="errorifexists")
+    write_table(replay.replayed_loans(replayed), target, "loans", mode="errorifexists")
+    queues, loans = _t(spark, target, "queues", "loans")
+    oversold = state.peak_concurrent_loans(loans, books).where("oversold").count()
+    if oversold:
+        raise RuntimeError(f"{oversold} books were lent beyond their copies")
+    write_table(state.reconcile_closeout(loans, queues), target, "closeout", mode="errorifexists")
+    return replayed.select("request_id", "status", "loan_start", "loan_end")
