@@ -2,8 +2,8 @@
 
 Texts that speak of a licence are compared with known notices and with the full
 texts of licences, by the cosine of their TF-IDF vectors: the text as a whole,
-the comment it begins with, and every few lines in a row, since notices are
-wrapped.  A file without a licence of its own takes that of the nearest folder
+its comments wherever they stand, its sentences, and the lines around a word
+like "licence", since notices are wrapped.  A file without a licence of its own takes that of the nearest folder
 above it that holds a licence file.  All of it is joins and aggregates over the
 few passages that speak of a licence.
 """
@@ -53,10 +53,16 @@ HEADERS = {
 TEXTS = Path(__file__).parent / "license_texts"
 # Words that a passage must have one of to be compared.
 SIGNAL = r"(?i)licen[cs]|permission is hereby|public domain|redistribution and use"
-# Lines that a wrapped notice may take.
-NOTICE_LINES = 8
-# The comment that a file begins with, in lines with a mark each or between two marks.
-HEADER = r"\A(?:#![^\n]*+\n)?\s*+(?:/\*(?s:.*?)\*/|<!--(?s:.*?)-->|(?:[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?+){1,400}+)"
+# A comment: lines with a mark each, or all between two marks; one that is never closed ends with the text.
+COMMENT = (
+    r"(?m)/\*(?s:.*?)(?:\*/|\z)|<!--(?s:.*?)(?:-->|\z)|\"{3}(?s:.*?)(?:\"{3}|\z)"
+    r"|(?:^[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?+)++"
+)
+# Where a licence begins behind other text.
+FROM_SIGNAL = rf"(?s)^.*?((?:{SIGNAL}).*)$"
+SENTENCE_BREAK = r"(?<=[.!?])\s+(?![0-9])|\n[ \t#/*;%-]*\n"
+# Notices without an end mark are found in runs of up to this many lines; longer ones are sentences, comments or whole texts.
+RUN_LINES = 8
 LICENSE_FILE = r"(?i)^(?:licen[cs]e|copying|unlicense)\b"
 TERM = r"[a-z0-9]+(?:\.[0-9]+)*"
 MIN_SIMILARITY = 0.8
@@ -115,15 +121,20 @@ def match_texts(passages: DataFrame) -> DataFrame:
 
 
 def _passages(text: Column) -> Column:
-    """What is compared of a text: all of it, the comment it begins with, and its runs of up to ``NOTICE_LINES`` lines."""
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[\p{L}\p{N}]"))
+    """What is compared of a text: all of it, its comments, either from where they first speak of a licence, its sentences, and lines in a row."""
+    speaks = lambda passage: passage.rlike(SIGNAL)
 
     def runs(lines: Column) -> Column:
-        from_line = lambda i: F.transform(F.sequence(F.lit(1), F.lit(NOTICE_LINES)), lambda n: F.array_join(F.slice(lines, i, n), "\n"))
-        return F.flatten(F.transform(F.sequence(F.lit(1), F.size(lines)), from_line))
+        # Only lines close to one that speaks of a licence are repeated.
+        near = F.filter(F.sequence(F.lit(1), F.size(lines)), lambda i: F.exists(F.slice(lines, i, RUN_LINES), speaks))
+        from_line = lambda i: F.transform(F.sequence(F.lit(1), F.lit(RUN_LINES)), lambda n: F.array_join(F.slice(lines, i, n), "\n"))
+        return F.flatten(F.transform(near, from_line))
 
-    several = F.concat(F.array(text, F.regexp_extract(text, HEADER, 0)), let(lines, runs))
-    return F.array_distinct(F.filter(several, lambda passage: passage.rlike(SIGNAL)))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[\p{L}\p{N}]"))
+    blocks = F.concat(F.array(text), F.filter(F.regexp_extract_all(text, F.lit(COMMENT), F.lit(0)), speaks))
+    begun = F.transform(blocks, lambda block: F.regexp_extract(block, FROM_SIGNAL, 1))
+    several = F.concat(blocks, begun, F.split(text, SENTENCE_BREAK), let(lines, runs))
+    return F.array_distinct(F.filter(several, speaks))
 
 
 def scan_licenses(files: DataFrame, path: str = "path", text: str = "text") -> DataFrame:
