@@ -34,10 +34,14 @@ def load_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[st
     return {name: load_table(spark, root, name) for name in names}
 
 
-def read_if_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A Parquet folder that may not have been written yet: then it is empty."""
+def read_if_stored(spark: SparkSession, path: str, schema: StructType | str, table: str | None = None) -> DataFrame:
+    """A Parquet folder that may not have been written yet: then it is empty.
+
+    ``path`` may be a pattern for some partitions of the folder ``table``.
+    """
     try:
-        return spark.read.schema(schema).parquet(path)
+        reader = spark.read.schema(schema)
+        return (reader.option("basePath", table) if table else reader).parquet(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -36,16 +36,17 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
 
 
 def read_latest(
-    spark: SparkSession, path: str, keys: Sequence[str], schema: StructType, before_batch: int | None = None
+    spark: SparkSession, path: str, keys: Sequence[str], schema: StructType, before_batch: int | None = None, partitions: str = ""
 ) -> DataFrame:
     """Current rows of a changelog table: per key, the latest batch's row.
 
     With ``before_batch``, the rows as they were before that batch.  A table
-    that no batch has written yet is empty.
+    that no batch has written yet is empty.  ``partitions`` is a pattern for the
+    only folders of the table to look at.
     """
     cols = [f.name for f in schema.fields]
     stored = StructType([*schema.fields, StructField("batch_id", LongType(), True)])
-    raw = read_if_stored(spark, path, stored)
+    raw = read_if_stored(spark, f"{path}/{partitions}", stored, path) if partitions else read_if_stored(spark, path, stored)
     snapshots = read_if_stored(spark, f"{path}.snapshots", _SNAPSHOTS)
     if before_batch is not None:
         raw, snapshots = raw.where(F.col("batch_id") < before_batch), snapshots.where(F.col("upto") < before_batch)

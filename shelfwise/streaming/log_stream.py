@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import posixpath
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +33,11 @@ from shelfwise.config import (
     LOAN_STARTED,
     Policy,
 )
-from shelfwise.functions.time import day_of, loan_due, month_label
+from shelfwise.functions.time import day_of, loan_due, month_label, ts_literal
 from shelfwise.operators.events import is_well_formed
 from shelfwise.operators.state import can_borrow, can_request
 from shelfwise.schema import LENDING_LOG, LOANS, QUEUES
+from shelfwise.sources.tables import read_if_stored
 from shelfwise.streaming.changelog import merge_batches, read_latest, write_batch
 
 
@@ -275,22 +277,53 @@ OVERDUE_ALERTS = (
 )
 
 
-_WATCHED_LOANS = StructType([*OVERDUE_ALERTS.fields]).add("loan_end", "timestamp_ntz").add("last_event", "timestamp_ntz")
+_WATCHED_LOANS = StructType([*OVERDUE_ALERTS.fields]).add("loan_end", "timestamp_ntz")
+
+
+def _write_by_due_day(loans: DataFrame, batch_id: int, path: str) -> None:
+    """Store one batch's rows under the day they are due; a replayed batch replaces its own rows."""
+    dated = loans.withColumns({"due_day": day_of("loan_due"), "batch_id": F.lit(batch_id)}).hint("rebalance", "due_day")
+    writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("due_day", "batch_id").parquet(path)
+
+
+def _read_due_days(spark: SparkSession, path: str, days: list[date], schema: StructType, before_batch: int) -> DataFrame:
+    """Current rows of the loans due on ``days``, as they were before a batch; other days are not looked at."""
+    listed = ",".join(day.isoformat() for day in days)
+    return read_latest(spark, path, ["loan_id"], schema, before_batch, f"due_day={{{listed}}}")
 
 
 def _alert(df: DataFrame, batch_id: int, paths: StreamPaths, policy: Policy, lateness: str) -> None:
     spark = df.sparkSession
-    watched = df.select(
+    watched, alerts, clocks = (paths.table(name) for name in ("loans_by_due_day", "overdue_alerts", "alert_clock"))
+    columns = OVERDUE_ALERTS.fieldNames()
+    # Several results come from one batch: its rows are stored first.
+    write_batch(df, batch_id, paths.table("changed_loans"))
+    df = spark.read.schema(df.schema).parquet(f"{paths.table('changed_loans')}/batch_id={batch_id}")
+    changed = df.where("s is not null").select(
         F.col("entity_id").alias("loan_id"), "s.user_id", "s.book_id", F.col("s.ts").alias("loan_start"),
-        loan_due(F.col("s.ts"), policy).alias("loan_due"), F.col("e.ts").alias("loan_end"), "last_event",
+        loan_due(F.col("s.ts"), policy).alias("loan_due"), F.col("e.ts").alias("loan_end"),
     )
-    write_batch(watched, batch_id, paths.table("watched_loans"))
-    loans = read_latest(spark, paths.table("watched_loans"), ["loan_id"], _WATCHED_LOANS)
-    clock = loans.agg((F.max("last_event") - F.expr(f"INTERVAL {lateness}")).alias("clock"))
-    columns = [f.name for f in OVERDUE_ALERTS.fields]
-    overdue = loans.where("loan_end is null").join(F.broadcast(clock), F.col("loan_due") < F.col("clock")).select(columns)
-    alerted = read_latest(spark, paths.table("overdue_alerts"), ["loan_id"], OVERDUE_ALERTS, before_batch=batch_id)
-    write_batch(overdue.join(alerted, "loan_id", "left_anti").select(columns), batch_id, paths.table("overdue_alerts"))
+    _write_by_due_day(changed, batch_id, watched)
+
+    stored = read_if_stored(spark, f"{clocks}/batch_id={batch_id - 1}", "clock timestamp_ntz").first()
+    before = stored["clock"] if stored else None
+    latest = df.agg(F.max("last_event") - F.expr(f"INTERVAL {lateness}")).first()[0]
+    clock = max((c for c in (before, latest) if c is not None), default=None)
+    write_batch(spark.createDataFrame([(clock,)], "clock timestamp_ntz"), batch_id, clocks)
+
+    if clock is not None:
+        # Loans that were due before this batch had their alert then, unless they have only just become known.
+        late = changed.where("loan_end is null").where(F.col("loan_due") < ts_literal(before or clock)).select(columns)
+        if before is not None:
+            days = [r[0] for r in late.select(day_of("loan_due")).distinct().collect()]
+            if days:
+                late = late.join(_read_due_days(spark, alerts, days, OVERDUE_ALERTS, batch_id), "loan_id", "left_anti").select(columns)
+            days = [before.date() + timedelta(n) for n in range((clock.date() - before.date()).days + 1)]
+            due = _read_due_days(spark, watched, days, _WATCHED_LOANS, batch_id + 1).where("loan_end is null")
+            due = due.where((F.col("loan_due") >= ts_literal(before)) & (F.col("loan_due") < ts_literal(clock)))
+            late = late.unionByName(due.select(columns))
+        _write_by_due_day(late, batch_id, alerts)
 
 
 def run_overdue_alerts(
@@ -301,7 +334,9 @@ def run_overdue_alerts(
     State per loan keeps its start and its end, however late either arrives.
     The clock is the latest event time of any loan less ``lateness``, which
     leaves returns some time to arrive.  After each batch the open loans that
-    the clock has passed are alerted, unless an earlier batch did so.
+    the clock has passed are alerted, unless an earlier batch did so.  Loans are
+    stored by the day they are due, so a batch reads the days that its clock has
+    passed and not the history.  All deliveries of an event tell the same.
     """
     ev = read_log_stream(spark, source).where(
         is_well_formed(F.col("ts"), F.col("kind")) & F.col("kind").isin(LOAN_STARTED, LOAN_ENDED)

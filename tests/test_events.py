@@ -188,6 +188,33 @@ def test_return_reported_late_prevents_the_alert(spark, tmp_path):
     assert ls.read_overdue_alerts(spark, paths).count() == 0
 
 
+def test_overdue_alerts_over_many_batches(spark, tmp_path):
+    # Made-up events for the test, delivered up to 40 days late, some twice.
+    import datetime as dt
+    import random
+
+    from shelfwise.schema import LENDING_LOG
+
+    rng, t0, day = random.Random(5), dt.datetime(2015, 3, 1), dt.timedelta(days=1)
+    log = []
+    for loan in range(120):
+        start = t0 + rng.random() * 60 * day
+        events = [(start, "loan_started")] + [(start + rng.random() * 14 * day, "loan_ended")] * rng.choice([0, 1, 1, 2])
+        log += [(ts, kind, loan, loan % 9, loan % 7, None, ts + rng.choice([0, 0, 1, 40]) * day) for ts, kind in events]
+    log.sort(key=lambda event: event[-1])
+    paths = ls.StreamPaths(out=str(tmp_path / "t"), checkpoints=str(tmp_path / "c"))
+    src, size, expected = tmp_path / "src", len(log) // 7 + 1, set()
+    for first in range(0, len(log), size):
+        spark.createDataFrame(log[first : first + size], LENDING_LOG).coalesce(1).write.mode("append").parquet(str(src))
+        ls.run_overdue_alerts(spark, str(src), paths)
+        seen = log[: first + size]
+        clock, ended = max(e[0] for e in seen) - day, {e[2] for e in seen if e[1] == "loan_ended"}
+        expected |= {(e[2], e[0] + 14 * day) for e in seen if e[1] == "loan_started" and e[0] + 14 * day < clock and e[2] not in ended}
+        stored = spark.read.parquet(paths.table("overdue_alerts")).collect() if expected else []
+        assert sorted((r.loan_id, r.loan_due) for r in stored) == sorted(expected)  # each once
+    assert len(expected) > 20
+
+
 def test_overdue_alerts_on_the_log(spark, root, duck, tmp_path):
     alerts = P.stream_overdue_alerts(spark, root, out=str(tmp_path))
     assert_columns(alerts, "loan_id bigint, user_id bigint, book_id bigint, loan_start timestamp_ntz, "
