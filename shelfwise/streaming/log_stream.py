@@ -304,7 +304,6 @@ def _alert(df: DataFrame, batch_id: int, paths: StreamPaths, policy: Policy, lat
         F.col("entity_id").alias("loan_id"), "s.user_id", "s.book_id", F.col("s.ts").alias("loan_start"),
         loan_due(F.col("s.ts"), policy).alias("loan_due"), F.col("e.ts").alias("loan_end"),
     )
-    _write_by_due_day(changed, batch_id, watched)
 
     stored = read_if_stored(spark, f"{clocks}/batch_id={batch_id - 1}", "clock timestamp_ntz").first()
     before = stored["clock"] if stored else None
@@ -312,18 +311,21 @@ def _alert(df: DataFrame, batch_id: int, paths: StreamPaths, policy: Policy, lat
     clock = max((c for c in (before, latest) if c is not None), default=None)
     write_batch(spark.createDataFrame([(clock,)], "clock timestamp_ntz"), batch_id, clocks)
 
-    if clock is not None:
-        # Loans that were due before this batch had their alert then, unless they have only just become known.
-        late = changed.where("loan_end is null").where(F.col("loan_due") < ts_literal(before or clock)).select(columns)
-        if before is not None:
-            days = [r[0] for r in late.select(day_of("loan_due")).distinct().collect()]
-            if days:
-                late = late.join(_read_due_days(spark, alerts, days, OVERDUE_ALERTS, batch_id), "loan_id", "left_anti").select(columns)
-            days = [before.date() + timedelta(n) for n in range((clock.date() - before.date()).days + 1)]
-            due = _read_due_days(spark, watched, days, _WATCHED_LOANS, batch_id + 1).where("loan_end is null")
-            due = due.where((F.col("loan_due") >= ts_literal(before)) & (F.col("loan_due") < ts_literal(clock)))
-            late = late.unionByName(due.select(columns))
-        _write_by_due_day(late, batch_id, alerts)
+    if clock is None:
+        _write_by_due_day(changed, batch_id, watched)
+        return
+    # Only what is not due yet is looked at again; the rest of the batch is settled now.
+    _write_by_due_day(changed.where(F.col("loan_due") >= ts_literal(clock)), batch_id, watched)
+    overdue = changed.where("loan_end is null").where(F.col("loan_due") < ts_literal(clock)).select(columns)
+    if before is not None:
+        days = [r[0] for r in overdue.select(day_of("loan_due")).distinct().collect()]
+        if days:
+            overdue = overdue.join(_read_due_days(spark, alerts, days, OVERDUE_ALERTS, batch_id), "loan_id", "left_anti").select(columns)
+        days = [before.date() + timedelta(n) for n in range((clock.date() - before.date()).days + 1)]
+        due = _read_due_days(spark, watched, days, _WATCHED_LOANS, batch_id).where("loan_end is null")
+        due = due.where((F.col("loan_due") >= ts_literal(before)) & (F.col("loan_due") < ts_literal(clock)))
+        overdue = overdue.unionByName(due.join(changed, "loan_id", "left_anti").select(columns))
+    _write_by_due_day(overdue, batch_id, alerts)
 
 
 def run_overdue_alerts(
