@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators import replay
 from shelfwise.operators.replay import replay_requests
 from shelfwise.plans.state import simulate_lending
 from shelfwise.sources.tables import load_table
@@ -85,5 +86,25 @@ def test_ties_hot_books_and_odd_rows(spark, slice_days):
     assert {r.request_id: (r.status, r.loan_start, r.loan_end) for r in found} == _replay(requests.collect(), copies, lambda i: 24 + 12 * (i % 7))
 
 
+def test_only_long_timelines_are_cut(spark, monkeypatch):
+    """Made-up requests in a year with a queue for one book: whole timelines settle in few rounds, and cut ones end alike."""
+    rng = random.Random(5)
+    start = dt.datetime(2015, 1, 1)
+    rows = [(i, rng.randrange(60), rng.choice([1, 1, 2, 3]), start + dt.timedelta(hours=rng.randrange(8000)), "x") for i in range(1500)]
+    requests = spark.createDataFrame(rows, REQUESTS)
+    copies = {1: 6, 2: 9, 3: 20}
+    books = spark.createDataFrame([(b, n, "y") for b, n in copies.items()], BOOKS)
+    expected = _replay(requests.collect(), copies, lambda i: 200)
+    rounds, once = {}, replay._pass
+    for most in (500_000, 600):
+        passes = []
+        monkeypatch.setattr(replay, "REQUESTS_AT_ONCE", most)
+        monkeypatch.setattr(replay, "_pass", lambda *args: passes.append(args) or once(*args))
+        found = replay_requests(requests, books, F.lit(200)).collect()
+        assert {r.request_id: (r.status, r.loan_start, r.loan_end) for r in found} == expected
+        rounds[most] = len(passes) // 2
+    assert rounds[500_000] < rounds[600]
+
+
 def test_no_requests(spark):
     assert replay_requests(spark.createDataFrame([], REQUESTS), spark.createDataFrame([], BOOKS), F.lit(24)).collect() == []
