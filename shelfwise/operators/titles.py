@@ -88,10 +88,19 @@ def _by_letters_left_out(rows: DataFrame) -> DataFrame:
     return left.withColumn("left", F.explode("left")).select("id", "form", "shorter", F.xxhash64("group", "left").alias("group"))
 
 
+def _by_group(rows: DataFrame, others: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows of the same group.
+
+    A title has dozens of rows, but Spark takes them for as small as the export they come
+    from.  Without the hint it would send one side whole through the driver.
+    """
+    return rows.join(others.hint("merge"), "group", how)
+
+
 def _alike_in_groups(rows: DataFrame) -> DataFrame:
     """``(src, dst)`` for the alike titles among those that share a group."""
     side = lambda name: [F.col("id").alias(f"{name}_id"), F.col("form").alias(name)]
-    pairs = rows.where("shorter").select("group", *side("a")).join(rows.where("not shorter").select("group", *side("b")), "group")
+    pairs = _by_group(rows.where("shorter").select("group", *side("a")), rows.where("not shorter").select("group", *side("b")))
     longest = F.greatest(F.length("a"), F.length("b"))
     edits = F.levenshtein("a", "b", MAX_EDITS)  # -1 beyond that
     return pairs.where((F.length("a") < F.length("b")) | (F.col("a") < F.col("b"))).where(
@@ -117,8 +126,9 @@ def alike_titles(forms: DataFrame, pairs_at_once: int = PAIRS_AT_ONCE) -> DataFr
         counts = rows.groupBy("group").agg(F.count_if("shorter").alias("a"), F.count_if(~F.col("shorter")).alias("b"))
         # A title meets itself in each of its groups.
         met = cut_lineage(counts.where("a > 0 and b > 1").select("group", (F.col("a") * F.col("b") > pairs_at_once).alias("large")))
-        found.append(_alike_in_groups(rows.join(met.where("not large"), "group", "left_semi")))
-        large = rows.join(met.where("large"), "group", "left_semi")
+        found.append(_alike_in_groups(_by_group(rows, met.where("not large"), "left_semi")))
+        # Stored first, or Spark would leave letters out of all rows before it picks those of large groups.
+        large = cut_lineage(_by_group(rows, met.where("large"), "left_semi"))
         found.append(_alike_in_groups(_by_letters_left_out(large.where(F.col("size") <= SHORT_REST))))
         rows = large.where(F.col("size") > SHORT_REST)
         if rows.isEmpty():

@@ -8,6 +8,7 @@ import unicodedata
 
 import pytest
 
+from shelfwise.operators import titles as operators
 from shelfwise.operators.titles import title_variants
 from shelfwise.plans import catalog
 from shelfwise.sources.tables import load_table
@@ -74,5 +75,20 @@ def test_many_titles_with_a_common_part(spark, pairs_at_once):
     assert dict(map(tuple, found.collect())) == _groups(rows)
 
 
+def test_groups_never_pass_through_the_driver(spark, monkeypatch):
+    """Titles have many more rows by their parts than the export, so none of these joins may broadcast a side."""
+    plans, find = [], operators._alike_in_groups
+
+    def watched(rows):
+        found = find(rows)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(operators, "_alike_in_groups", watched)
+    feed = spark.createDataFrame([(1, "The Northern Sea"), (2, "The Northern See")], "src_ord long, title string")
+    assert [r.first_src_ord for r in title_variants(feed).collect()] == [1, 1]
+    assert plans and not [plan for plan in plans if "Broadcast" in plan]
+
+
 def test_no_titles(spark):
     assert title_variants(spark.createDataFrame([], "src_ord long, title string")).collect() == []
