@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.operators import quality_sql, readers, stock
 from shelfwise.operators.quality import validate_library
@@ -78,6 +79,18 @@ def test_heavy_borrowers_do_not_change_lists(spark, monkeypatch):
     assert rows_of(readers.also_borrowed(loans, spark.createDataFrame(known, "user_id long"), k=3)) == expected
 
 
+def test_only_pairs_that_can_place_are_ranked(spark):
+    """Of a book's others with ever lower scores only those near its ``k`` best are sorted."""
+    rows = [(1, b, 60 - b, 60, 60, 0.0, 0.0) for b in range(2, 52)]
+    pairs = spark.createDataFrame(rows, "a long, b long, shared long, n_a long, n_b long, least_a double, least_b double")
+    least = {r.book_id: r.least for r in readers._least_scores(pairs, 3).collect()}
+    third = 55 / 65
+    assert set(least) == {1} and third * 0.9 < least[1] <= third
+    bounded = pairs.withColumns({"least_a": F.lit(least[1]), "least_b": F.lit(2.0)})
+    assert 3 <= readers._by_book(bounded).count() < 8
+    assert [r.other_book_id for r in readers._ranked(bounded, 3).orderBy("place").collect()] == [2, 3, 4]
+
+
 def test_repaired_library_breaks_no_rule(spark, root, duck, tmp_path):
     removed = loading.repair_library(spark, root, out=str(tmp_path), database="repaired")
     assert_same(removed, duck, quality_sql.REPAIR_LIBRARY_SQL)
