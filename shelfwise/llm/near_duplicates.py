@@ -45,7 +45,8 @@ SKETCH_MARGIN = 0.2
 # Bits of the filter that spares texts without a candidate the shuffle: 16 MB, whatever the corpus.
 FILTER_BITS = 1 << 27
 
-_word_hashes = WordTable(xxh3_64_intdigest)
+# Hashing a word again costs little, so a small table does.
+_word_hashes = WordTable(xxh3_64_intdigest, max_words=50_000)
 
 
 def shingles(text: bytes, words: int) -> np.ndarray:

@@ -23,6 +23,8 @@ _FACTORS = _rng.integers(1, 1 << 63, size=(REGISTERS, 1), dtype=np.uint64) * np.
 _SHIFTS = _rng.integers(0, 1 << 63, size=(REGISTERS, 1), dtype=np.uint64)
 _BAND_FACTORS = _rng.integers(1, 1 << 63, size=(BANDS, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _CHUNK = 1024
+# Sketches that are compared with all others at a time, which bounds the tables of numbers in between.
+_ROWS = 64
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -54,20 +56,24 @@ def likely_above(registers: np.ndarray, sizes: np.ndarray, similarity: float) ->
     The log-likelihood is concave in the similarity, so its slope there tells.
     """
     n = len(sizes)
-    u = sizes[:, None] / (sizes[:, None] + sizes[None, :])
-    larger = np.zeros((n, n), dtype=np.int32)
+    larger = np.zeros((n, n), dtype=np.uint8 if registers.shape[1] < 256 else np.int32)
     for column in registers.T:
         larger += column[:, None] > column[None, :]
-    equal = registers.shape[1] - larger - larger.T
     log_base, scale = np.log(BASE), (BASE - 1) / BASE
 
     def term(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         x = np.maximum(x, 1e-9)
         return -np.log1p(-x * scale) / log_base, scale / (1 - x * scale) / log_base
 
-    above, above_slope = term(u - (1 - u) * similarity)
-    below, below_slope = term((1 - u) - u * similarity)
-    same = np.maximum(1 - above - below, 1e-9)
-    slope = equal * ((1 - u) * above_slope + u * below_slope) / same
-    slope -= larger * (1 - u) * above_slope / above + larger.T * u * below_slope / below
-    return slope >= 0
+    likely = np.empty((n, n), dtype=bool)
+    for start in range(0, n, _ROWS):
+        rows = slice(start, start + _ROWS)
+        more, less = larger[rows].astype(np.int32), larger[:, rows].T.astype(np.int32)
+        u = sizes[rows, None] / (sizes[rows, None] + sizes[None, :])
+        above, above_slope = term(u - (1 - u) * similarity)
+        below, below_slope = term((1 - u) - u * similarity)
+        same = np.maximum(1 - above - below, 1e-9)
+        slope = (registers.shape[1] - more - less) * ((1 - u) * above_slope + u * below_slope) / same
+        slope -= more * (1 - u) * above_slope / above + less * u * below_slope / below
+        likely[rows] = slope >= 0
+    return likely
