@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from string import punctuation
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,11 @@ BYTES_AT_ONCE = 8 << 20
 _BLOCKS = "part int, position long, n_ids long, doc_ids array<long>, doc_lengths array<long>, offsets array<long>, payload binary"
 
 
+def _values(column: pa.Array) -> list:
+    """A column's values; several times faster than ``to_pylist``."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 class LibraryTokenizer:
     """Encodes texts with the ``tokenizers`` library, each distinct word once.
 
@@ -56,35 +61,32 @@ class LibraryTokenizer:
                 packed = ids.tobytes()
                 self._words.update(zip(group, (packed[a:b] for a, b in zip([0, *ends], ends))))
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+    def _encode_pieces(self, pieces: pa.Array) -> list[bytes]:
         """Ids of each piece between blanks: those of its word, then those of the signs after it."""
         self._words.trim()
-        parts, new = [], set()
-        for piece in pieces:
+        words = pc.ascii_rtrim(pieces, punctuation)
+        other = pc.invert(pc.and_(pc.string_is_ascii(pieces), pc.ascii_is_alpha(words)))
+        parts = []
+        for piece in _values(pieces.filter(other)):
             word = piece.rstrip(punctuation)
-            lower = word.lower()
-            if lower.isalpha():
-                if word.isascii():  # other letters are left to the library's own rules
-                    word = lower
-                new.add(word)
-                parts.append((word, piece[len(word) :]))
-            else:
-                parts.append((piece, ""))
-        self._learn(new.difference(self._words))
-        return [self._words[word] + self._words[signs] if signs else self._words[word] for word, signs in parts]
+            # Letters beyond ASCII are left to the library's own rules.
+            parts.append((word, piece[len(word) :]) if word.lower().isalpha() else (piece, ""))
+        column = lambda i: pa.array([part[i] for part in parts], pieces.type)
+        words = pc.replace_with_mask(pc.ascii_lower(words), other, column(0)).dictionary_encode()
+        signs = pc.replace_with_mask(pc.ascii_ltrim(pieces, ascii_letters), other, column(1)).dictionary_encode()
+        distinct = _values(words.dictionary)
+        self._learn({word for word in distinct if word not in self._words and word.lower().isalpha()})
+        heads = [self._words[word] for word in distinct]
+        tails = [self._words[sign] if sign else b"" for sign in _values(signs.dictionary)]
+        return [heads[i] + tails[j] for i, j in zip(_values(words.indices), _values(signs.indices))]
 
     def _encode_texts(self, texts: pa.Array) -> pa.Array:
         pieces = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         found = pieces.flatten().dictionary_encode()
-        encoded = self._encode_pieces(found.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)) // 4
-        starts = np.cumsum(sizes) - sizes
-        piece = found.indices.to_numpy()
-        ends = np.cumsum(sizes[piece])
-        places = np.repeat(starts[piece] - ends + sizes[piece], sizes[piece]) + np.arange(ends[-1] if len(ends) else 0)
-        ids = np.frombuffer(b"".join(encoded), dtype="<u4")[places]
-        bounds = 4 * np.concatenate([[0], ends])[pieces.offsets.to_numpy() - pieces.offsets[0].as_py()]
-        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(ids)])
+        ids = pa.array(self._encode_pieces(found.dictionary), pa.binary()).take(found.indices)
+        _, offsets, packed = ids.buffers()
+        bounds = np.frombuffer(offsets, dtype=np.int32)[pieces.offsets.to_numpy() - pieces.offsets[0].as_py()]
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(bounds), packed or pa.py_buffer(b"")])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Ids of each text as little-endian unsigned 32-bit integers; none for a missing text."""
