@@ -9,6 +9,7 @@ probabilities, and the text's language is the one with the most words.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,8 +29,9 @@ TRAINING_DOCS = 800
 STEPS = 20
 LEARNING_RATE = 0.2
 PENALTY = 1e-6
-# Words whose probabilities are worked out together.
-WORDS_AT_ONCE = 200_000
+# Words whose probabilities are worked out together, and words whose features are: each word has dozens.
+WORDS_AT_ONCE = 100_000
+FEATURES_OF_WORDS = 4_000
 
 
 def _letters(word: str) -> str:
@@ -127,12 +129,14 @@ class LanguageModel:
             self._rows, self._table = {}, np.empty((0, len(self.languages)), dtype=np.float32)
         new = {w: letters for w in set(words) if w not in self._rows and (letters := _letters(w))}
         self._rows.update(zip(new, range(len(self._table), len(self._table) + len(new))))
-        if new:
-            self._table = np.vstack([self._table, _word_scores(*_features(list(new.values())), self.weights)])
+        letters = list(new.values())
+        parts = [letters[i : i + FEATURES_OF_WORDS] for i in range(0, len(letters), FEATURES_OF_WORDS)]
+        if parts:
+            self._table = np.vstack([self._table, *(_word_scores(*_features(part), self.weights) for part in parts)])
         rows = np.fromiter((self._rows.get(w, -1) for w in words), dtype=np.int64, count=len(words))
         return self._table[rows[rows >= 0]], rows >= 0
 
-    def identify(self, texts: list[str | None]) -> list[tuple[str, float]]:
+    def identify(self, texts: Iterable[str | None]) -> list[tuple[str, float]]:
         """Language and its share of the words for each text."""
         results: list[tuple[str, float]] = []
         words: list[str] = []
@@ -239,7 +243,7 @@ def identify_language(text: Column, model) -> Column:
 
     @F.arrow_udf("language string, score double")
     def identify(texts: pa.Array) -> pa.Array:
-        found = model.value.identify(texts.to_pylist())
+        found = model.value.identify(text.as_py() for text in texts)
         return pa.StructArray.from_arrays(
             [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["language", "score"]
         )

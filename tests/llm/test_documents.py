@@ -6,6 +6,7 @@ import itertools
 import random
 import re
 import textwrap
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -186,6 +187,23 @@ def test_languages_of_unseen_words(spark):
     assert all(r.want == r.f.language for r in tests.select("want", language.identify_language(tests.text, model).alias("f")).collect())
 
 
+def test_languages_of_many_new_words_take_little_memory(monkeypatch):
+    rng = np.random.default_rng(1)
+    model = language.LanguageModel(["a", "b", "c", "d"], rng.normal(size=(language.FEATURES, 4)), np.eye(4))
+    # Made-up words, all different.
+    texts = [" ".join("".join(map(chr, word)) for word in rng.integers(97, 123, size=(1000, 9))) for _ in range(150)]
+    tracemalloc.start()
+    found = model.identify(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80e6
+    monkeypatch.setattr(language, "FEATURES_OF_WORDS", 700)
+    monkeypatch.setattr(language, "WORDS_AT_ONCE", 2500)
+    again = language.LanguageModel(model.languages, model.weights, model.transitions).identify(texts)
+    assert [f[0] for f in again] == [f[0] for f in found]
+    assert np.allclose([f[1] for f in again], [f[1] for f in found])
+
+
 def test_training_samples_hold_rare_labels_and_no_copies(spark):
     rows = [("the same text", "one")] * 3000 + [(f"text {i}", "one") for i in range(3000)] + [(f"rare {i}", "two") for i in range(3)] + [(None, "one"), ("x", None)]
     found = sample_texts(spark.createDataFrame(rows, "text string, label string"), 100)
